@@ -1,0 +1 @@
+SELECT employee_number, (employee_number - 1) % 20 + 1 AS list_position FROM (${staff_numbers})

@@ -1,0 +1 @@
+SELECT row_number() OVER () AS employee_number FROM empleados
