@@ -65,21 +65,21 @@ class TableStore:
 
     def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Add `rows` to the table."""
-        self._commit(table, rows, Mode.APPEND, label)
+        self.commit(table, rows, Mode.APPEND, label)
 
     def replace(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
-        self._commit(table, rows, Mode.REPLACE, label)
+        self.commit(table, rows, Mode.REPLACE, label)
 
     def replace_partitions(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Replace the partitions that occur in `rows`, leaving the others as they are."""
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         balanced = rows.hint("rebalance", *table.partition_by)
-        self._commit(table, balanced, Mode.REPLACE_PARTITIONS, label)
+        self.commit(table, balanced, Mode.REPLACE_PARTITIONS, label)
 
     def replace_current(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Replace a dimension's current versions. Versions closed earlier are not rewritten."""
-        self._commit(table, rows, Mode.REPLACE_CURRENT, label)
+        self.commit(table, rows, Mode.REPLACE_CURRENT, label)
 
     def read(self, table: Table) -> DataFrame:
         """Return the table as it is now. A table that was never written has no rows."""
@@ -147,7 +147,8 @@ class TableStore:
         typed = rows.select([F.col(field.name).cast(field.type) for field in table.fields])
         typed.write.partitionBy(*table.partition_by).parquet(folder)
 
-    def _commit(self, table: Table, rows: DataFrame, mode: Mode, label: str) -> None:
+    def commit(self, table: Table, rows: DataFrame, mode: Mode, label: str) -> None:
+        """Write `rows` into a folder that no earlier attempt used, and then mark it as a load."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         if label and self.has_batch(table, label):
