@@ -10,7 +10,7 @@ employee and reviewer, and only scalars leave the executors.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.functions.measures import exact_sum, ratio
+from plantilla.functions.measures import exact_mean, exact_sum
 from plantilla.model.source import REVIEWS
 from plantilla.operators.joins import lookup
 from plantilla.reports.common import by_others
@@ -27,23 +27,21 @@ def calibrated_review_scores(
 
     Every `calibrated_score` is within `tolerance` of the model's exact solution.
     """
-    pairs = materialize(
-        by_others(read_source(spark, source_dir, REVIEWS))
-        .groupBy("empleado_id", "evaluador_id")
-        .agg(F.count("*").alias("times"), exact_sum("calificacion").alias("points"))
+    reviews = by_others(read_source(spark, source_dir, REVIEWS))
+    mean = reviews.agg(exact_mean("calificacion")).first()[0] or 0.0
+    given = reviews.groupBy("empleado_id", "evaluador_id").agg(
+        F.count("*").alias("times"), exact_sum("calificacion").alias("points")
     )
-    mean = pairs.agg(ratio(F.sum("points"), F.sum("times"))).first()[0] or 0.0
+    received = given.groupBy("empleado_id").agg(
+        F.sum("times").alias("reviews"), F.sum("points").cast("decimal(18,2)").alias("score_sum")
+    )
+    pairs = materialize(lookup(given, received, "empleado_id"))
     leniency = _reviewer_effects(pairs, mean, tolerance)
-    times = F.col("times")
-    unexplained = F.sum(F.col("points") - times * (mean + F.col("effect")))
+    unexplained = F.col("score_sum") - F.sum(F.col("times") * (mean + F.col("effect")))
     return (
         lookup(pairs, leniency, "evaluador_id")
-        .groupBy("empleado_id")
-        .agg(
-            F.sum(times).alias("reviews"),
-            F.sum("points").cast("decimal(18,2)").alias("score_sum"),
-            (mean + unexplained / (F.sum(times) + 1)).alias("calibrated_score"),
-        )
+        .groupBy("empleado_id", "reviews", "score_sum")
+        .agg((mean + unexplained / (F.col("reviews") + 1)).alias("calibrated_score"))
     )
 
 
@@ -65,7 +63,7 @@ def _reviewer_effects(pairs: DataFrame, mean: float, tolerance: float) -> DataFr
     for _ in range(_MAX_ITERATIONS):
         if state.where(F.abs(residual) > tolerance).isEmpty():
             return state.select("evaluador_id", "effect")
-        state = materialize(state.join(_multiply(pairs, state), "evaluador_id"))
+        state = materialize(_with_image(state, pairs))
         energy, curvature, overlap, image_energy = state.agg(
             scaled_product(residual, residual),
             F.sum(direction * image),
@@ -78,37 +76,38 @@ def _reviewer_effects(pairs: DataFrame, mean: float, tolerance: float) -> DataFr
             {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
         )
         state = state.withColumn("direction", residual / F.col("diagonal") + momentum * direction)
-        state = state.drop("image")
     raise RuntimeError(f"the reviewer effects did not settle in {_MAX_ITERATIONS} iterations")
 
 
 def _system(pairs: DataFrame, mean: float) -> DataFrame:
     """Return each reviewer's `diagonal` entry, and the `residual` when all effects are 0."""
-    times = F.col("times")
-    excess = F.col("points") - times * mean
-    employees = pairs.groupBy("empleado_id").agg(
-        F.sum(excess).alias("excess"), (F.sum(times) + 1).alias("weight")
-    )
-    share = times / F.col("weight")
-    return (
-        lookup(pairs, employees, "empleado_id")
-        .groupBy("evaluador_id")
-        .agg(
-            (F.sum(times * (1 - share)) + 1).alias("diagonal"),
-            F.sum(excess - share * F.col("excess")).alias("residual"),
-        )
+    own_excess = F.col("points") - F.col("times") * mean
+    employee_excess = F.col("score_sum") - F.col("reviews") * mean
+    return pairs.groupBy("evaluador_id").agg(
+        (F.sum(F.col("times") * (1 - _share())) + 1).alias("diagonal"),
+        F.sum(own_excess - _share() * employee_excess).alias("residual"),
     )
 
 
-def _multiply(pairs: DataFrame, state: DataFrame) -> DataFrame:
-    """Return, as `image`, the matrix times the reviewers' `direction`."""
-    times, direction = F.col("times"), F.col("direction")
-    directed = lookup(pairs, state.select("evaluador_id", direction), "evaluador_id")
-    absorbed = directed.groupBy("empleado_id").agg(
-        (F.sum(times * direction) / (F.sum(times) + 1)).alias("absorbed")
+def _with_image(state: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add `image`, the matrix times `direction`.
+
+    Off the diagonal, only employees who have more than one reviewer contribute.
+    """
+    shared = pairs.where(F.col("reviews") > F.col("times"))
+    pulls = lookup(shared, state.select("evaluador_id", "direction"), "evaluador_id").withColumn(
+        "pull", F.col("times") * F.col("direction")
     )
-    return (
-        lookup(directed, absorbed, "empleado_id")
+    totals = pulls.groupBy("empleado_id").agg(F.sum("pull").alias("all_pulls"))
+    coupling = (
+        lookup(pulls, totals, "empleado_id")
         .groupBy("evaluador_id")
-        .agg((F.first(direction) + F.sum(times * (direction - F.col("absorbed")))).alias("image"))
+        .agg(F.sum(_share() * (F.col("all_pulls") - F.col("pull"))).alias("coupling"))
     )
+    image = F.col("diagonal") * F.col("direction") - F.zeroifnull("coupling")
+    return state.join(coupling, "evaluador_id", "left").withColumn("image", image).drop("coupling")
+
+
+def _share() -> Column:
+    """Return how much of a reviewer's effect the employee's own effect absorbs."""
+    return F.col("times") / (F.col("reviews") + 1)

@@ -11,7 +11,7 @@ from plantilla.model.source import ENROLMENTS
 from plantilla.operators.cooccurrence import shared_holders
 from plantilla.operators.groups import top_per_key
 from plantilla.operators.joins import lookup, union_all
-from plantilla.operators.ordering import Numbered, number_rows
+from plantilla.operators.numbering import Numbered, number_rows
 from plantilla.sources.exports import read_source
 from plantilla.sources.scratch import materialize
 
@@ -77,12 +77,21 @@ def _best_neighbours(taken: DataFrame, count: int) -> DataFrame:
         ]
     )
     rules = shared_holders(taken, *_PAIR, MIN_SHARED).select(F.inline(both_ways))
-    nearest = top_per_key(rules, ["capacitacion_id"], [F.desc("score"), "neighbour"], NEIGHBOURS)
+    strongest = [F.desc("score"), "neighbour"]
+    nearest = materialize(top_per_key(rules, ["capacitacion_id"], strongest, NEIGHBOURS))
+    linked = nearest.select("capacitacion_id").distinct()
+    # A course also points at itself, without a score, which marks it as taken.
+    pointers = union_all([nearest, linked.withColumn("neighbour", F.col("capacitacion_id"))])
+    # An employee has at most one row per linked course. Gathering those before they multiply lets
+    # the scores be summed and ranked without ever being shuffled.
     scores = (
-        lookup(taken, nearest, "capacitacion_id")
+        lookup(taken, linked, "capacitacion_id", "left_semi")
+        .repartition("empleado_id")
+        .transform(lookup, pointers, "capacitacion_id")
         .groupBy("empleado_id", F.col("neighbour").alias("capacitacion_id"))
-        .agg(F.sum("score").alias("score"))
-        .join(taken, _PAIR, "left_anti")
+        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("taken"))
+        .where(~F.col("taken"))
+        .drop("taken")
     )
     order = [F.desc("score"), "capacitacion_id"]
     return top_per_key(scores, ["empleado_id"], order, count).drop("place")

@@ -35,21 +35,11 @@ def last_changes(changes: DataFrame, key: Sequence[str]) -> DataFrame:
 def apply_changes(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert, update and delete `rows` as the last change of each key says.
 
-    The result has one more column, `last_cambio_id`, which is null for untouched rows.
+    The result has one row per key and one more column, `last_cambio_id`, which is null for
+    untouched rows. It takes one shuffle, whose partitioning a following join on the key reuses.
     """
-    values = [name for name in rows.columns if name not in key]
-    deciding = last_changes(changes, key).select(
-        *key, "cambio_id", "operacion", *(F.col(name).alias(f"_new_{name}") for name in values)
-    )
-    changed = F.col("cambio_id").isNotNull()
-    return (
-        rows.join(deciding, list(key), "full")
-        .where(~is_deletion())
-        .withColumns(
-            {name: F.when(changed, F.col(f"_new_{name}")).otherwise(F.col(name)) for name in values}
-        )
-        .select(*rows.columns, F.col("cambio_id").alias("last_cambio_id"))
-    )
+    deciding = last_changes(as_events(rows, changes, rows.columns), key).where(~is_deletion())
+    return deciding.select(*rows.columns, F.col("cambio_id").alias("last_cambio_id"))
 
 
 def as_events(rows: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:

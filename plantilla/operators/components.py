@@ -17,9 +17,12 @@ def connected_groups(holdings: DataFrame, node: str, value: str) -> DataFrame:
     alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     which needs O(log^2 n) passes and never adds to their number.
     """
-    lowest = holdings.groupBy(value).agg(F.min(node).alias("low"), F.max(node).alias("_highest"))
-    shared = lowest.where(F.col("low") != F.col("_highest"))
-    links = materialize(_links(lookup(holdings, shared, value), node, "low"))
+    # Most values are held once. Counting hashes sets those aside without shuffling the values.
+    hashed = holdings.withColumn("_hash", F.xxhash64(value))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    shared = materialize(lookup(hashed, repeated, "_hash", "left_semi").select(node, value))
+    lowest = shared.groupBy(value).agg(F.min(node).alias("low"))
+    links = materialize(_links(lookup(shared, lowest, value), node, "low"))
     while not _are_stars(links):
         links = materialize(_attach_lower_neighbours(_attach_higher_neighbours(links)))
     centres = links.select(F.col("low").alias("high"), "low").distinct()

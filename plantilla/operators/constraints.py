@@ -1,6 +1,8 @@
 """Table constraints as DataFrame checks, since Parquet enforces none."""
 
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +36,8 @@ def breaks_rule(table: Table) -> Column:
 
 
 def has_null(columns: Sequence[str]) -> Column:
-    """Tell whether any of `columns` is null."""
-    return any_of(F.col(name).isNull() for name in columns)
+    """Tell whether any of `columns` is null, in a form that Parquet statistics can answer."""
+    return reduce(operator.or_, map(F.isnull, columns))
 
 
 def bad_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
@@ -51,6 +53,12 @@ def require_key(rows: DataFrame, table: Table) -> None:
         raise IntegrityError(f"{table.name} has null or repeated keys, such as {examples}")
 
 
+def require_values(rows: DataFrame, table: Table, columns: Sequence[str]) -> None:
+    """Raise `IntegrityError` if any of `columns` holds a null."""
+    if not rows.where(has_null(columns)).isEmpty():
+        raise IntegrityError(f"{table.name} has rows without {' or '.join(columns)}")
+
+
 def flag_clashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """Add `clash`: whether the row's value of any of `keys` is repeated or has a null part."""
     flagged = rows.withColumn("clash", F.lit(False))

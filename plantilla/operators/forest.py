@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantilla.operators.joins import lookup
+from plantilla.operators.joins import flag_matches, lookup, union_all
 from plantilla.operators.writes import update_where
 from plantilla.sources.scratch import materialize
 
@@ -23,18 +23,23 @@ class Forest:
     A root is a node that has no parent or lies on a loop, so a loop is a ring of trees.
 
     Attributes:
-        strides: At index k, each `node` with the node 2**k steps `above` it in its tree.
+        parents: Each `node` that is not a root, with the node `above` it.
+        strides: At index k, each `node` that has children with the node 2**k steps `above` it in
+            its tree. Leaves, the great majority, reach these through `parents`.
         loops: Each `node` on a loop, with `loop_id` (the loop's lowest node), `loop_length` and
             `to_lowest`, the steps from the node to the lowest.
     """
 
+    parents: DataFrame
     strides: Sequence[DataFrame]
     loops: DataFrame
 
     @classmethod
     def from_links(cls, links: DataFrame) -> "Forest":
         """Build the forest from one row, `node` and `above`, per node that has a parent."""
-        walks = [materialize(_single_steps(links))]
+        links = materialize(links)
+        inner_links = links.join(links.select(F.col("above").alias("node")).distinct(), "node")
+        walks = [materialize(_single_steps(inner_links))]
         while not walks[-1].where(~F.col("looped")).isEmpty():
             walks.append(materialize(_doubled(walks[-1], length=2 ** (len(walks) - 1))))
         loops = materialize(_loops(walks[-1]))
@@ -43,26 +48,34 @@ class Forest:
             lookup(walk, from_a_loop, "last_visited", "left_anti").select("node", "above")
             for walk in walks[:-1] or walks
         ]
-        return cls(strides, loops)
+        return cls(links.join(loops, "node", "left_anti"), strides, loops)
 
-    def locate(self, rows: DataFrame, node: str) -> DataFrame:
-        """Add the `root` of the tree that holds each row's node, and the node's `depth` in it."""
-        located = rows.withColumns({"root": F.col(node), "depth": F.lit(0)})
+    def locate(self, nodes: DataFrame) -> DataFrame:
+        """Add the parent `above` each row's `node`, the `root` of its tree and its `depth`."""
+        inner = self.strides[0].select("node", F.col("node").alias("root"), F.lit(0).alias("depth"))
         for level in reversed(range(len(self.strides))):
-            located = update_where(
-                self._look_up(located, "root", level, "_above"),
+            inner = update_where(
+                self._look_up(inner, "root", level, "_above"),
                 F.col("_above").isNotNull(),
                 {"root": F.col("_above"), "depth": F.col("depth") + 2**level},
             ).drop("_above")
-        return located
+        return self._inherit(nodes, inner).select(
+            *nodes.columns,
+            "above",
+            F.coalesce("root", "above", "node").alias("root"),
+            (F.zeroifnull("depth") + F.isnotnull("above").cast("int")).alias("depth"),
+        )
 
     def paths(self, nodes: DataFrame) -> DataFrame:
-        """Return each distinct `node` with its `path`, an array from its root down to itself."""
-        members = nodes.select("node", F.lit(0).alias("steps"), F.col("node").alias("member"))
+        """Add the `path` of each row's `node`: an array from its root down to the node itself."""
+        members = self.strides[0].select("node", F.lit(0).alias("steps"), "above")
         for level in reversed(range(len(self.strides))):
-            members = self._copy_upwards(members, "member", "steps", level)
-        from_root = F.sort_array(F.collect_list(F.struct("steps", "member")), asc=False)
-        return members.groupBy("node").agg(from_root["member"].alias("path"))
+            members = self._copy_upwards(members, "above", "steps", level)
+        from_root = F.sort_array(F.collect_list(F.struct("steps", "above")), asc=False)
+        inner = members.groupBy("node").agg(from_root["above"].alias("ancestors"))
+        last_two = F.array_compact(F.array("above", "node"))
+        path = F.coalesce(F.concat("ancestors", last_two), last_two)
+        return self._inherit(nodes, inner).select(*nodes.columns, path.alias("path"))
 
     def totals_below(self, values: DataFrame) -> DataFrame:
         """Sum every column of `values` but `node` over each node's descendants.
@@ -71,7 +84,7 @@ class Forest:
         """
         sums = [F.sum(name).alias(name) for name in values.columns if name != "node"]
         totals = (
-            values.join(self.strides[0], "node")
+            values.join(self.parents, "node")
             .groupBy(F.col("above").alias("node"))
             .agg(F.lit(1).alias("height"), *sums)
         )
@@ -91,52 +104,62 @@ class Forest:
         its distances from both as `first_steps` and `second_steps`. All three are null if the
         walks never touch.
         """
-        with_parent = materialize(self._look_up(pairs, "first", 0, "common"))
-        is_direct = F.col("second").eqNullSafe(F.col("common"))
-        direct = with_parent.where(is_direct).withColumns(
-            {"first_steps": F.lit(1), "second_steps": F.lit(0)}
-        )
-
-        by_root = self.loops.withColumnRenamed("node", "root")
-        places = materialize(lookup(self.locate(nodes, "node"), by_root, "root", "left"))
-        placed = with_parent.where(~is_direct).drop("common")
+        places = materialize(self._places(nodes))
         for member in ("first", "second"):
-            place = F.struct(*places.drop("node").columns).alias(f"_{member}")
-            placed = lookup(placed, places.select(F.col("node").alias(member), place), member)
-
+            place = F.struct(places.drop("node").columns).alias(f"_{member}")
+            pairs = lookup(pairs, places.select(F.col("node").alias(member), place), member)
+        pairs = materialize(pairs)
         first, second = F.col("_first"), F.col("_second")
-        same_tree = first["root"] == second["root"]
-        same_loop = first["loop_id"] == second["loop_id"]
-        around = F.pmod(second["to_lowest"] - first["to_lowest"], first["loop_length"])
+
+        # Most pairs are a node and its parent, which need no climbing.
+        is_same = F.col("first") == F.col("second")
+        is_near = is_same | first["above"].eqNullSafe(F.col("second"))
+        near = pairs.where(is_near).withColumns(
+            {"_fork": F.col("second"), "_fork_depth": second["depth"]}
+        )
+        forks = union_all([near, self._with_fork(pairs.where(~is_near), first, second)])
 
         def by_case(in_one_tree: Column, on_one_loop: Column) -> Column:
-            return F.when(same_tree, in_one_tree).when(same_loop, on_one_loop)
+            same_tree = F.when(first["root"] == second["root"], in_one_tree)
+            return same_tree.when(first["loop_id"] == second["loop_id"], on_one_loop)
 
         fork_depth = F.col("_fork_depth")
-        indirect = self._with_fork(placed, first["depth"], second["depth"]).select(
+        around = F.pmod(second["to_lowest"] - first["to_lowest"], first["loop_length"])
+        return forks.select(
             "first",
             "second",
             by_case(F.col("_fork"), first["root"]).alias("common"),
             by_case(first["depth"] - fork_depth, first["depth"]).alias("first_steps"),
             by_case(second["depth"] - fork_depth, second["depth"] + around).alias("second_steps"),
         )
-        return direct.unionByName(indirect)
 
-    def _with_fork(self, pairs: DataFrame, first_depth: Column, second_depth: Column) -> DataFrame:
-        """Add the lowest common ancestor of two nodes of one tree, `_fork`, and `_fork_depth`."""
-        first_is_deeper = first_depth > second_depth
+    def _places(self, nodes: DataFrame) -> DataFrame:
+        """Describe where each node stands. It climbs from its `anchor`, a leaf's being above it."""
+        flagged = flag_matches(self.locate(nodes), self.strides[0].select("node"), "inner")
+        is_leaf = F.isnotnull("above") & ~F.col("inner")
+        anchored = flagged.withColumns(
+            {
+                "anchor": F.when(is_leaf, F.col("above")).otherwise(F.col("node")),
+                "anchor_depth": F.col("depth") - is_leaf.cast("int"),
+            }
+        )
+        return lookup(anchored, self.loops.withColumnRenamed("node", "root"), "root", "left")
+
+    def _with_fork(self, pairs: DataFrame, first: Column, second: Column) -> DataFrame:
+        """Add the lowest common ancestor of two places in one tree, `_fork`, and `_fork_depth`."""
+        gap = first["anchor_depth"] - second["anchor_depth"]
         climbing = pairs.withColumns(
             {
-                "_fork": F.when(first_is_deeper, F.col("first")).otherwise(F.col("second")),
-                "_other": F.when(first_is_deeper, F.col("second")).otherwise(F.col("first")),
-                "_fork_depth": F.least(first_depth, second_depth),
+                "_fork": F.when(gap > 0, first["anchor"]).otherwise(second["anchor"]),
+                "_other": F.when(gap > 0, second["anchor"]).otherwise(first["anchor"]),
+                "_fork_depth": F.least(first["anchor_depth"], second["anchor_depth"]),
             }
         )
         levels = range(len(self.strides))
         for level in levels:
             climbing = update_where(
                 self._look_up(climbing, "_fork", level, "_above"),
-                F.abs(first_depth - second_depth).bitwiseAND(2**level) > 0,
+                F.abs(gap).bitwiseAND(2**level) > 0,
                 {"_fork": F.col("_above")},
             ).drop("_above")
 
@@ -159,6 +182,11 @@ class Forest:
             {"_fork": F.col("_above"), "_fork_depth": F.col("_fork_depth") - 1},
         )
 
+    def _inherit(self, nodes: DataFrame, inner: DataFrame) -> DataFrame:
+        """Add each node's parent as `above`, and what `inner` says about that parent."""
+        with_parent = nodes.join(self.parents, "node", "left")
+        return lookup(with_parent, inner.withColumnRenamed("node", "above"), "above", "left")
+
     def _look_up(self, rows: DataFrame, node: str, level: int, name: str) -> DataFrame:
         """Add, as `name`, the node one stride of this level above `node`, or null."""
         return lookup(rows, self.strides[level].toDF(node, name), node, "left")

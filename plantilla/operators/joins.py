@@ -15,7 +15,8 @@ def lookup(
     Adaptive execution splits a hot partition only when both sides of a join come straight from a
     shuffle and nothing downstream counts on its partitioning. A plain join next to an aggregate
     on the same key reuses that aggregate's shuffle and is never split. Null-safe keys are hashed
-    differently, so this join always has shuffles of its own; they also let null be a group.
+    differently, so this join gets shuffles of its own, unless it directly follows another lookup
+    on the same key. They also let null be a group like any other.
 
     There is no broadcast hint. Spark broadcasts `table` if it measures it to be small.
     """

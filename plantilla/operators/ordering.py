@@ -1,13 +1,12 @@
-"""Order-dependent operators that never gather a table, or one of its keys, in one task.
+"""The previous and the next row of a key, however many rows the key has.
 
-The rows are cut into slices of similar size along the sort order. Each slice is handled by itself,
-and only one summary row per slice crosses between slices. The cut points are sampled, so the
-sliced rows are materialized before anything depends on them.
+A window over a key runs in one task. Heavy keys are therefore cut into slices along their order.
+The window runs within each slice, and one value per slice is handed to its neighbour. Ordinary
+keys stay whole, so a table without heavy keys pays for a plain window and no more.
 """
 
 from collections.abc import Callable, Sequence
-from itertools import accumulate
-from typing import NamedTuple
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,39 +15,32 @@ from plantilla.sources.scratch import materialize
 
 SLICE = "_slice"
 
-# monotonically_increasing_id counts a partition's rows in this many low bits.
-_ROW_BITS = 33
+_WHOLE = -1
 
 
-class Numbered(NamedTuple):
-    """Numbered rows, and how many there are."""
+def heavy_keys(rows: DataFrame, key: str, threshold: int = 1_000) -> list[Any]:
+    """Return the largest keys with more than `threshold` rows, at most one per shuffle partition.
 
-    rows: DataFrame
-    size: int
+    Any further key has fewer rows than an average partition, and needs no slicing.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    heavy = rows.groupBy(key).count().where(F.col("count") > threshold)
+    return [row[key] for row in heavy.orderBy(F.desc("count")).take(partitions)]
 
 
-def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1
-) -> Numbered:
-    """Number `rows` from `start` without gaps, in the column `name`.
+def slice_in_order(
+    rows: DataFrame, key: str, order: Sequence[str], heavy: Sequence[Any]
+) -> DataFrame:
+    """Prepare `rows` for `with_previous` and `with_next` by slicing the `heavy` keys.
 
-    If `order` has no ties, the numbers do not depend on the order or layout of the input.
+    The cut points are sampled, so the sliced rows are materialized. No key may be null.
     """
-    sliced = materialize(
-        _slices(rows, order)
-        .sortWithinPartitions(*order)
-        .withColumn(name, F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1))
-    )
-    sizes = dict(sliced.groupBy(SLICE).count().collect())
-    earlier_sizes = (sizes.get(index, 0) for index in range(max(sizes, default=0)))
-    firsts = ", ".join(f"{first}L" for first in accumulate(earlier_sizes, initial=start))
-    number = F.expr(f"array({firsts})")[F.col(SLICE)] + F.col(name)
-    return Numbered(sliced.withColumn(name, number).drop(SLICE), sum(sizes.values()))
-
-
-def slice_in_order(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Prepare `rows` for `with_previous` and `with_next`. A large key spans several slices."""
-    return materialize(_slices(rows, [key, *order]))
+    if not heavy:
+        return rows.withColumn(SLICE, F.lit(_WHOLE))
+    is_heavy = F.col(key).isin(*heavy)
+    slices = rows.where(is_heavy).repartitionByRange(key, *order)
+    whole = rows.where(~is_heavy).withColumn(SLICE, F.lit(_WHOLE))
+    return whole.unionByName(materialize(slices.withColumn(SLICE, F.spark_partition_id())))
 
 
 def with_previous(
@@ -79,7 +71,8 @@ def _with_neighbour(
 ) -> DataFrame:
     # Only the first and the last key of a slice can continue in another slice, so the broadcast
     # side has at most two rows per shuffle partition.
-    edges = sliced.groupBy(SLICE).agg(
+    slices = sliced.where(F.col(SLICE) != _WHOLE).groupBy(SLICE)
+    edges = slices.agg(
         F.array_distinct(F.array(F.min(key), F.max(key))).alias("_keys"),
         at_edge(values, F.struct(key, *order)).alias("_edge"),
     )
@@ -94,7 +87,3 @@ def _with_neighbour(
         .withColumn(name, F.coalesce(name, "_handed_over"))
         .drop("_handed_over")
     )
-
-
-def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())

@@ -1,17 +1,16 @@
 """Repeatable random selection: picking from a pool, and sampling strata."""
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantilla.functions.draws import Draws
 from plantilla.operators.joins import lookup
-from plantilla.operators.ordering import number_rows
+from plantilla.operators.numbering import number_rows
 from plantilla.operators.running import BLOCK, block_totals
 
-_SAMPLE_BLOCKS = 2**16
-
 
 class Pool:
     """Rows to draw from. They are numbered once, which turns every pick into an equi-join."""
@@ -42,17 +41,18 @@ class Pool:
 
 
 def stratified_sample(
-    rows: DataFrame, strata: Sequence[str], one_in: int, draws: Draws
+    rows: DataFrame, strata: Sequence[str], one_in: int, draws: Draws, size: int
 ) -> DataFrame:
     """Draw exactly ceiling(n / `one_in`) of each stratum's n rows, without replacement.
 
     Every row draws a ticket and the lowest tickets win. Counting tickets per narrow range shows
-    which ranges hold the winners, so no stratum is ever sorted as a whole.
+    which ranges hold the winners, so no stratum is ever sorted as a whole. `size`, roughly the
+    number of rows, only sets how narrow: no window gets many more rows than its square root.
 
     Adds `stratum_rows`, which is n, and `weight`, the rows that each drawn row stands for.
     """
     ticket = draws.uniform("ticket")
-    block = F.floor(ticket * _SAMPLE_BLOCKS)
+    block = F.floor(ticket * isqrt(size))
     quota = F.ceil(F.col("whole_group") / one_in)
     vacancies = quota - F.zeroifnull("earlier_blocks")
     winning_blocks = block_totals(rows, strata, block, F.lit(1)).where(vacancies > 0)

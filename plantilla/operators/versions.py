@@ -10,7 +10,8 @@ from plantilla.functions.dates import instant
 from plantilla.functions.logic import any_of
 from plantilla.model.warehouse import IS_CURRENT, VALID_FROM, VALID_TO
 from plantilla.operators.changes import is_deletion
-from plantilla.operators.ordering import SLICE, slice_in_order, with_next, with_previous
+from plantilla.operators.groups import last_per_key
+from plantilla.operators.ordering import SLICE, heavy_keys, slice_in_order, with_next, with_previous
 from plantilla.operators.writes import update_from
 
 
@@ -45,13 +46,14 @@ def several_current(versions: DataFrame, key: str) -> DataFrame:
 
 
 def versions_from_events(events: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Turn feed rows, at most one per key and `fecha_cambio`, into versions.
+    """Turn feed rows into versions. One key may have any number of them.
 
-    An event opens a version if its key is absent or a `tracked` value changes. A deletion closes
-    the open version. One key may have any number of events.
+    Of a key's events in one instant only the last counts. It opens a version if the key is absent
+    or a `tracked` value changes. A deletion closes the open version.
     """
     order = ["fecha_cambio"]
-    sliced = slice_in_order(events, key, order)
+    per_instant = last_per_key(events, [key, *order], ["cambio_id"])
+    sliced = slice_in_order(per_instant, key, order, heavy_keys(events, key))
     was_absent = F.col("previous").isNull() | is_deletion("previous.operacion")
     turning_points = (
         with_previous(sliced, key, order, ["operacion", *tracked])

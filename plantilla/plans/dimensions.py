@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plantilla.concurrency import concurrently
 from plantilla.model.warehouse import IS_CURRENT, VALID_FROM, VALID_TO, Dimension
 from plantilla.operators.constraints import IntegrityError, require_key
-from plantilla.operators.ordering import number_rows
+from plantilla.operators.numbering import number_rows
 from plantilla.operators.versions import close_versions, new_or_changed
 from plantilla.operators.writes import conform
 from plantilla.sources.scratch import materialize
@@ -16,7 +16,11 @@ from plantilla.sources.store import TableStore
 
 
 def load_dimension(
-    store: TableStore, dimension: Dimension, source: DataFrame, load_time: datetime
+    store: TableStore,
+    dimension: Dimension,
+    source: DataFrame,
+    load_time: datetime,
+    keys_checked: bool = False,
 ) -> None:
     """Bring `dimension` in line with `source`, in one all-or-nothing write.
 
@@ -25,17 +29,21 @@ def load_dimension(
     those. New versions continue the stored surrogate keys, in the order of their natural keys.
     A load that finds no change writes nothing.
 
+    Args:
+        keys_checked: Whether the caller has made sure of the source's keys, which saves a pass.
+
     Raises:
         IntegrityError: If a source key is null or repeated, or the history is later than the load.
     """
+    if not keys_checked:
+        require_key(source, dimension.source)
     key, surrogate = dimension.natural_key, dimension.surrogate_key
     versions = store.read(dimension)
     current = versions.where(IS_CURRENT)
     incoming = source.select(key, *dimension.tracked, *dimension.carried)
     changed = new_or_changed(incoming, current, key, dimension.tracked)
-    _, highest_key, opening = concurrently(
+    highest_key, opening = concurrently(
         store.spark,
-        lambda: require_key(source, dimension.source),
         lambda: _check_history(versions, dimension, load_time),
         lambda: number_rows(changed, [key], surrogate),
     )

@@ -14,7 +14,6 @@ from plantilla.model.schema import Table
 from plantilla.model.source import EMPLOYEES, REVIEWS
 from plantilla.model.warehouse import DIM_DEPARTMENT, DIM_EMPLOYEE, DIM_OFFICE, VALID_FROM, VALID_TO
 from plantilla.operators.changes import is_deletion, last_changes
-from plantilla.operators.groups import last_per_key
 from plantilla.operators.versions import cut_by_versions, join_as_of, versions_from_events
 from plantilla.plans.rebuild import rebuild, scd2_employees
 from plantilla.sources.exports import read_changes, read_employee_events, read_source
@@ -71,11 +70,9 @@ def backfill_employee_history(
     events = read_employee_events(
         spark, source_dir, DIM_EMPLOYEE.tracked + DIM_EMPLOYEE.carried
     ).withColumn("fecha_cambio", F.coalesce("fecha_cambio", instant(snapshot_time)))
-    per_instant = last_per_key(events, ["empleado_id", "fecha_cambio"], ["cambio_id"])
+    versions = versions_from_events(events, "empleado_id", DIM_EMPLOYEE.tracked)
     store = open_store(spark, warehouse_dir)
-    store.replace(
-        EMPLOYEE_HISTORY, versions_from_events(per_instant, "empleado_id", DIM_EMPLOYEE.tracked)
-    )
+    store.replace(EMPLOYEE_HISTORY, versions)
     return store.read(EMPLOYEE_HISTORY)
 
 

@@ -20,7 +20,7 @@ from plantilla.model.schema import Field, Table, text
 from plantilla.model.source import ABSENCES, EMPLOYEES, ENROLMENTS, REVIEWS, SHEETS, cell_fields
 from plantilla.operators.constraints import breaks_rule, flag_orphans, lacks_value
 from plantilla.operators.joins import flag_matches, lookup
-from plantilla.operators.ordering import number_rows
+from plantilla.operators.numbering import number_rows
 from plantilla.operators.writes import conform, update_where
 from plantilla.plans.serial_keys import next_serial
 from plantilla.sources.exports import Reader, read_source
@@ -208,7 +208,10 @@ def _judge_singly(rows: DataFrame, table: Table, read_parent: Reader) -> DataFra
 
 def _refuse_taken_keys(judged: DataFrame, table: Table, stored: DataFrame) -> DataFrame:
     for key in table.candidate_keys:
-        judged = _refuse(flag_matches(judged, stored.select(*key), "_refused"), Status.EXISTS)
+        taken = stored.select(*key)
+        # An export is trusted to keep its key, but not its other unique columns.
+        taken = taken if key == table.key else taken.distinct()
+        judged = _refuse(flag_matches(judged, taken, "_refused"), Status.EXISTS)
     judged = materialize(judged)
     candidates = judged.where(_is_good())
     for key in table.candidate_keys:

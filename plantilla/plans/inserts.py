@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from plantilla.model.schema import Table, ddl
 from plantilla.operators.constraints import IntegrityError, count_violations
-from plantilla.operators.ordering import number_rows
+from plantilla.operators.numbering import number_rows
 from plantilla.operators.writes import conform
 from plantilla.plans.serial_keys import next_serial
 from plantilla.sources.scratch import materialize

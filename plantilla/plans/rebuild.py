@@ -28,7 +28,7 @@ from plantilla.model.warehouse import (
 from plantilla.operators.joins import flag_matches, lookup
 from plantilla.plans.dimensions import close_missing
 from plantilla.plans.facts import Matching, read_facts
-from plantilla.plans.refresh import load_tables
+from plantilla.plans.refresh import Sources
 from plantilla.sources.exports import read_state
 from plantilla.sources.store import TableStore, open_store
 
@@ -45,10 +45,10 @@ def rebuild(
     matching: Matching = Matching.VERSION,
 ) -> TableStore:
     """Load the given tables at each of `load_times`. The last load sees all records."""
-    store = open_store(spark)
+    store, sources = open_store(spark), Sources.read(spark, source_dir, dimensions, facts)
     for load_time in load_times:
-        historical = load_time != load_times[-1]
-        load_tables(store, source_dir, load_time, dimensions, facts, historical, matching)
+        sources.load_dimensions(store, load_time)
+        sources.load_facts(store, matching, None if load_time == load_times[-1] else load_time)
     return store
 
 

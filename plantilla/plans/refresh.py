@@ -1,6 +1,7 @@
 """The warehouse refresh: calendar first, then dimensions, then facts."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
@@ -11,6 +12,7 @@ from plantilla.concurrency import concurrently
 from plantilla.functions.dates import instant
 from plantilla.model.periods import CALENDAR_PERIOD, LOAD_TIMES, Period
 from plantilla.model.schema import Table
+from plantilla.model.source import change_feed
 from plantilla.model.warehouse import (
     DIMENSIONS,
     FACTS,
@@ -19,15 +21,70 @@ from plantilla.model.warehouse import (
     Dimension,
     Fact,
 )
-from plantilla.operators.constraints import require_key
+from plantilla.operators.changes import apply_changes, changes_before
+from plantilla.operators.constraints import require_key, require_values
 from plantilla.operators.joins import union_all
 from plantilla.plans.calendar import extend_calendar
 from plantilla.plans.dimensions import load_dimension
 from plantilla.plans.facts import Matching, known_before, load_facts
-from plantilla.sources.exports import read_source, read_state
+from plantilla.sources.exports import read_changes, read_source
 from plantilla.sources.store import TableStore, open_store
 
 
+@dataclass(frozen=True)
+class Sources:
+    """The checked inputs of some warehouse tables, ready for any number of loads.
+
+    Attributes:
+        dimensions: Each dimension's exported table and change feed.
+        facts: Each fact table's records.
+    """
+
+    dimensions: dict[Dimension, tuple[DataFrame, DataFrame]]
+    facts: dict[Fact, DataFrame]
+
+    @classmethod
+    def read(
+        cls,
+        spark: SparkSession,
+        source_dir: str,
+        dimensions: Sequence[Dimension] = DIMENSIONS,
+        facts: Sequence[Fact] = FACTS,
+    ) -> "Sources":
+        """Read the inputs, raising `IntegrityError` if a key is null or repeated."""
+        rows = {t: read_source(spark, source_dir, t.source) for t in (*dimensions, *facts)}
+        feeds = {t: read_changes(spark, source_dir, t.source) for t in dimensions}
+        concurrently(
+            spark,
+            *(partial(require_key, rows[table], table.source) for table in rows),
+            *(
+                partial(require_values, feed, change_feed(table.source), table.source.key)
+                for table, feed in feeds.items()
+            ),
+        )
+        return cls({t: (rows[t], feeds[t]) for t in dimensions}, {t: rows[t] for t in facts})
+
+    def load_dimensions(self, store: TableStore, load_time: datetime) -> None:
+        """Load the dimensions side by side, each from its table's state at `load_time`."""
+
+        def load(dimension: Dimension) -> None:
+            exported, feed = self.dimensions[dimension]
+            state = apply_changes(exported, changes_before(feed, load_time), dimension.source.key)
+            load_dimension(store, dimension, state, load_time, keys_checked=True)
+
+        concurrently(store.spark, *(partial(load, dimension) for dimension in self.dimensions))
+
+    def load_facts(self, store: TableStore, matching: Matching, cutoff: datetime | None) -> None:
+        """Load the fact tables side by side, from the records before `cutoff` or from all."""
+
+        def load(fact: Fact) -> None:
+            records = self.facts[fact]
+            seen = records.where(known_before(fact, cutoff)) if cutoff else records
+            load_facts(store, fact, seen, matching)
+
+        concurrently(store.spark, *(partial(load, fact) for fact in self.facts))
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
@@ -36,14 +93,18 @@ def refresh(
     matching: Matching = Matching.VERSION,
     calendar: Period = CALENDAR_PERIOD,
 ) -> DataFrame:
-    """Refresh the warehouse in `warehouse_dir` from `source_dir`; see `refresh_store`."""
-    store = TableStore(spark, warehouse_dir)
-    return refresh_store(store, source_dir, load_time, matching=matching, calendar=calendar)
+    """Refresh the warehouse in `warehouse_dir` from `source_dir`; see `refresh_store`.
+
+    Raises:
+        IntegrityError: If a source key is null or repeated. Nothing is written then.
+    """
+    store, sources = TableStore(spark, warehouse_dir), Sources.read(spark, source_dir)
+    return refresh_store(store, sources, load_time, matching=matching, calendar=calendar)
 
 
 def refresh_store(
     store: TableStore,
-    source_dir: str,
+    sources: Sources,
     load_time: datetime,
     *,
     historical: bool = False,
@@ -60,51 +121,17 @@ def refresh_store(
 
     Returns:
         Per table, the rows that this refresh added and closed, and the rows now stored.
-
-    Raises:
-        IntegrityError: If a source key is null or repeated. Nothing is written then.
     """
-    spark = store.spark
-    sources = [table.source for table in (*DIMENSIONS, *FACTS)]
-    concurrently(
-        spark,
-        *(partial(require_key, read_source(spark, source_dir, table), table) for table in sources),
-    )
     before = {table: store.read(table) for table in WAREHOUSE_TABLES}
     extend_calendar(store, *calendar)
-    load_tables(store, source_dir, load_time, DIMENSIONS, FACTS, historical, matching)
+    sources.load_dimensions(store, load_time)
+    sources.load_facts(store, matching, load_time if historical else None)
     for table in WAREHOUSE_TABLES:
         store.create(table)
     report = union_all(_growth(table, rows, store.read(table)) for table, rows in before.items())
     return report.select(instant(load_time).alias("load_ts"), "*")
 
 
-def load_tables(
-    store: TableStore,
-    source_dir: str,
-    load_time: datetime,
-    dimensions: Sequence[Dimension],
-    facts: Sequence[Fact],
-    historical: bool,
-    matching: Matching,
-) -> None:
-    """Load `dimensions` side by side and, once all are stored, `facts` side by side."""
-    spark = store.spark
-
-    def load_one_dimension(dimension: Dimension) -> None:
-        source = read_state(spark, source_dir, dimension.source, load_time)
-        load_dimension(store, dimension, source, load_time)
-
-    def load_one_fact(fact: Fact) -> None:
-        records = read_source(spark, source_dir, fact.source)
-        if historical:
-            records = records.where(known_before(fact, load_time))
-        load_facts(store, fact, records, matching)
-
-    concurrently(spark, *(partial(load_one_dimension, dimension) for dimension in dimensions))
-    concurrently(spark, *(partial(load_one_fact, fact) for fact in facts))
-
-
 def refresh_warehouse(
     spark: SparkSession,
     source_dir: str,
@@ -115,9 +142,9 @@ def refresh_warehouse(
 
     Every refresh sees the source as it was at its time. The last one sees all records.
     """
-    store = open_store(spark, warehouse_dir)
+    store, sources = open_store(spark, warehouse_dir), Sources.read(spark, source_dir)
     return union_all(
-        refresh_store(store, source_dir, load_time, historical=load_time != load_times[-1])
+        refresh_store(store, sources, load_time, historical=load_time != load_times[-1])
         for load_time in load_times
     )
 

@@ -10,7 +10,7 @@ from plantilla.model.periods import SNAPSHOT_TIME
 from plantilla.model.schema import Field, Table
 from plantilla.model.source import ENROLMENTS
 from plantilla.model.warehouse import FACT_TRAINING
-from plantilla.operators.ordering import number_rows
+from plantilla.operators.numbering import number_rows
 from plantilla.plans.facts import arrival_batches
 from plantilla.sources.exports import read_source
 from plantilla.sources.store import TableStore, open_store

@@ -71,6 +71,5 @@ def _successors(leavers: DataFrame) -> DataFrame:
     ids = leavers.select(F.col("empleado_id").alias("jefe_id"))
     forest = Forest.from_links(lookup(leavers, ids, "jefe_id").toDF("node", "above"))
     exits = lookup(leavers, ids, "jefe_id", "left_anti").toDF("root", "successor")
-    return lookup(forest.locate(ids, "jefe_id"), exits, "root", "left").select(
-        "jefe_id", "successor"
-    )
+    found = lookup(forest.locate(ids.toDF("node")), exits, "root", "left")
+    return found.select(F.col("node").alias("jefe_id"), "successor")

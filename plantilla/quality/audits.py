@@ -10,10 +10,11 @@ from plantilla.functions.logic import all_labels, any_of
 from plantilla.functions.text import folded, is_completed
 from plantilla.model.source import ABSENCES, COURSES, EMPLOYEES, ENROLMENTS, REVIEWS
 from plantilla.operators.components import connected_groups
-from plantilla.operators.intervals import with_overlap_count
+from plantilla.operators.intervals import overlapping_periods
 from plantilla.operators.joins import lookup, union_all
 from plantilla.operators.sampling import stratified_sample
 from plantilla.sources.exports import read_source, source_reader
+from plantilla.sources.scratch import materialize
 
 # Two employee rows are the same person if they agree in all columns of any one of these sets.
 IDENTITY_RULES = (
@@ -63,23 +64,19 @@ def overlapping_absences(spark: SparkSession, source_dir: str) -> DataFrame:
 
     `duplicate_of` is the first absence with the same employee, type and dates, if that is another.
     """
-    absences = read_source(spark, source_dir, ABSENCES).where("fecha_fin >= fecha_inicio")
     booking = ["empleado_id", "tipo_ausencia", "fecha_inicio", "fecha_fin"]
-    repeated = (
-        absences.groupBy(booking)
-        .agg(F.min("ausencia_id").alias("original"), F.count("*").alias("entries"))
-        .where(F.col("entries") > 1)
+    absences = (
+        read_source(spark, source_dir, ABSENCES)
+        .where(F.col("fecha_fin") >= F.col("fecha_inicio"))
+        .select("ausencia_id", *booking)
     )
-    return (
-        with_overlap_count(absences, "empleado_id", "fecha_inicio", "fecha_fin")
-        .where(F.col("overlap_count") > 0)
-        .transform(lookup, repeated, booking, "left")
-        .select(
-            "ausencia_id",
-            "empleado_id",
-            "overlap_count",
-            F.nullif("original", "ausencia_id").alias("duplicate_of"),
-        )
+    found = materialize(overlapping_periods(absences, "empleado_id", "fecha_inicio", "fecha_fin"))
+    originals = found.groupBy(booking).agg(F.min("ausencia_id").alias("original"))
+    return lookup(found, originals, booking).select(
+        "ausencia_id",
+        "empleado_id",
+        "overlap_count",
+        F.nullif("original", "ausencia_id").alias("duplicate_of"),
     )
 
 
@@ -108,7 +105,8 @@ def audit_sample(
     offices = read(EMPLOYEES).select("empleado_id", "codigo_oficina")
     strata = ["codigo_oficina", "justificada"]
     absences = lookup(read(ABSENCES), offices, "empleado_id", "left").select("ausencia_id", *strata)
-    return stratified_sample(absences, strata, one_in, Draws(seed, "ausencia_id"))
+    draws = Draws(seed, "ausencia_id")
+    return stratified_sample(absences, strata, one_in, draws, size=read(ABSENCES).count())
 
 
 def _breaches(records: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

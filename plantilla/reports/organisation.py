@@ -7,7 +7,7 @@ from plantilla.functions.logic import first_label
 from plantilla.functions.measures import MONEY_TOTAL
 from plantilla.model.source import ABSENCES, EMPLOYEES, REVIEWS
 from plantilla.operators.forest import Forest
-from plantilla.operators.joins import flag_matches, lookup
+from plantilla.operators.joins import lookup
 from plantilla.operators.running import with_running_max
 from plantilla.sources.exports import read_source, source_reader
 from plantilla.sources.scratch import materialize
@@ -32,12 +32,11 @@ def org_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     employees = read_source(spark, source_dir, EMPLOYEES)
     forest = management_forest(employees)
     nodes = employees.select(F.col("empleado_id").alias("node"), "jefe_id")
-    ending = first_label(
-        {"cycle": F.col("on_loop"), "top": F.col("jefe_id").isNull()}, "unknown_manager"
-    )
+    endings = {"cycle": F.col("loop_id").isNotNull(), "top": F.col("jefe_id").isNull()}
+    ending = first_label(endings, "unknown_manager")
     roots = (
-        nodes.join(forest.strides[0], "node", "left_anti")
-        .transform(flag_matches, forest.loops.select("node"), "on_loop")
+        nodes.join(forest.parents, "node", "left_anti")
+        .join(forest.loops, "node", "left")
         .select(F.col("node").alias("root_id"), ending.alias("status"))
     )
     lines = forest.paths(nodes).withColumn("root_id", F.col("path")[0])
@@ -58,7 +57,7 @@ def manager_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     employees = read_source(spark, source_dir, EMPLOYEES)
     forest = management_forest(employees)
-    located = forest.locate(employees, "empleado_id")
+    located = forest.locate(employees.withColumn("node", F.col("empleado_id")))
     return lookup(located, forest.loops.withColumnRenamed("node", "root"), "root").select(
         "empleado_id",
         F.col("loop_id").alias("cycle_id"),

@@ -14,7 +14,7 @@ from plantilla.model.source import ABSENCES, COURSES, EMPLOYEES, ENROLMENTS, REV
 from plantilla.operators.changes import CHANGE_ORDER, first_deletions, is_deletion, last_changes
 from plantilla.operators.intervals import per_month
 from plantilla.operators.joins import lookup
-from plantilla.operators.ordering import slice_in_order, with_previous
+from plantilla.operators.ordering import heavy_keys, slice_in_order, with_previous
 from plantilla.sources.exports import read_changes, read_employee_events, read_source, source_reader
 
 _FLOWS = ("joiners", "leavers", "moved_in", "moved_out")
@@ -26,8 +26,9 @@ def value_changes(spark: SparkSession, source_dir: str, column: str, *others: st
     Each has the old values of `column` and `others` in the struct `previous`. The rows remain
     sliced in order, so `with_previous` can be applied to them again.
     """
-    events = read_employee_events(spark, source_dir, [column, *others]).distinct()
-    sliced = slice_in_order(events, "empleado_id", CHANGE_ORDER)
+    events = read_employee_events(spark, source_dir, [column, *others])
+    heavy = heavy_keys(events, "empleado_id")
+    sliced = slice_in_order(events.distinct(), "empleado_id", CHANGE_ORDER, heavy)
     steps = with_previous(sliced, "empleado_id", CHANGE_ORDER, ["operacion", column, *others])
     stays = ~is_deletion() & ~is_deletion("previous.operacion")
     return steps.where(stays & (F.col(column) != F.col("previous")[column]))

@@ -15,7 +15,7 @@ from plantilla.generate.staff import (
 )
 from plantilla.model.source import ABSENCES, COURSES, EMPLOYEES, POSITIONS
 from plantilla.operators.joins import lookup
-from plantilla.operators.ordering import number_rows
+from plantilla.operators.numbering import number_rows
 from plantilla.sources.exports import read_source, source_reader
 
 _DRAWS = Draws(DEFAULT_SEED, "empleado_id")

@@ -16,9 +16,10 @@ from plantilla.operators.components import connected_groups
 from plantilla.operators.cooccurrence import shared_holders
 from plantilla.operators.groups import top_with_ties
 from plantilla.operators.joins import lookup
+from plantilla.operators.numbering import number_rows
 from plantilla.operators.ordering import (
     SLICE,
-    number_rows,
+    heavy_keys,
     slice_in_order,
     with_next,
     with_previous,
@@ -61,9 +62,11 @@ def test_numbers_are_gapless_and_follow_the_order_in_any_layout(rows, partitions
     assert_same_rows(numbered.rows.collect(), expected)
 
 
-def test_neighbours_are_found_across_slices_even_emptied_ones(rows):
-    sliced = slice_in_order(rows, "key", ["position"])
-    assert sliced.where("key = 'hot'").select(SLICE).distinct().count() >= 3
+@pytest.mark.parametrize("threshold", [0, 100, 1000])
+def test_neighbours_are_found_across_slices_even_emptied_ones(rows, threshold):
+    sliced = slice_in_order(rows, "key", ["position"], heavy_keys(rows, "key", threshold))
+    slices = sliced.where("key = 'hot'").select(SLICE).distinct().count()
+    assert slices >= 3 if threshold < len(groups()["hot"]) else slices == 1
     kept = sliced.where("position NOT BETWEEN 200 AND 800")
     for add_neighbour in (with_previous, with_next):
         kept = add_neighbour(kept, "key", ["position"], ["position"])
@@ -109,13 +112,14 @@ def test_all_rows_that_tie_for_a_place_are_kept(rows):
 def test_a_sample_has_exact_sizes_and_ignores_the_layout(spark):
     rows = spark.range(1000).withColumn("stratum", F.when(F.col("id") > 0, F.col("id") > 600))
 
-    def draw(population, seed):
-        return sorted(stratified_sample(population, ["stratum"], 7, Draws(seed, "id")).collect())
+    def draw(population, seed, size=1000):
+        drawn = stratified_sample(population, ["stratum"], 7, Draws(seed, "id"), size)
+        return sorted(drawn.collect())
 
     sample = draw(rows, seed=1)
     assert Counter(row.stratum for row in sample) == {None: 1, False: 86, True: 57}
     assert math.isclose(sum(row.weight for row in sample), 1000)
-    assert sample == draw(rows.repartition(5), seed=1) != draw(rows, seed=2)
+    assert sample == draw(rows.repartition(5), seed=1, size=0) != draw(rows, seed=2)
 
 
 @pytest.mark.parametrize(("minimum", "tile_size"), [(1, 4), (3, 4), (5, 256)])

@@ -28,7 +28,7 @@ from plantilla.plans.marts import (
     merge_into_summary,
     publish_absence_mart,
 )
-from plantilla.plans.refresh import refresh, refresh_store
+from plantilla.plans.refresh import Sources, refresh, refresh_store
 from plantilla.quality.warehouse import stored_per_employee
 from tests.builders import absence, change, employee, enrolment, review, to_frame
 from tests.failures import FailingStore
@@ -170,10 +170,11 @@ class TestRefresh:
         )
         refresh(store.spark, source, store.root, JANUARY)
         assert all(map(store.loads, WAREHOUSE_TABLES))
+        sources = Sources.read(store.spark, source)
         for table in (DIM_EMPLOYEE, FACT_ABSENCES):
             before = stored(store, table, "*")
             with pytest.raises(ConnectionError):
-                refresh_store(FailingStore(store, table), source, FEBRUARY)
+                refresh_store(FailingStore(store, table), sources, FEBRUARY)
             assert stored(store, table, "*") == before
 
         def changes():
