@@ -9,6 +9,7 @@ from plantilla.functions.measures import ratio
 from plantilla.model.periods import MID_YEAR, REPORT_PERIOD, Period
 from plantilla.reports.absences import department_months
 from plantilla.sources.exports import source_reader
+from plantilla.sources.scratch import materialize
 
 
 def absence_forecast(
@@ -23,7 +24,7 @@ def absence_forecast(
     a season of their own, so the company's total is forecast first, as the mean of the same month
     in earlier years (or of all months, if there is none), and then shared out as in the past.
     """
-    monthly = department_months(source_reader(spark, source_dir), period)
+    monthly = materialize(department_months(source_reader(spark, source_dir), period))
     is_history = F.col("month_start") < forecast_from
     history = monthly.where(is_history)
     per_month = (F.sum("absences") / F.count_distinct("month_start")).alias("per_month")

@@ -10,6 +10,7 @@ from plantilla.model.periods import SNAPSHOT_TIME
 from plantilla.model.source import EMPLOYEES
 from plantilla.operators.joins import lookup
 from plantilla.sources.exports import read_source
+from plantilla.sources.scratch import materialize
 
 
 def expected_salary(
@@ -26,11 +27,13 @@ def expected_salary(
         .withColumn("tenure", F.datediff(F.lit(on), "fecha_contratacion"))
         .withColumn("log_salary", F.ln("salario_actual"))
     )
-    positions = paid.groupBy("puesto_id").agg(
-        F.avg("tenure").alias("mean_tenure"),
-        F.avg("log_salary").alias("mean_log_salary"),
-        F.regr_sxx("log_salary", "tenure").alias("spread"),
-        F.regr_sxy("log_salary", "tenure").alias("joint_spread"),
+    positions = materialize(
+        paid.groupBy("puesto_id").agg(
+            F.avg("tenure").alias("mean_tenure"),
+            F.avg("log_salary").alias("mean_log_salary"),
+            F.regr_sxx("log_salary", "tenure").alias("spread"),
+            F.regr_sxy("log_salary", "tenure").alias("joint_spread"),
+        )
     )
     slope = positions.agg(F.zeroifnull(ratio(F.sum("joint_spread"), F.sum("spread")))).scalar()
     fitted = F.col("mean_log_salary") + slope * (F.col("tenure") - F.col("mean_tenure"))

@@ -17,10 +17,12 @@ from plantilla.reports.workforce import with_record_totals
 from plantilla.sources.exports import source_reader
 from plantilla.sources.scratch import materialize
 
+Point = list[float]
+
 _RESTARTS = 3
 # Iteration stops once no centre moves further than this many standard deviations.
 _TOLERANCE = 0.02
-# A spread this small is floating-point error, and the axis is constant.
+# A spread or distance this small is floating-point error.
 _NOISE = 1e-12
 
 
@@ -34,7 +36,7 @@ def employee_segments(
     """Group employees by k-means on their tenure, absences, enrolments and mean review score.
 
     Counts enter by their logarithm, so that a catch-all id does not flatten everyone else. The
-    tightest of several starts is kept.
+    tightest of several starts is kept, and segments are numbered from the shortest tenure up.
     """
     read = source_reader(spark, source_dir)
     totals = with_record_totals(*map(read, (EMPLOYEES, ABSENCES, REVIEWS, ENROLMENTS)))
@@ -51,14 +53,46 @@ def employee_segments(
         return profiles.withColumn("segment", F.lit(0))
 
     axes = [F.col("tenure_days"), F.log1p("absences"), F.log1p("enrolments"), F.col("mean_score")]
-    points = profiles.withColumn("features", array_to_vector(_standardised(profiles, axes)))
+    points = profiles.withColumn("point", _standardised(profiles, axes))
+    centres = _all_in_use(points, _fit_centres(points, segments, seed), segments)
+    return points.select(*profiles.columns, _nearest(centres)["segment"].alias("segment"))
+
+
+def _fit_centres(points: DataFrame, segments: int, seed: int) -> list[Point]:
+    vectors = points.select(array_to_vector(F.col("point")).alias("features"))
     starts = [
-        KMeans(k=segments, seed=seed + start, tol=_TOLERANCE, maxIter=50, predictionCol="segment")
+        KMeans(k=segments, seed=seed + start, tol=_TOLERANCE, maxIter=50)
         for start in range(_RESTARTS)
     ]
-    models = concurrently(spark, *(partial(start.fit, points) for start in starts))
+    models = concurrently(points.sparkSession, *(partial(start.fit, vectors) for start in starts))
     tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    return sorted(centre.tolist() for centre in tightest.clusterCenters())
+
+
+def _all_in_use(points: DataFrame, centres: list[Point], segments: int) -> list[Point]:
+    """Replace missing and empty centres by the worst-served points, while there are any."""
+    while True:
+        in_use = (
+            points.select("point", _nearest(centres).alias("nearest"))
+            .groupBy("nearest.segment")
+            .agg(F.max(F.struct("nearest.distance", "point")).alias("furthest"))
+            .collect()
+        )
+        centres = sorted(centres[row.segment] for row in in_use)
+        distance, point = max(row.furthest for row in in_use)
+        if len(centres) == segments or distance <= _NOISE:
+            return centres
+        centres.append(point)
+
+
+def _nearest(centres: list[Point]) -> Column:
+    """Return the `distance` from the row's point to the nearest centre, and that `segment`."""
+
+    def candidate(segment: int, centre: Point) -> Column:
+        squares = sum((F.col("point")[axis] - at) ** 2 for axis, at in enumerate(centre))
+        return F.struct(F.sqrt(squares).alias("distance"), F.lit(segment).alias("segment"))
+
+    return F.array_min(F.array([candidate(*numbered) for numbered in enumerate(centres)]))
 
 
 def _standardised(rows: DataFrame, axes: list[Column]) -> Column:

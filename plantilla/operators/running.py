@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from plantilla.functions.measures import ratio
 from plantilla.operators.joins import lookup
+from plantilla.sources.scratch import materialize
 
 BLOCK = "_block"
 
@@ -36,7 +38,7 @@ def block_totals(
 
 def value_ranks(rows: DataFrame, key: Sequence[str], value: str, block: Column) -> DataFrame:
     """Per key and distinct `value`, count the group's rows `below` it, `equal` to it and in all."""
-    counts = rows.groupBy(*key, value).agg(F.count("*").alias("equal"))
+    counts = materialize(rows.groupBy(*key, value).agg(F.count("*").alias("equal")))
     return _with_earlier(counts, key, block, value, F.col("equal"), F.sum).select(
         *key,
         value,
@@ -46,15 +48,21 @@ def value_ranks(rows: DataFrame, key: Sequence[str], value: str, block: Column)
     )
 
 
-def exact_medians(rows: DataFrame, key: Sequence[str], value: str, block: Column) -> DataFrame:
-    """Return each key's `median` of the non-null `value`: the mean of the middle one or two."""
-    below, size = F.col("below"), F.col("group_size")
-    touches_middle = (below * 2 <= size) & ((below + F.col("equal")) * 2 >= size)
+def exact_averages(rows: DataFrame, key: Sequence[str], value: str, block: Column) -> DataFrame:
+    """Return the `size`, `mean` and `median` of each key's values, none of which may be null.
+
+    The median of an even number of values is the mean of the middle two.
+    """
+    below, equal, size = F.col("below"), F.col("equal"), F.col("group_size")
+    middle = F.when((below * 2 <= size) & ((below + equal) * 2 >= size), F.col(value))
     return (
-        value_ranks(rows.where(F.col(value).isNotNull()), key, value, block)
-        .where(touches_middle)
+        value_ranks(rows, key, value, block)
         .groupBy(*key)
-        .agg(((F.min(value) + F.max(value)) / 2).cast("double").alias("median"))
+        .agg(
+            F.sum(equal).alias("size"),
+            ratio(F.sum(F.col(value) * equal), F.sum(equal)).alias("mean"),
+            ratio(F.min(middle) + F.max(middle), F.lit(2)).alias("median"),
+        )
     )
 
 

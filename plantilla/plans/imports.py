@@ -17,16 +17,24 @@ from plantilla.functions.logic import any_of, first_label
 from plantilla.functions.measures import exact_sum
 from plantilla.model.periods import YEAR_END
 from plantilla.model.schema import Field, Table, text
-from plantilla.model.source import ABSENCES, EMPLOYEES, ENROLMENTS, REVIEWS, SHEETS, cell_fields
+from plantilla.model.source import (
+    ABSENCES,
+    EMPLOYEES,
+    ENROLMENTS,
+    IMPORT_TARGETS,
+    REVIEWS,
+    SHEETS,
+    cell_fields,
+)
 from plantilla.operators.constraints import breaks_rule, flag_orphans, lacks_value
-from plantilla.operators.joins import flag_matches, lookup
+from plantilla.operators.joins import flag_matches, lookup, union_all
 from plantilla.operators.numbering import number_rows
 from plantilla.operators.writes import conform, update_where
 from plantilla.plans.serial_keys import next_serial
-from plantilla.sources.exports import Reader, read_source
+from plantilla.sources.exports import Reader, open_copy, read_source
 from plantilla.sources.scratch import materialize
 from plantilla.sources.sheets import rows_for, with_typed_cells
-from plantilla.sources.store import LOAD, TableStore, open_store
+from plantilla.sources.store import LOAD, TableStore
 
 
 class Status(StrEnum):
@@ -101,6 +109,20 @@ def import_sheets(
     return store.read(ledger)
 
 
+def import_all(store: TableStore, sheets: DataFrame, import_time: datetime) -> DataFrame:
+    """Import `sheets` into all four targets, and count each one's verdicts so far by status.
+
+    Employees go first, so that records may refer to people who arrive with them. Reviews load by
+    whole files.
+    """
+    return union_all(
+        import_sheets(store, table, sheets, import_time, whole_files=table is REVIEWS)
+        .groupBy(F.lit(table.name).alias("table_name"), "status")
+        .count()
+        for table in IMPORT_TARGETS
+    )
+
+
 def read_quarantine(store: TableStore, table: Table) -> DataFrame:
     """Return the rows that were not loaded into `table`, with their status and cells as typed."""
     refused = store.read(ledger_of(table)).where(~_is_good())
@@ -178,13 +200,11 @@ def _import_into_copy(
     whole_files: bool = False,
 ) -> DataFrame:
     """Import into the stored `table`, which starts as a copy of its export."""
+    store = open_copy(spark, source_dir, table, target_dir)
 
     def read(other: Table) -> DataFrame:
         return store.read(table) if other is table else read_source(spark, source_dir, other)
 
-    store = open_store(spark, target_dir)
-    if not store.loads(table):
-        store.append(table, read_source(spark, source_dir, table))
     return import_sheets(
         store, table, read(SHEETS), import_time, whole_files=whole_files, read_parent=read
     )

@@ -64,15 +64,18 @@ def department_names(store: TableStore) -> DataFrame:
     return current.select("departamento_id", F.col("nombre").alias("department_name"))
 
 
-def publish_absence_mart(store: TableStore, months: Sequence[date] | None = None) -> None:
+def publish_absence_mart(store: TableStore, months: Sequence[date] = ()) -> None:
     """Flatten the stored absence facts into the mart.
 
     With `months`, each given by any of its days, only those are replaced. Facts name departments
     and offices by natural key, so they are joined to the current versions alone.
     """
     facts = read_facts(store, FACT_ABSENCES, "genero")
-    if months is not None:
-        facts = facts.where(month_start("fecha").isin([day.replace(day=1) for day in months]))
+    if months:
+        firsts = [day.replace(day=1) for day in months]
+        # The range is redundant, but unlike the list it lets Parquet skip files.
+        span = F.col("fecha").between(min(firsts), F.last_day(F.lit(max(firsts))))
+        facts = facts.where(span & month_start("fecha").isin(firsts))
     offices = (
         store.read(DIM_OFFICE)
         .where(IS_CURRENT)

@@ -9,29 +9,30 @@ from plantilla.operators.changes import apply_changes, is_deletion, last_changes
 from plantilla.operators.forest import Forest
 from plantilla.operators.joins import lookup
 from plantilla.operators.writes import update_from
-from plantilla.sources.exports import read_changes, read_source
+from plantilla.sources.exports import open_copy, read_changes, read_source
 from plantilla.sources.scratch import materialize
-from plantilla.sources.store import open_store
+from plantilla.sources.store import TableStore, open_store
 
 MERGED_EMPLOYEES = Table(
     EMPLOYEES.name, (*EMPLOYEES.fields, Field("last_cambio_id", "bigint")), key=EMPLOYEES.key
 )
 
 
+def merge_feed(store: TableStore, changes: DataFrame) -> None:
+    """Replace the stored employees by their state after `changes`, in one write.
+
+    Each employee's last change decides, and is kept as `last_cambio_id`. Pass the whole feed so
+    far, so that a late change is weighed against the newer ones. Merging it again changes nothing.
+    """
+    store.replace(MERGED_EMPLOYEES, apply_changes(store.read(EMPLOYEES), changes, EMPLOYEES.key))
+
+
 def merge_employee_changes(
     spark: SparkSession, source_dir: str, target_dir: str | None = None
 ) -> DataFrame:
-    """Store and return the employee table with its whole change feed applied.
-
-    Each employee's last change decides, and is kept as `last_cambio_id`.
-    """
-    merged = apply_changes(
-        read_source(spark, source_dir, EMPLOYEES),
-        read_changes(spark, source_dir, EMPLOYEES),
-        EMPLOYEES.key,
-    )
-    store = open_store(spark, target_dir)
-    store.replace(MERGED_EMPLOYEES, merged)
+    """Merge the change feed into a stored copy of the employees, and return the stored table."""
+    store = open_copy(spark, source_dir, EMPLOYEES, target_dir)
+    merge_feed(store, read_changes(spark, source_dir, EMPLOYEES))
     return store.read(MERGED_EMPLOYEES)
 
 

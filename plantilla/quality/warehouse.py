@@ -3,24 +3,32 @@
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantilla.functions.logic import first_label
 from plantilla.model.periods import LOAD_TIMES
 from plantilla.model.source import ABSENCES, DEPARTMENTS, OFFICES
 from plantilla.model.warehouse import (
+    DIM_CALENDAR,
     DIM_EMPLOYEE,
     DIMENSIONS,
     FACT_ABSENCES,
     FACT_REVIEWS,
     FACT_TRAINING,
+    FACTS,
     IS_CURRENT,
+    VALID_FROM,
+    VALID_TO,
+    WAREHOUSE_TABLES,
 )
-from plantilla.operators.joins import union_all
+from plantilla.operators.constraints import bad_keys
+from plantilla.operators.joins import lookup, union_all
+from plantilla.operators.versions import several_current
 from plantilla.plans.rebuild import rebuild
+from plantilla.plans.refresh import refresh_warehouse
 from plantilla.sources.exports import read_source
-from plantilla.sources.store import TableStore
+from plantilla.sources.store import TableStore, open_store
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -70,6 +78,51 @@ def stored_per_employee(store: TableStore) -> DataFrame:
     )
 
 
+def integrity_faults(store: TableStore) -> DataFrame:
+    """Count the breaches of what the warehouse's readers rely on and nothing enforces.
+
+    Keys must be unique. A natural key has at most one current version, and its versions must not
+    overlap. Every fact must find its day in the calendar and its versions in the employee
+    dimension. A key has at most one version per load, which bounds the windows.
+    """
+    faults = {
+        (table, "repeated_key"): bad_keys(store.read(table), table.key)
+        for table in WAREHOUSE_TABLES
+    }
+    for dimension in DIMENSIONS:
+        versions, key = store.read(dimension), dimension.natural_key
+        history = Window.partitionBy(key).orderBy(VALID_FROM, dimension.surrogate_key)
+        followed = versions.withColumn("next", F.lead(VALID_FROM).over(history))
+        ends_late = F.isnull(VALID_TO) | (F.col(VALID_TO) > F.col("next"))
+        faults[dimension, "several_current"] = several_current(versions, key)
+        faults[dimension, "overlapping_version"] = followed.where(F.isnotnull("next") & ends_late)
+    for fact in FACTS:
+        facts = store.read(fact)
+        roles = F.array([name for name in fact.columns if name.endswith("emp_sk")])
+        people = facts.select(F.explode(roles).alias("emp_sk")).dropna()
+        faults[fact, "unknown_day"] = lookup(facts, store.read(DIM_CALENDAR), "fecha", "left_anti")
+        faults[fact, "unknown_version"] = lookup(
+            people, store.read(DIM_EMPLOYEE), "emp_sk", "left_anti"
+        )
+    return union_all(
+        rows.agg(
+            F.lit(table.name).alias("table_name"),
+            F.lit(fault).alias("fault"),
+            F.count("*").alias("occurrences"),
+        )
+        for (table, fault), rows in faults.items()
+    )
+
+
+def check_warehouse_integrity(
+    spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = LOAD_TIMES
+) -> DataFrame:
+    """Load the whole warehouse and count its faults of every kind, zeros included."""
+    store = open_store(spark)
+    refresh_warehouse(spark, source_dir, store.root, load_times)
+    return integrity_faults(store)
+
+
 def reconcile(absences: DataFrame, facts: DataFrame, versions: DataFrame) -> DataFrame:
     """Set each employee's source absences beside the facts bound to any of their versions.
 

@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantilla.functions.logic import first_label
-from plantilla.functions.measures import exact_mean, ratio
+from plantilla.functions.measures import ratio
 from plantilla.functions.text import folded
 from plantilla.model.source import EMPLOYEES, OFFICES, POSITIONS
 from plantilla.operators.changes import CHANGE_ORDER
 from plantilla.operators.joins import lookup
 from plantilla.operators.ordering import with_previous
-from plantilla.operators.running import exact_medians, value_ranks
+from plantilla.operators.running import exact_averages, value_ranks
 from plantilla.reports.workforce import value_changes
 from plantilla.sources.exports import source_reader
 
@@ -77,11 +77,7 @@ def pay_gap(spark: SparkSession, source_dir: str) -> DataFrame:
         .withColumn("group", first_label(groups, "other_staff"))
     )
     key = ["pais", "nivel_salarial", "group"]
-    statistics = (
-        staff.groupBy(key)
-        .agg(F.count("*").alias("size"), exact_mean("salario_actual").alias("mean"))
-        .join(exact_medians(staff, key, "salario_actual", _salary_block()), key)
-    )
+    statistics = exact_averages(staff, key, "salario_actual", _salary_block())
 
     def of(group: str, statistic: str) -> Column:
         return F.max(F.when(F.col("group") == group, F.col(statistic)))
@@ -96,5 +92,5 @@ def pay_gap(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _salary_block() -> Column:
-    """Cut salaries into ranges of at most 100,000 distinct amounts; their type has 200,000."""
+    """Cut the salary type into 200,000 ranges of 100,000 possible amounts each."""
     return F.floor(F.col("salario_actual") / 1000)

@@ -17,23 +17,27 @@ from plantilla.sources.exports import read_source, read_state, source_reader
 def review_scores_by_half_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the level and spread of review scores by department and half-year.
 
-    Spark's exact median keeps one counter per distinct value, and a score has at most 1,999.
+    One pass counts a group's reviews per employee and per score. A score has at most 1,999 values,
+    so the median and the spread follow exactly from a small histogram.
     """
-    day = F.col("fecha_evaluacion")
+    day, score, count = F.col("fecha_evaluacion"), F.col("calificacion"), F.col("count")
     group = ["departamento_id", "anio", "semestre"]
-    reviews = records_of_staff(source_reader(spark, source_dir), REVIEWS, "departamento_id")
-    halves = reviews.withColumns(
-        {"anio": F.year(day), "semestre": F.when(F.month(day) <= 6, 1).otherwise(2)}
-    ).groupBy(group)
-    counts = halves.agg(
-        F.count("*").alias("reviews"), F.count_distinct("empleado_id").alias("employees")
+    tallied = ["empleado_id", "calificacion"]
+    tallies = (
+        records_of_staff(source_reader(spark, source_dir), REVIEWS, "departamento_id")
+        .withColumns({"anio": F.year(day), "semestre": F.when(F.month(day) <= 6, 1).otherwise(2)})
+        .groupingSets([[*group, name] for name in tallied], *group, *tallied)
+        .count()
     )
-    scores = halves.agg(
-        exact_mean("calificacion").alias("mean_score"),
-        F.median("calificacion").alias("median_score"),
-        F.stddev_samp("calificacion").alias("score_stddev"),
+    reviews, total = F.sum(F.when(score.isNotNull(), count)), F.sum(score * count)
+    spread = reviews * F.sum(score * score * count) - total * total
+    return tallies.groupBy(group).agg(
+        reviews.alias("reviews"),
+        F.count("empleado_id").alias("employees"),
+        ratio(total, reviews).alias("mean_score"),
+        F.percentile(score, 0.5, frequency=count).alias("median_score"),
+        F.sqrt(ratio(spread, reviews - 1) / reviews).alias("score_stddev"),
     )
-    return counts.join(scores, group)
 
 
 def review_score_changes(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from plantilla.model.source import EMPLOYEES, change_feed
 from plantilla.operators.changes import apply_changes, as_events, changes_before
 from plantilla.operators.writes import with_computed_columns
 from plantilla.sources import folders
-from plantilla.sources.store import TableStore, no_rows
+from plantilla.sources.store import TableStore, no_rows, open_store
 
 Reader = Callable[[Table], DataFrame]
 
@@ -60,6 +60,14 @@ def read_employee_events(spark: SparkSession, source_dir: str, columns: Sequence
     )
 
 
+def open_copy(spark: SparkSession, source_dir: str, table: Table, root: str | None) -> TableStore:
+    """Open a store in which `table` can be changed. If it is missing, it is copied from source."""
+    store = open_store(spark, root)
+    if not store.loads(table):
+        store.append(table, read_source(spark, source_dir, table))
+    return store
+
+
 def _find(spark: SparkSession, source_dir: str, table: Table) -> DataFrame | None:
     export = f"{source_dir}/{table.name}.parquet"
     if folders.exists(spark, export):

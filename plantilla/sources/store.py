@@ -121,15 +121,8 @@ class TableStore:
 
     def live_folders(self, table: Table) -> list[str]:
         """List the folders whose Parquet files make up the table now."""
-        loads = self.loads(table)
-        pattern = "/".join(f"{name}=*" for name in (LOAD, *table.partition_by))
-        written: dict[int, dict[str, str]] = {}
-        for path in folders.glob(self.spark, self._folder(table), pattern):
-            written.setdefault(_load_number(path), {})[path.partition("/")[2]] = path
-
         live: dict[str, list[str]] = {}
-        for load in loads:
-            partitions = written.get(load.number, {})
+        for load, partitions in self._written(table).items():
             superseded = {
                 Mode.APPEND: [],
                 Mode.REPLACE: list(live),
@@ -139,7 +132,7 @@ class TableStore:
             for partition in superseded:
                 live.pop(partition, None)
             for partition, path in partitions.items():
-                live.setdefault(partition, []).append(f"{self._folder(table)}/{path}")
+                live.setdefault(partition, []).append(path)
         return [path for paths in live.values() for path in paths]
 
     def write_files(self, table: Table, rows: DataFrame, folder: str) -> None:
@@ -158,6 +151,16 @@ class TableStore:
         self.write_files(table, rows, folder)
         folders.touch(self.spark, f"{folder}/{_MARKER}.{label}.{mode}")
 
+    def _written(self, table: Table) -> dict[Load, dict[str, str]]:
+        """Map each committed load, oldest first, to the path of each partition that it wrote."""
+        loads = {load.number: load for load in self.loads(table)}
+        written: dict[Load, dict[str, str]] = {load: {} for load in loads.values()}
+        pattern = "/".join(f"{name}=*" for name in (LOAD, *table.partition_by))
+        for path in folders.glob(self.spark, self._folder(table), pattern):
+            if load := loads.get(_load_number(path)):
+                written[load][path.partition("/")[2]] = f"{self._folder(table)}/{path}"
+        return written
+
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 

@@ -16,7 +16,7 @@ from plantilla.plans import (
     staff_updates,
 )
 from plantilla.quality import audits, constraints, warehouse
-from plantilla.reports import absences, organisation, pay, reviews, training, workforce
+from plantilla.reports import absences, indicators, organisation, pay, reviews, training, workforce
 from plantilla.streaming import absence_streams, employee_streams
 from tests.comparison import assert_matches_sql
 from tests.plan_checks import assert_distributed
@@ -54,6 +54,7 @@ JOBS = [
     warehouse.inspect_warehouse,
     warehouse.reconcile_absence_facts,
     absences.absence_by_department_quarter,
+    indicators.department_indicators,
     absences.absenteeism_rate_monthly,
     absences.absence_rollup,
     absences.daily_absent_headcount,

@@ -1,11 +1,11 @@
 """The general operators against brute force, with groups that span several partitions."""
 
 import math
-import statistics
 from collections import Counter, defaultdict
 from datetime import datetime
 from itertools import combinations
 from random import Random
+from statistics import mean, median
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from plantilla.operators.ordering import (
     with_next,
     with_previous,
 )
-from plantilla.operators.running import exact_medians, value_ranks, with_running_max
+from plantilla.operators.running import exact_averages, value_ranks, with_running_max
 from plantilla.operators.sampling import stratified_sample
 from plantilla.operators.versions import cut_by_versions
 from plantilla.operators.writes import update_from, without_conflicts
@@ -87,8 +87,8 @@ def test_ranks_and_medians_are_exact_across_blocks(rows):
         for value in set(group)
     ]
     assert_same_rows(value_ranks(rows, ["key"], "value", block).collect(), ranks)
-    medians = [(key, statistics.median(group)) for key, group in values.items()]
-    assert_same_rows(exact_medians(rows, ["key"], "value", block).collect(), medians)
+    averages = [(key, len(group), mean(group), median(group)) for key, group in values.items()]
+    assert_same_rows(exact_averages(rows, ["key"], "value", block).collect(), averages)
 
 
 def test_the_running_maximum_carries_across_blocks(rows):

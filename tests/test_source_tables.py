@@ -5,15 +5,24 @@ from decimal import Decimal
 
 import pytest
 
-from plantilla.model.source import ABSENCES, EMPLOYEES, ENROLMENTS, REVIEWS, SHEETS
+from plantilla.model.source import (
+    ABSENCES,
+    EMPLOYEE_CHANGES,
+    EMPLOYEES,
+    ENROLMENTS,
+    REVIEWS,
+    SHEETS,
+)
 from plantilla.operators.constraints import IntegrityError
 from plantilla.plans.imports import import_sheets, read_quarantine
 from plantilla.plans.inserts import insert_values
 from plantilla.plans.source_tables import fill_database, rejects_of
+from plantilla.plans.staff_updates import MERGED_EMPLOYEES, merge_feed
 from plantilla.quality.constraints import constraint_summary
 from tests.builders import (
     EXPORTS,
     absence,
+    change,
     course,
     department,
     employee,
@@ -132,6 +141,20 @@ def test_taken_enrolment_pairs_are_skipped_and_never_update(database):
     assert stored == [(1, "En Curso"), (2, "Completada")]
 
 
+def test_merging_the_same_feed_again_changes_nothing(spark, database):
+    earlier = datetime(2024, 1, 1)
+    deliveries = [
+        change(3, NOW, "D", employee("A")),
+        change(4, earlier, "U", employee("A")),
+        change(2, NOW, "U", employee("B", jefe_id=None)),
+        change(1, NOW, "I", employee("B", jefe_id="A")),
+    ]
+    for _ in range(2):
+        merge_feed(database, to_frame(spark, EMPLOYEE_CHANGES, deliveries))
+        merged = database.read(MERGED_EMPLOYEES)
+        assert values(merged, "empleado_id", "jefe_id", "last_cambio_id") == [("B", None, 2)]
+
+
 def test_an_insert_fills_omitted_columns_and_keeps_explicit_nulls(database):
     unnumbered = absence(0, "A")
     del unnumbered["ausencia_id"]

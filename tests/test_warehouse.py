@@ -29,7 +29,11 @@ from plantilla.plans.marts import (
     publish_absence_mart,
 )
 from plantilla.plans.refresh import Sources, refresh, refresh_store
-from plantilla.quality.warehouse import stored_per_employee
+from plantilla.quality.warehouse import (
+    check_warehouse_integrity,
+    integrity_faults,
+    stored_per_employee,
+)
 from tests.builders import absence, change, employee, enrolment, review, to_frame
 from tests.failures import FailingStore
 
@@ -188,13 +192,49 @@ class TestRefresh:
         counts = sorted(map(tuple, stored_per_employee(store).collect()))
         assert counts == [("A", 2, 1, 6, 0, 0), ("B", 1, 1, 0, 0, 0)]
 
-    def test_a_repeated_record_key_stops_the_refresh_before_any_write(self, store, make_source):
-        source = make_source(empleados=[employee("A")], ausencias=[absence(1, "A")] * 2)
-        with pytest.raises(IntegrityError, match="ausencias"):
-            refresh(store.spark, source, store.root, JANUARY)
+    @pytest.mark.parametrize(
+        ("name", "rows"),
+        [
+            ("empleados", [employee("A")] * 2),
+            ("empleados_cambios", [change(1, MARCH, "I", employee(None))]),
+            ("ausencias", [absence(1, "A")] * 2),
+        ],
+    )
+    def test_a_bad_key_stops_the_refresh_before_any_write(self, store, make_source, name, rows):
+        with pytest.raises(IntegrityError, match=f"{name} has"):
+            refresh(store.spark, make_source(**{name: rows}), store.root, JANUARY)
         assert not Path(store.root).exists()
 
 
+class TestIntegrity:
+    @staticmethod
+    def found(faults):
+        return sorted(map(tuple, faults.where("occurrences > 0").collect()))
+
+    def test_a_loaded_warehouse_can_only_lack_calendar_days(self, spark, make_source):
+        source = make_source(
+            empleados=[employee("A")],
+            empleados_cambios=[change(1, JANUARY, "U", employee("A", **RISE))],
+            ausencias=[absence(1, "A"), absence(2, "A", fecha_inicio=date(1999, 1, 1))],
+            evaluaciones=[review(1, "A", by="nobody")],
+        )
+        faults = check_warehouse_integrity(spark, source, [JANUARY, FEBRUARY])
+        assert self.found(faults) == [("hechos_ausencias", "unknown_day", 1)]
+
+    def test_planted_faults_are_counted(self, store):
+        load_staff(store, JANUARY, employee("A"), employee("B"))
+        load_records(store, FACT_REVIEWS, review(1, "A", by="B"))
+        only_a = store.read(DIM_EMPLOYEE).where("empleado_id = 'A'")
+        store.replace(DIM_EMPLOYEE, only_a.union(only_a))
+        assert self.found(integrity_faults(store)) == [
+            ("dim_empleado", "overlapping_version", 1),
+            ("dim_empleado", "repeated_key", 1),
+            ("dim_empleado", "several_current", 1),
+            ("hechos_evaluaciones", "unknown_day", 1),
+            ("hechos_evaluaciones", "unknown_version", 1),
+        ]
+
+
 class TestPublishing:
     def test_publishing_a_month_again_replaces_that_month_only(self, store):
         def in_may_and_june(kind):
