@@ -7,8 +7,10 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Action = Callable[[], Any]
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+
+def concurrently(spark: SparkSession, *actions: Action) -> list[Any]:
     """Run `actions` at the same time, so that a small table does not leave the cluster idle.
 
     Results come back in order. If any action fails, the first failure is raised once all have

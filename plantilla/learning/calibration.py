@@ -48,8 +48,8 @@ def calibrated_review_scores(
 def _reviewer_effects(pairs: DataFrame, mean: float, tolerance: float) -> DataFrame:
     """Solve for each reviewer's `effect`, preconditioning by the diagonal.
 
-    In every row of the matrix the diagonal exceeds the other entries together by at least 1, so no
-    effect is further from the solution than the largest residual.
+    In every row of the matrix the diagonal outweighs the other entries by a `margin`. No effect is
+    therefore further from the solution than the largest ratio of a residual to its margin.
     """
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
 
@@ -61,7 +61,7 @@ def _reviewer_effects(pairs: DataFrame, mean: float, tolerance: float) -> DataFr
     )
     state = materialize(state)
     for _ in range(_MAX_ITERATIONS):
-        if state.where(F.abs(residual) > tolerance).isEmpty():
+        if state.where(F.abs(residual) > F.col("margin") * tolerance).isEmpty():
             return state.select("evaluador_id", "effect")
         state = materialize(_with_image(state, pairs))
         energy, curvature, overlap, image_energy = state.agg(
@@ -80,11 +80,12 @@ def _reviewer_effects(pairs: DataFrame, mean: float, tolerance: float) -> DataFr
 
 
 def _system(pairs: DataFrame, mean: float) -> DataFrame:
-    """Return each reviewer's `diagonal` entry, and the `residual` when all effects are 0."""
+    """Return each reviewer's `diagonal` and `margin`, and the `residual` when all effects are 0."""
     own_excess = F.col("points") - F.col("times") * mean
     employee_excess = F.col("score_sum") - F.col("reviews") * mean
     return pairs.groupBy("evaluador_id").agg(
         (F.sum(F.col("times") * (1 - _share())) + 1).alias("diagonal"),
+        (F.sum(_share()) + 1).alias("margin"),
         F.sum(own_excess - _share() * employee_excess).alias("residual"),
     )
 

@@ -11,7 +11,8 @@ from plantilla.model.source import ENROLMENTS
 from plantilla.operators.cooccurrence import shared_holders
 from plantilla.operators.groups import top_per_key
 from plantilla.operators.joins import lookup, union_all
-from plantilla.operators.numbering import Numbered, number_rows
+from plantilla.operators.numbering import number_rows
+from plantilla.session import shuffle_partitions
 from plantilla.sources.exports import read_source
 from plantilla.sources.scratch import materialize
 
@@ -36,7 +37,7 @@ def recommend_courses(enrolments: DataFrame, count: int) -> DataFrame:
     liked, ranking = concurrently(
         taken.sparkSession,
         lambda: materialize(_best_neighbours(taken, count)),
-        lambda: number_rows(popularity, [F.desc("count"), "capacitacion_id"], "rank"),
+        lambda: number_rows(popularity, [F.desc("count"), "capacitacion_id"], "rank").rows,
     )
     candidates = union_all([liked, _fillers(taken, liked, ranking, count)])
     order = [F.desc("score"), "rank", "capacitacion_id"]
@@ -83,10 +84,11 @@ def _best_neighbours(taken: DataFrame, count: int) -> DataFrame:
     # A course also points at itself, without a score, which marks it as taken.
     pointers = union_all([nearest, linked.withColumn("neighbour", F.col("capacitacion_id"))])
     # An employee has at most one row per linked course. Gathering those before they multiply lets
-    # the scores be summed and ranked without ever being shuffled.
+    # the scores be summed and ranked without ever being shuffled. The partitions are about to grow,
+    # so their number is fixed rather than left to be coalesced.
     scores = (
         lookup(taken, linked, "capacitacion_id", "left_semi")
-        .repartition("empleado_id")
+        .repartition(shuffle_partitions(taken.sparkSession), "empleado_id")
         .transform(lookup, pointers, "capacitacion_id")
         .groupBy("empleado_id", F.col("neighbour").alias("capacitacion_id"))
         .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("taken"))
@@ -97,19 +99,26 @@ def _best_neighbours(taken: DataFrame, count: int) -> DataFrame:
     return top_per_key(scores, ["empleado_id"], order, count).drop("place")
 
 
-def _fillers(taken: DataFrame, liked: DataFrame, ranking: Numbered, count: int) -> DataFrame:
+def _fillers(taken: DataFrame, liked: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
     """Offer popular courses to those whose list is short.
 
-    Someone with n courses finds enough untaken ones among the n + `count` most popular.
+    Each of an employee's first `count` free ranks lies within `count` places of the top or of a
+    rank that is spoken for, so only those places are looked at.
     """
-    spoken_for = union_all([taken, liked])
-    depth = F.least(F.count_if(F.col("score").isNull()) + count, F.lit(ranking.size))
+    spoken_for = union_all([taken, liked]).select(_PAIR)
+    served = liked.groupBy("empleado_id").count().where(F.col("count") == count)
+    occupied = (
+        lookup(spoken_for, served, "empleado_id", "left_anti")
+        .transform(lookup, ranking, "capacitacion_id")
+        .select("empleado_id", F.col("rank").alias("occupied"))
+    )
+    own = F.col("occupied")
+    nearby = F.concat(F.sequence(F.lit(1), F.lit(count)), F.sequence(own, own + count))
     return (
-        spoken_for.groupBy("empleado_id")
-        .agg(F.count("score").alias("listed"), depth.alias("depth"))
-        .where(F.col("listed") < count)
-        .select("empleado_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
-        .transform(lookup, ranking.rows.select("rank", "capacitacion_id"), "rank")
-        .join(spoken_for, _PAIR, "left_anti")
-        .withColumn("score", F.lit(0))
+        occupied.withColumn("rank", F.explode(nearby))
+        .groupBy("empleado_id", "rank")
+        .agg(F.every(F.col("rank") != own).alias("free"))
+        .where("free")
+        .transform(lookup, ranking, "rank")
+        .select(*_PAIR, "rank", F.lit(0).alias("score"))
     )

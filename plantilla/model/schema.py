@@ -31,6 +31,10 @@ class Field:
     default: Default = Default.NULL
     computed: str | None = None
 
+    def taking(self, expression: str) -> str:
+        """Return the Spark SQL that gives `expression` this column's type and name."""
+        return f"CAST({expression} AS {self.type}) AS {self.name}"
+
 
 @dataclass(frozen=True)
 class Rule:

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantilla.session import shuffle_partitions
 from plantilla.sources.scratch import materialize
 
 SLICE = "_slice"
@@ -23,7 +24,7 @@ def heavy_keys(rows: DataFrame, key: str, threshold: int = 1_000) -> list[Any]:
 
     Any further key has fewer rows than an average partition, and needs no slicing.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     heavy = rows.groupBy(key).count().where(F.col("count") > threshold)
     return [row[key] for row in heavy.orderBy(F.desc("count")).take(partitions)]
 

@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantilla.functions.dates import instant
 from plantilla.model.schema import Default, Table
 from plantilla.operators.groups import first_per_key
 
@@ -21,18 +20,16 @@ def conform(
     table lacks are dropped, apart from those in `keep`.
     """
     defaults = {
-        Default.NULL: F.lit(None),
-        Default.TRUE: F.lit(True),
-        Default.LOAD_TIME: instant(load_time),
+        Default.NULL: "NULL",
+        Default.TRUE: "true",
+        Default.LOAD_TIME: f"'{load_time.isoformat()}'",
     }
     given = set(rows.columns)
     values = [
-        (F.col(field.name) if field.name in given else defaults[field.default])
-        .cast(field.type)
-        .alias(field.name)
+        field.taking(field.name if field.name in given else defaults[field.default])
         for field in table.supplied_fields
     ]
-    return with_computed_columns(rows.select(*keep, *values), table, keep)
+    return with_computed_columns(rows.selectExpr(*keep, *values), table, keep)
 
 
 def with_computed_columns(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:

@@ -26,18 +26,18 @@ class Matching(StrEnum):
 
 
 def load_facts(
-    store: TableStore, fact: Fact, records: DataFrame, matching: Matching = Matching.VERSION
+    store: TableStore, fact: Fact, records: DataFrame, versions: DataFrame, matching: Matching
 ) -> None:
     """Append the `records` that earlier loads did not store, in one all-or-nothing write.
 
     Equal records within one load all enter, while a twin that comes in a later load does not.
-    Stored facts never change. The employee dimension must be loaded first.
+    Stored facts never change. `versions` is the employee dimension, which must be loaded first.
 
     Nothing refers to `hecho_id`, so it only needs to be unique and above the stored ids. Allowing
     gaps spares the largest tables a global sort.
     """
     stored = store.read(fact)
-    facts = new_facts(fact, records, store.read(DIM_EMPLOYEE), stored, matching)
+    facts = new_facts(fact, records, versions, stored, matching)
     highest_id = stored.agg(F.zeroifnull(F.max("hecho_id"))).scalar()
     fact_id = highest_id + 1 + F.monotonically_increasing_id()
     store.append(fact, facts.withColumn("hecho_id", fact_id))

@@ -112,11 +112,11 @@ def merge_into_summary(store: TableStore, absences: DataFrame, batch: int) -> No
         F.lit(batch).alias("first_batch"),
         F.lit(batch).alias("last_batch"),
     )
-    # The calendar bounds the broadcast side, and Spark uses it to skip the other months' folders.
-    months = F.broadcast(additions.select("month_start").distinct())
+    # The calendar bounds this list.
+    months = [month for (month,) in additions.select("month_start").distinct().collect()]
     merged = (
         store.read(ABSENCE_SUMMARY)
-        .join(months, "month_start", "left_semi")
+        .where(F.col("month_start").isin(months))
         .unionByName(additions)
         .groupBy(*ABSENCE_SUMMARY.key)
         .agg(

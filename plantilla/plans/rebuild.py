@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantilla.concurrency import Action, concurrently
 from plantilla.model.periods import LOAD_TIMES
 from plantilla.model.source import EMPLOYEES
 from plantilla.model.warehouse import (
@@ -46,9 +47,13 @@ def rebuild(
 ) -> TableStore:
     """Load the given tables at each of `load_times`. The last load sees all records."""
     store, sources = open_store(spark), Sources.read(spark, source_dir, dimensions, facts)
+    fact_loads: list[Action] = []
     for load_time in load_times:
-        sources.load_dimensions(store, load_time)
-        sources.load_facts(store, matching, None if load_time == load_times[-1] else load_time)
+        # The facts of one load are stored while the dimensions of the next are.
+        concurrently(spark, *fact_loads, *sources.dimension_loads(store, load_time))
+        cutoff = None if load_time == load_times[-1] else load_time
+        fact_loads = sources.fact_loads(store, matching, cutoff)
+    concurrently(spark, *fact_loads)
     return store
 
 

@@ -8,12 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.concurrency import concurrently
+from plantilla.concurrency import Action, concurrently
 from plantilla.functions.dates import instant
 from plantilla.model.periods import CALENDAR_PERIOD, LOAD_TIMES, Period
 from plantilla.model.schema import Table
 from plantilla.model.source import change_feed
 from plantilla.model.warehouse import (
+    DIM_EMPLOYEE,
     DIMENSIONS,
     FACTS,
     IS_CURRENT,
@@ -64,25 +65,31 @@ class Sources:
         )
         return cls({t: (rows[t], feeds[t]) for t in dimensions}, {t: rows[t] for t in facts})
 
-    def load_dimensions(self, store: TableStore, load_time: datetime) -> None:
-        """Load the dimensions side by side, each from its table's state at `load_time`."""
+    def dimension_loads(self, store: TableStore, load_time: datetime) -> list[Action]:
+        """Prepare a load of each dimension from its table's state at `load_time`."""
 
         def load(dimension: Dimension) -> None:
             exported, feed = self.dimensions[dimension]
             state = apply_changes(exported, changes_before(feed, load_time), dimension.source.key)
             load_dimension(store, dimension, state, load_time, keys_checked=True)
 
-        concurrently(store.spark, *(partial(load, dimension) for dimension in self.dimensions))
+        return [partial(load, dimension) for dimension in self.dimensions]
 
-    def load_facts(self, store: TableStore, matching: Matching, cutoff: datetime | None) -> None:
-        """Load the fact tables side by side, from the records before `cutoff` or from all."""
+    def fact_loads(
+        self, store: TableStore, matching: Matching, cutoff: datetime | None
+    ) -> list[Action]:
+        """Prepare a load of each fact table, from the records before `cutoff` or from all.
+
+        The facts bind to the employee dimension as it is stored now, whenever the loads run.
+        """
+        versions = store.read(DIM_EMPLOYEE)
 
         def load(fact: Fact) -> None:
             records = self.facts[fact]
             seen = records.where(known_before(fact, cutoff)) if cutoff else records
-            load_facts(store, fact, seen, matching)
+            load_facts(store, fact, seen, versions, matching)
 
-        concurrently(store.spark, *(partial(load, fact) for fact in self.facts))
+        return [partial(load, fact) for fact in self.facts]
 
 
 def refresh(
@@ -124,8 +131,9 @@ def refresh_store(
     """
     before = {table: store.read(table) for table in WAREHOUSE_TABLES}
     extend_calendar(store, *calendar)
-    sources.load_dimensions(store, load_time)
-    sources.load_facts(store, matching, load_time if historical else None)
+    concurrently(store.spark, *sources.dimension_loads(store, load_time))
+    cutoff = load_time if historical else None
+    concurrently(store.spark, *sources.fact_loads(store, matching, cutoff))
     for table in WAREHOUSE_TABLES:
         store.create(table)
     report = union_all(_growth(table, rows, store.read(table)) for table, rows in before.items())

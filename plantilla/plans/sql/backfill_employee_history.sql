@@ -8,7 +8,9 @@ WITH events AS (
             row(nombre, apellidos, salario_actual, departamento_id, codigo_oficina, jefe_id)
         ) AS state
     FROM (${employee_events})
-    QUALIFY row_number() OVER (PARTITION BY empleado_id, moment ORDER BY cambio_id DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY empleado_id, moment ORDER BY cambio_id DESC NULLS LAST
+    ) = 1
 ),
 turning_points AS (
     SELECT *

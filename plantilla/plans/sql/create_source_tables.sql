@@ -28,7 +28,8 @@ employees AS (
     SEMI JOIN offices USING (codigo_oficina)
     SEMI JOIN departments USING (departamento_id)
     SEMI JOIN positions USING (puesto_id)
-    WHERE coalesce(len(rtrim(COLUMNS(['empleado_id', 'genero', 'telefono', 'jefe_id']), ' ')), 0) <= 20
+    WHERE len(rtrim(empleado_id, ' ')) <= 20
+        AND coalesce(len(rtrim(COLUMNS(['genero', 'telefono', 'jefe_id']), ' ')), 0) <= 20
         AND coalesce(len(rtrim(estado_civil, ' ')), 0) <= 50
         AND len(rtrim(COLUMNS(['nombre', 'apellidos', 'email']), ' ')) <= 100
         AND email IN (SELECT email FROM empleados GROUP BY ALL HAVING count(*) = 1)
@@ -60,7 +61,8 @@ counted (table_name, rows_given, rows_stored, total_days) AS (
     UNION ALL
     SELECT 'evaluaciones', (SELECT count(*) FROM evaluaciones), count(*), NULL FROM reviews
     UNION ALL
-    SELECT 'empleados_capacitaciones', (SELECT count(*) FROM empleados_capacitaciones), count(*), NULL
+    SELECT
+        'empleados_capacitaciones', (SELECT count(*) FROM empleados_capacitaciones), count(*), NULL
     FROM enrolments
     UNION ALL
     SELECT
@@ -68,7 +70,8 @@ counted (table_name, rows_given, rows_stored, total_days) AS (
         sum(fecha_fin - fecha_inicio + 1)
     FROM courses
     UNION ALL
-    SELECT 'ausencias', (SELECT count(*) FROM ausencias), count(*), sum(fecha_fin - fecha_inicio + 1)
+    SELECT
+        'ausencias', (SELECT count(*) FROM ausencias), count(*), sum(fecha_fin - fecha_inicio + 1)
     FROM absences
 )
 SELECT

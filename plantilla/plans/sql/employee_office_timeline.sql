@@ -14,14 +14,12 @@ pieces AS (
     SELECT
         empleado_id,
         valid_from,
-        coalesce(
-            lead(valid_from) OVER (PARTITION BY empleado_id, fecha_inicio_vigencia ORDER BY valid_from),
-            fecha_fin_vigencia
-        ) AS valid_to,
+        coalesce(lead(valid_from) OVER one_version, fecha_fin_vigencia) AS valid_to,
         departamento_id,
         codigo_oficina
     FROM cuts
     WHERE valid_from >= fecha_inicio_vigencia AND (vigente OR valid_from < fecha_fin_vigencia)
+    WINDOW one_version AS (PARTITION BY empleado_id, fecha_inicio_vigencia ORDER BY valid_from)
 )
 SELECT
     empleado_id,
@@ -37,4 +35,5 @@ ASOF LEFT JOIN departments
     ON departments.departamento_id = pieces.departamento_id
     AND valid_from >= departments.fecha_inicio_vigencia
 ASOF LEFT JOIN offices
-    ON offices.codigo_oficina = pieces.codigo_oficina AND valid_from >= offices.fecha_inicio_vigencia
+    ON offices.codigo_oficina = pieces.codigo_oficina
+    AND valid_from >= offices.fecha_inicio_vigencia

@@ -18,7 +18,7 @@ walks AS (
 SELECT
     empleado_id,
     old_jefe_id,
-    if(len(passed) > 0 AND list_contains(passed || [empleado_id], reached), NULL, reached) AS jefe_id,
+    if(len(passed) > 0 AND (reached = empleado_id OR reached IN passed), NULL, reached) AS jefe_id,
     jefe_id IS DISTINCT FROM old_jefe_id AS updated
 FROM walks
 QUALIFY row_number() OVER (PARTITION BY empleado_id ORDER BY len(passed) DESC) = 1

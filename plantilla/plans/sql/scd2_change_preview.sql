@@ -3,21 +3,9 @@ WITH compared AS (
         empleado_id,
         was.empleado_id IS NULL AS is_new,
         now.empleado_id IS NULL AS is_missing,
-        concat_ws(
-            ',',
-            if(was.nombre IS DISTINCT FROM now.nombre, 'nombre', NULL),
-            if(was.apellidos IS DISTINCT FROM now.apellidos, 'apellidos', NULL),
-            if(was.fecha_nacimiento IS DISTINCT FROM now.fecha_nacimiento, 'fecha_nacimiento', NULL),
-            if(was.genero IS DISTINCT FROM now.genero, 'genero', NULL),
-            if(was.estado_civil IS DISTINCT FROM now.estado_civil, 'estado_civil', NULL),
-            if(was.email IS DISTINCT FROM now.email, 'email', NULL),
-            if(was.telefono IS DISTINCT FROM now.telefono, 'telefono', NULL),
-            if(was.fecha_contratacion IS DISTINCT FROM now.fecha_contratacion, 'fecha_contratacion', NULL),
-            if(was.departamento_id IS DISTINCT FROM now.departamento_id, 'departamento_id', NULL),
-            if(was.puesto_id IS DISTINCT FROM now.puesto_id, 'puesto_id', NULL),
-            if(was.salario_actual IS DISTINCT FROM now.salario_actual, 'salario_actual', NULL),
-            if(was.jefe_id IS DISTINCT FROM now.jefe_id, 'jefe_id', NULL),
-            if(was.codigo_oficina IS DISTINCT FROM now.codigo_oficina, 'codigo_oficina', NULL)
+        list_filter(
+            json_keys(to_json(was)),
+            lambda name: (to_json(was) ->> name) IS DISTINCT FROM (to_json(now) ->> name)
         ) AS differing
     FROM empleados AS was
     FULL JOIN (${merge_employee_changes}) AS now USING (empleado_id)
@@ -27,12 +15,11 @@ SELECT
     CASE
         WHEN is_new THEN 'new'
         WHEN is_missing THEN 'missing'
-        WHEN differing = '' THEN 'same'
-        WHEN list_has_any(
-            string_split(differing, ','),
-            ['nombre', 'apellidos', 'salario_actual', 'departamento_id', 'codigo_oficina', 'jefe_id']
-        ) THEN 'changed'
+        WHEN differing = [] THEN 'same'
+        WHEN list_has_any(differing, [
+            'nombre', 'apellidos', 'salario_actual', 'departamento_id', 'codigo_oficina', 'jefe_id'
+        ]) THEN 'changed'
         ELSE 'ignored'
     END AS outcome,
-    if(outcome IN ('changed', 'ignored'), differing, NULL) AS changed_columns
+    if(outcome IN ('changed', 'ignored'), array_to_string(differing, ','), NULL) AS changed_columns
 FROM compared

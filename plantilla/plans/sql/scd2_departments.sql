@@ -14,7 +14,9 @@ openings AS (
     SELECT *, row(nombre, codigo_oficina) AS tracked
     FROM sources
     WHERE operacion <> 'D'
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY departamento_id ORDER BY load_ts)
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (
+        PARTITION BY departamento_id ORDER BY load_ts
+    )
 )
 SELECT
     row_number() OVER (ORDER BY load_ts, departamento_id)::INTEGER AS dept_sk,

@@ -12,7 +12,9 @@ openings AS (
     SELECT *, row(nombre, apellidos, salario_actual, departamento_id, codigo_oficina, jefe_id) AS tracked
     FROM sources
     WHERE operacion <> 'D'
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY empleado_id ORDER BY load_ts)
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (
+        PARTITION BY empleado_id ORDER BY load_ts
+    )
 )
 SELECT
     row_number() OVER (ORDER BY load_ts, empleado_id) AS emp_sk,

@@ -14,7 +14,9 @@ openings AS (
     SELECT *, row(nombre, ciudad, pais) AS tracked
     FROM sources
     WHERE operacion <> 'D'
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY codigo_oficina ORDER BY load_ts)
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (
+        PARTITION BY codigo_oficina ORDER BY load_ts
+    )
 )
 SELECT
     row_number() OVER (ORDER BY load_ts, codigo_oficina)::INTEGER AS of_sk,

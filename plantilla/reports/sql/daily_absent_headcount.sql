@@ -5,7 +5,11 @@ WITH office_days AS (
     FROM oficinas
 ),
 away AS (SELECT DISTINCT empleado_id, fecha, true AS is_away FROM (${days_away}))
-SELECT office_days.codigo_oficina, fecha, count(empleado_id) AS staff, count(is_away) AS absent_staff
+SELECT
+    office_days.codigo_oficina,
+    fecha,
+    count(empleado_id) AS staff,
+    count(is_away) AS absent_staff
 FROM office_days
 LEFT JOIN empleados
     ON empleados.codigo_oficina = office_days.codigo_oficina AND fecha_contratacion <= fecha

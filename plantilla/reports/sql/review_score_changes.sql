@@ -16,5 +16,6 @@ runs AS (
 )
 SELECT
     * EXCLUDE (run),
-    row_number() OVER (PARTITION BY empleado_id, run ORDER BY fecha_evaluacion)::INTEGER - 1 AS declines
+    row_number() OVER one_run::INTEGER - 1 AS declines
 FROM runs
+WINDOW one_run AS (PARTITION BY empleado_id, run ORDER BY fecha_evaluacion)

@@ -10,7 +10,10 @@ compared AS (
     SELECT month_start, was_in, now_in, unnest(list_distinct([was_in, now_in])) AS departamento_id
     FROM (SELECT moment AS month_start, empleado_id, departamento_id AS was_in FROM staff)
     FULL JOIN (
-        SELECT (moment - INTERVAL 1 MONTH)::DATE AS month_start, empleado_id, departamento_id AS now_in
+        SELECT
+            (moment - INTERVAL 1 MONTH)::DATE AS month_start,
+            empleado_id,
+            departamento_id AS now_in
         FROM staff
     ) USING (month_start, empleado_id)
     WHERE year(month_start) = 2024

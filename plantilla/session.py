@@ -25,3 +25,8 @@ def build_session(
     """
     builder = SparkSession.builder.appName("plantilla").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Return the number of partitions that a shuffle has before any are coalesced."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

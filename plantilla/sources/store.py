@@ -92,7 +92,7 @@ class TableStore:
             return no_rows(self.spark, table).withColumn(LOAD, F.lit(0))
         reader = self.spark.read.schema(f"{table.schema}, {LOAD} int")
         rows = reader.option("basePath", self._folder(table)).parquet(*live)
-        return rows.select(*table.columns, LOAD)
+        return rows.selectExpr(*table.columns, LOAD)
 
     def read_batch(self, table: Table, label: str) -> DataFrame:
         """Return the table's rows that were stored under `label`."""
@@ -137,7 +137,7 @@ class TableStore:
 
     def write_files(self, table: Table, rows: DataFrame, folder: str) -> None:
         """Write the data files of a load into its new folder."""
-        typed = rows.select([F.col(field.name).cast(field.type) for field in table.fields])
+        typed = rows.selectExpr([field.taking(field.name) for field in table.fields])
         typed.write.partitionBy(*table.partition_by).parquet(folder)
 
     def commit(self, table: Table, rows: DataFrame, mode: Mode, label: str) -> None:
@@ -172,8 +172,7 @@ def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
 
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """Return an empty `table`, in a form that lets Spark drop the joins against it."""
-    nulls = [F.lit(None).cast(field.type).alias(field.name) for field in table.fields]
-    return spark.range(0).select(nulls).limit(0)
+    return spark.range(0).selectExpr([field.taking("NULL") for field in table.fields]).limit(0)
 
 
 def _load_number(path: str) -> int:

@@ -3,7 +3,9 @@ SELECT
     archivo,
     empleado_id,
     if(
-        fila_id IN (SELECT fila_id FROM (${check_type_bounds}) WHERE column_name = 'fecha_evaluacion'),
+        fila_id IN (
+            SELECT fila_id FROM (${check_type_bounds}) WHERE column_name = 'fecha_evaluacion'
+        ),
         NULL,
         try_cast(fecha_evaluacion AS DATE)
     ) AS fecha_evaluacion,

@@ -46,7 +46,8 @@ def load_staff(store, load_time, *employees):
 
 
 def load_records(store, fact, *records, matching=Matching.VERSION):
-    load_facts(store, fact, to_frame(store.spark, fact.source, records), matching)
+    source = to_frame(store.spark, fact.source, records)
+    load_facts(store, fact, source, store.read(DIM_EMPLOYEE), matching)
 
 
 def stored(store, table, *columns):
