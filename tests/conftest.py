@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Santiago",
             "spark.ui.showConsoleProgress": "false",
@@ -79,7 +81,7 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_source(tmp_path_factory.mktemp("odd"), odd_company(seed=1))
 
 
-@pytest.fixture(params=["sample_dir", "odd_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir"])
 def source_dir(request: pytest.FixtureRequest) -> str:
     """Each of the two companies in turn."""
     return request.getfixturevalue(request.param)

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state agrees with that SQL, on ordinary and on odd data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from plantilla.definitions import sql_definition
@@ -98,16 +100,26 @@ FACT_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, source_dir):
+    """Start the selected tests' jobs side by side, as each leaves most cores idle on small data."""
+    selected = (test for test in request.session.items if "results" in test.fixturenames)
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(job, spark, source_dir) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", JOBS)
-def test_job_matches_its_definition(spark, source_dir, job):
-    result = job(spark, source_dir)
+def test_job_matches_its_definition(results, source_dir, job):
+    result = results[job].result()
     assert_distributed(result)
     assert_matches_sql(result, sql_definition(job.__name__), source_dir)
 
 
 @pytest.mark.parametrize(("job", "definition", "not_shown"), FACT_JOBS)
-def test_facts_match_their_definition(spark, source_dir, job, definition, not_shown):
-    facts = job(spark, source_dir)
+def test_facts_match_their_definition(results, source_dir, job, definition, not_shown):
+    facts = results[job].result()
     ignore = ("hecho_id", "load_ts", *not_shown)
     assert_matches_sql(facts, sql_definition(definition), source_dir, ignore)
     ids = [row.hecho_id for row in facts.select("hecho_id").collect()]
