@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantilla.concurrency import concurrently
@@ -74,20 +74,19 @@ def seed_source_database(
         REVIEWS: F.lit(size),
         ENROLMENTS: F.lit(int(size * ENROLMENTS_PER_EMPLOYEE)),
     }
-    return union_all(
-        _verify(store, table).select(
-            F.lit(table.name).alias("table_name"), rows.cast("bigint").alias("rows_offered"), "*"
-        )
-        for table, rows in offered.items()
-    )
+    checks = (partial(_verify, store, *item) for item in offered.items())
+    return union_all(concurrently(spark, *checks))
 
 
-def _verify(store: TableStore, table: Table) -> DataFrame:
+def _verify(store: TableStore, table: Table, offered: Column) -> DataFrame:
     """Count a stored table's rows and faults. The catalogs' own references are taken as given."""
     references = () if table in CATALOGS else table.foreign_keys
     flagged = flag_orphans(flag_clashes(store.read(table), [table.key]), references, store.read)
-    return flagged.agg(
+    counts = flagged.agg(
         F.count("*").alias("rows_stored"),
         F.count_if("clash").alias("bad_keys"),
         F.count_if("orphan").alias("bad_references"),
     )
+    return counts.select(
+        F.lit(table.name).alias("table_name"), offered.cast("bigint").alias("rows_offered"), "*"
+    )

@@ -56,7 +56,8 @@ def course_recommendations(
     """
     enrolments = read_source(spark, source_dir, ENROLMENTS)
     learners = enrolments.agg(F.count_distinct("empleado_id")).scalar()
-    mandatory = enrolments.groupBy("capacitacion_id").count().where(F.col("count") * 2 > learners)
+    takers = enrolments.groupBy("capacitacion_id").count()
+    mandatory = materialize(takers.where(F.col("count") * 2 > learners))
     completed = F.col("fecha_completado")
     training = enrolments.where(completed.isNull() | (completed < held_out_from))
     return recommend_courses(lookup(training, mandatory, "capacitacion_id", "left_anti"), count)

@@ -19,7 +19,7 @@ def connected_groups(holdings: DataFrame, node: str, value: str) -> DataFrame:
     """
     # Most values are held once. Counting hashes sets those aside without shuffling the values.
     hashed = holdings.withColumn("_hash", F.xxhash64(value))
-    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1)
+    repeated = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1))
     shared = materialize(lookup(hashed, repeated, "_hash", "left_semi").select(node, value))
     lowest = shared.groupBy(value).agg(F.min(node).alias("low"))
     links = materialize(_links(lookup(shared, lowest, value), node, "low"))

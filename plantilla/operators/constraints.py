@@ -48,8 +48,9 @@ def bad_keys(rows: DataFrame, key: Sequence[str], *measures: Column) -> DataFram
 
 def require_key(rows: DataFrame, table: Table) -> None:
     """Raise `IntegrityError` unless the key of `table` identifies every one of `rows`."""
-    examples = [row.asDict() for row in bad_keys(rows, table.key).take(_EXAMPLES_SHOWN)]
-    if examples:
+    worst = bad_keys(rows, table.key).orderBy(F.desc("occurrences")).take(_EXAMPLES_SHOWN)
+    if worst:
+        examples = [row.asDict() for row in worst]
         raise IntegrityError(f"{table.name} has null or repeated keys, such as {examples}")
 
 
@@ -63,11 +64,14 @@ def flag_clashes(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """Add `clash`: whether the row's value of any of `keys` is repeated or has a null part."""
     flagged = rows.withColumn("clash", F.lit(False))
     for key in keys:
-        flagged = (
-            flag_matches(flagged, bad_keys(rows, key).select(*key), "_bad")
-            .withColumn("clash", F.col("clash") | F.col("_bad"))
-            .drop("_bad")
-        )
+        clashing = bad_keys(rows, key).select(*key)
+        # Usually there are none, and the whole rows need not be shuffled to find that out.
+        if clashing.count():
+            flagged = (
+                flag_matches(flagged, clashing, "_bad")
+                .withColumn("clash", F.col("clash") | F.col("_bad"))
+                .drop("_bad")
+            )
     return flagged
 
 
