@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plantilla.functions.draws import DEFAULT_SEED
 from plantilla.generate.database import seed_source_database
 from plantilla.model.periods import CALENDAR_PERIOD, Period
-from plantilla.model.source import SHEETS
+from plantilla.model.source import EMPLOYEES, SHEETS
 from plantilla.plans.facts import Matching
 from plantilla.plans.imports import import_all
 from plantilla.plans.refresh import refresh
@@ -24,6 +24,8 @@ from plantilla.sources.database import Database, extract_snapshot
 from plantilla.sources.exports import read_source
 from plantilla.sources.store import TableStore
 from plantilla.sources.views import register_views
+from plantilla.streaming.live_tables import update_all
+from plantilla.streaming.runner import Inbox
 
 Job = Callable[[SparkSession, str], DataFrame]
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -101,6 +103,12 @@ def _import(spark: SparkSession, options: Namespace) -> DataFrame:
     return import_all(TableStore(spark, options.target), sheets, options.time)
 
 
+def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Bring the streamed tables up to date with the files that have arrived in an inbox."""
+    inbox, store = Inbox(spark, options.inbox), TableStore(spark, options.warehouse)
+    return update_all(inbox, store, read_source(spark, options.source, EMPLOYEES))
+
+
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a Spark SQL query over the source and warehouse tables."""
     register_views(spark, options.source, options.warehouse)
@@ -141,6 +149,7 @@ def _parser() -> ArgumentParser:
     seeding.add_argument("--size", type=int, help="employees to make; default: as in the source")
     seeding.add_argument("--seed", type=int, default=DEFAULT_SEED)
     add("import", _import, "source", "target").add_argument("--time", **now)
+    add("stream", _stream, "source", "inbox", "warehouse")
     querying = add("sql", _sql, "query")
     querying.add_argument("--source")
     querying.add_argument("--warehouse")

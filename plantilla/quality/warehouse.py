@@ -85,6 +85,8 @@ def integrity_faults(store: TableStore) -> DataFrame:
     overlap. Every fact must find its day in the calendar and its versions in the employee
     dimension. A key has at most one version per load, which bounds the windows.
     """
+    if not any(map(store.loads, WAREHOUSE_TABLES)):
+        raise FileNotFoundError(f"{store.root} holds no warehouse")
     faults = {
         (table, "repeated_key"): bad_keys(store.read(table), table.key)
         for table in WAREHOUSE_TABLES

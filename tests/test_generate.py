@@ -6,7 +6,7 @@ import pytest
 
 from plantilla.generate.database import seed_source_database
 from plantilla.generate.records import ABSENCE_TYPES, gen_absences, gen_enrolments, gen_reviews
-from plantilla.generate.staff import assign_managers, gen_employees
+from plantilla.generate.staff import assign_managers, employee_identity, gen_employees
 from plantilla.plans.refresh import refresh
 from plantilla.quality.constraints import constraint_summary
 from tests.builders import course, department, employee, office, position
@@ -46,6 +46,12 @@ def test_employees_have_derived_identities_and_fit_the_catalogs(spark, sample_di
     assert_uniform([(pay - low) / (high - low) for pay, low, high in placed if high > low], 0, 1)
 
 
+def test_another_id_format_pads_but_never_truncates(spark):
+    numbers = spark.range(7, 20_000, 12_338)
+    ids = numbers.select(employee_identity(numbers.id, "EMP%4s")["empleado_id"])
+    assert ids.collect() == [("EMP   7",), ("EMP12345",)]
+
+
 def test_the_first_eight_manage_everyone_else(spark, source_dir):
     given = dict(query(source_dir, "SELECT empleado_id, jefe_id FROM empleados"))
     managers = sorted(given)[:8]

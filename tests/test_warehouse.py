@@ -222,6 +222,10 @@ class TestIntegrity:
         faults = check_warehouse_integrity(spark, source, [JANUARY, FEBRUARY])
         assert self.found(faults) == [("hechos_ausencias", "unknown_day", 1)]
 
+    def test_a_folder_without_a_warehouse_is_not_called_sound(self, store):
+        with pytest.raises(FileNotFoundError):
+            integrity_faults(store)
+
     def test_planted_faults_are_counted(self, store):
         load_staff(store, JANUARY, employee("A"), employee("B"))
         load_records(store, FACT_REVIEWS, review(1, "A", by="B"))
