@@ -23,16 +23,18 @@ class Forest:
     A root is a node that has no parent or lies on a loop, so a loop is a ring of trees.
 
     Attributes:
-        parents: Each `node` that is not a root, with the node `above` it.
+        links: Each `node` that has a parent, with that parent as `above`.
         strides: At index k, each `node` that has children with the node 2**k steps `above` it in
             its tree. Leaves, the great majority, reach these through `parents`.
         loops: Each `node` on a loop, with `loop_id` (the loop's lowest node), `loop_length` and
             `to_lowest`, the steps from the node to the lowest.
+        endless: Each `node` that has children and lies on or under a loop.
     """
 
-    parents: DataFrame
+    links: DataFrame
     strides: Sequence[DataFrame]
     loops: DataFrame
+    endless: DataFrame
 
     @classmethod
     def from_links(cls, links: DataFrame) -> "Forest":
@@ -48,7 +50,17 @@ class Forest:
             lookup(walk, from_a_loop, "last_visited", "left_anti").select("node", "above")
             for walk in walks[:-1] or walks
         ]
-        return cls(links.join(loops, "node", "left_anti"), strides, loops)
+        return cls(links, strides, loops, walks[-1].select("node"))
+
+    @property
+    def parents(self) -> DataFrame:
+        """The links within trees, which leaves out those around a loop."""
+        return self.links.join(self.loops, "node", "left_anti")
+
+    @property
+    def trapped(self) -> DataFrame:
+        """Each `node` that lies on or under a loop."""
+        return lookup(self.links, self.endless.toDF("above"), "above").select("node")
 
     def locate(self, nodes: DataFrame) -> DataFrame:
         """Add the parent `above` each row's `node`, the `root` of its tree and its `depth`."""
@@ -59,7 +71,7 @@ class Forest:
                 F.col("_above").isNotNull(),
                 {"root": F.col("_above"), "depth": F.col("depth") + 2**level},
             ).drop("_above")
-        return self._inherit(nodes, inner).select(
+        return _inherit(nodes, self.parents, inner).select(
             *nodes.columns,
             "above",
             F.coalesce("root", "above", "node").alias("root"),
@@ -67,15 +79,17 @@ class Forest:
         )
 
     def paths(self, nodes: DataFrame) -> DataFrame:
-        """Add the `path` of each row's `node`: an array from its root down to the node itself."""
-        members = self.strides[0].select("node", F.lit(0).alias("steps"), "above")
+        """Add the `path` of each row's `node`, from the top down to it. A trapped node has none."""
+        first_steps = self.strides[0].join(self.endless, "node", "left_anti")
+        members = first_steps.withColumn("steps", F.lit(1))
         for level in reversed(range(len(self.strides))):
             members = self._copy_upwards(members, "above", "steps", level)
-        from_root = F.sort_array(F.collect_list(F.struct("steps", "above")), asc=False)
-        inner = members.groupBy("node").agg(from_root["above"].alias("ancestors"))
+        from_top = F.sort_array(F.collect_list(F.struct("steps", "above")), asc=False)
+        lines = members.groupBy("node").agg(from_top["above"].alias("ancestors"))
+        inner = union_all([lines, self.endless.withColumn("trapped", F.lit(True))])
         last_two = F.array_compact(F.array("above", "node"))
-        path = F.coalesce(F.concat("ancestors", last_two), last_two)
-        return self._inherit(nodes, inner).select(*nodes.columns, path.alias("path"))
+        path = F.when(F.isnull("trapped"), F.coalesce(F.concat("ancestors", last_two), last_two))
+        return _inherit(nodes, self.links, inner).select(*nodes.columns, path.alias("path"))
 
     def totals_below(self, values: DataFrame) -> DataFrame:
         """Sum every column of `values` but `node` over each node's descendants.
@@ -182,11 +196,6 @@ class Forest:
             {"_fork": F.col("_above"), "_fork_depth": F.col("_fork_depth") - 1},
         )
 
-    def _inherit(self, nodes: DataFrame, inner: DataFrame) -> DataFrame:
-        """Add each node's parent as `above`, and what `inner` says about that parent."""
-        with_parent = nodes.join(self.parents, "node", "left")
-        return lookup(with_parent, inner.withColumnRenamed("node", "above"), "above", "left")
-
     def _look_up(self, rows: DataFrame, node: str, level: int, name: str) -> DataFrame:
         """Add, as `name`, the node one stride of this level above `node`, or null."""
         return lookup(rows, self.strides[level].toDF(node, name), node, "left")
@@ -204,6 +213,12 @@ class Forest:
         )
 
 
+def _inherit(nodes: DataFrame, links: DataFrame, inner: DataFrame) -> DataFrame:
+    """Add each node's parent as `above`, and what `inner` says about that parent."""
+    with_parent = nodes.join(links, "node", "left")
+    return lookup(with_parent, inner.withColumnRenamed("node", "above"), "above", "left")
+
+
 def _single_steps(links: DataFrame) -> DataFrame:
     """Describe the walks of one step.
 

@@ -32,21 +32,15 @@ def org_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     employees = read_source(spark, source_dir, EMPLOYEES)
     forest = management_forest(employees)
     nodes = employees.select(F.col("empleado_id").alias("node"), "jefe_id")
-    endings = {"cycle": F.col("loop_id").isNotNull(), "top": F.col("jefe_id").isNull()}
-    ending = first_label(endings, "unknown_manager")
-    roots = (
-        nodes.join(forest.parents, "node", "left_anti")
-        .join(forest.loops, "node", "left")
-        .select(F.col("node").alias("root_id"), ending.alias("status"))
-    )
-    lines = forest.paths(nodes).withColumn("root_id", F.col("path")[0])
-    has_end = F.col("status") != "cycle"
-    return lookup(lines, roots, "root_id").select(
+    lines = forest.paths(nodes.select("node")).withColumn("root_id", F.col("path")[0])
+    roots = nodes.join(forest.links, "node", "left_anti").toDF("root_id", "jefe_id")
+    endings = {"cycle": F.isnull("path"), "top": F.isnull("jefe_id")}
+    return lookup(lines, roots, "root_id", "left").select(
         F.col("node").alias("empleado_id"),
-        "status",
-        F.when(has_end, F.col("root_id")).alias("root_id"),
-        F.when(has_end, F.size("path") - 1).alias("depth"),
-        F.when(has_end, F.array_join("path", ">")).alias("reporting_line"),
+        first_label(endings, "unknown_manager").alias("status"),
+        "root_id",
+        (F.array_size("path") - 1).alias("depth"),
+        F.array_join("path", ">").alias("reporting_line"),
     )
 
 
@@ -55,11 +49,10 @@ def manager_cycles(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A loop is named after its lowest id.
     """
-    employees = read_source(spark, source_dir, EMPLOYEES)
-    forest = management_forest(employees)
-    located = forest.locate(employees.withColumn("node", F.col("empleado_id")))
+    forest = management_forest(read_source(spark, source_dir, EMPLOYEES))
+    located = forest.locate(forest.trapped)
     return lookup(located, forest.loops.withColumnRenamed("node", "root"), "root").select(
-        "empleado_id",
+        F.col("node").alias("empleado_id"),
         F.col("loop_id").alias("cycle_id"),
         F.col("loop_length").alias("cycle_length"),
         F.col("root").alias("entry_id"),
