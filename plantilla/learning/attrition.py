@@ -12,15 +12,20 @@ from plantilla.concurrency import concurrently
 from plantilla.functions.draws import DEFAULT_SEED, Draws
 from plantilla.functions.measures import ratio
 from plantilla.model.periods import FEED_PERIOD, Period
-from plantilla.model.source import ABSENCES, EMPLOYEES, ENROLMENTS, POSITIONS, REVIEWS
+from plantilla.model.source import (
+    ABSENCES,
+    EMPLOYEES,
+    ENROLMENTS,
+    NEUTRAL_SCORE,
+    POSITIONS,
+    REVIEWS,
+)
 from plantilla.operators.changes import is_deletion
 from plantilla.operators.joins import flag_matches, lookup
 from plantilla.reports.workforce import with_record_totals
 from plantilla.sources.exports import Reader, read_changes, source_reader
 from plantilla.sources.scratch import materialize
 
-NEUTRAL_SCORE = 3.0
-
 _PENALTY = 1e-3
 _TOLERANCE = 1e-5
 # Partial sums arrive in any order. Cutting the coefficients off here keeps the risks repeatable.

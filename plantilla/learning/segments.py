@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from plantilla.concurrency import concurrently
 from plantilla.functions.draws import DEFAULT_SEED
-from plantilla.learning.attrition import NEUTRAL_SCORE
 from plantilla.model.periods import YEAR_END
-from plantilla.model.source import ABSENCES, EMPLOYEES, ENROLMENTS, REVIEWS
+from plantilla.model.source import ABSENCES, EMPLOYEES, ENROLMENTS, NEUTRAL_SCORE, REVIEWS
 from plantilla.reports.workforce import with_record_totals
 from plantilla.sources.exports import source_reader
 from plantilla.sources.scratch import materialize

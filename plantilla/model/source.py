@@ -120,6 +120,9 @@ REVIEWS = Table(
     rule=Rule("review_score", "calificacion BETWEEN 1 AND 5"),
 )
 
+# The middle of the review scale, which stands in for the score of someone never reviewed.
+NEUTRAL_SCORE = 3.0
+
 ENROLMENTS = Table(
     "empleados_capacitaciones",
     (

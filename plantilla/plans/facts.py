@@ -40,7 +40,10 @@ def load_facts(
     facts = new_facts(fact, records, versions, stored, matching)
     highest_id = stored.agg(F.zeroifnull(F.max("hecho_id"))).scalar()
     fact_id = highest_id + 1 + F.monotonically_increasing_id()
-    store.append(fact, facts.withColumn("hecho_id", fact_id))
+    # Few records survive a reload. Regrouping them avoids a tiny file per task, and doing so by
+    # day lets readers skip files.
+    regrouped = facts.hint("rebalance", "fecha")
+    store.append(fact, regrouped.withColumn("hecho_id", fact_id))
 
 
 def new_facts(

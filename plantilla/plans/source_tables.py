@@ -1,5 +1,6 @@
 """Creating the typed source tables and filling them from exports, under their constraints."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,33 +29,23 @@ def rejects_of(table: Table) -> Table:
     return Table(f"{table.name}_rechazos", (*table.fields, text("reason")))
 
 
-def fill_table(store: TableStore, table: Table, export: DataFrame) -> None:
-    """Create `table` from the valid rows of `export`. A table that exists is left alone.
+def fill_database(store: TableStore, export_dir: str, only: Sequence[Table] = ()) -> None:
+    """Create the missing source tables, or `only` some, from the valid rows of their exports.
 
     A row is rejected as 'missing' (a required value), 'repeated' (it shares a key or unique value,
-    and nothing says which row is right), 'too_long', 'range' or 'reference'. Parents are the rows
-    stored so far, so rejections cascade. A reference to the table itself that names no accepted
-    row is stored as null instead, which keeps one bad manager from taking a whole team along.
+    and nothing says which row is right), 'too_long', 'range' or 'reference'. Parents are stored
+    first, so rejections cascade. A reference to the table itself that names no accepted row is
+    stored as null instead, which keeps one bad manager from taking a whole team along.
     """
-    if store.loads(table):
-        return
-    judged = materialize(_with_reason(store, table, export))
-    valid = accepted = judged.where(F.col("reason").isNull())
-    for field in table.foreign_keys:
-        if field.references == table.name:
-            flagged = flag_orphans(accepted, [field], lambda _: valid)
-            accepted = update_where(flagged, F.col("orphan"), {field.name: F.lit(None)})
-    # The table itself is committed last, so that its presence means the whole step is done.
-    store.replace(rejects_of(table), judged.where(F.col("reason").isNotNull()))
-    store.append(table, accepted)
+    spark = store.spark
+    missing = [table for table in only or SOURCE_TABLES.values() if not store.loads(table)]
 
+    def read(table: Table) -> tuple[Table, DataFrame]:
+        return table, flag_clashes(read_source(spark, export_dir, table), table.candidate_keys)
 
-def fill_database(store: TableStore, export_dir: str) -> None:
-    """Create and fill those of the eight source tables that are missing, parents first."""
-    spark = store.spark
+    exports = dict(concurrently(spark, *(partial(read, table) for table in missing)))
     for tier in TIERS:
-        exports = {table: read_source(spark, export_dir, table) for table in tier}
-        concurrently(spark, *(partial(fill_table, store, *item) for item in exports.items()))
+        concurrently(spark, *(partial(_fill, store, t, exports[t]) for t in tier if t in exports))
 
 
 def create_source_tables(
@@ -69,9 +60,21 @@ def create_source_tables(
     return union_all(_outcome(store, table) for table in SOURCE_TABLES.values())
 
 
-def _with_reason(store: TableStore, table: Table, rows: DataFrame) -> DataFrame:
+def _fill(store: TableStore, table: Table, export: DataFrame) -> None:
+    judged = materialize(_with_reason(store, table, export))
+    valid = accepted = judged.where(F.col("reason").isNull())
+    for field in table.foreign_keys:
+        if field.references == table.name:
+            flagged = flag_orphans(accepted, [field], lambda _: valid)
+            accepted = update_where(flagged, F.col("orphan"), {field.name: F.lit(None)})
+    # The table itself is committed last, so that its presence means the whole step is done.
+    store.replace(rejects_of(table), judged.where(F.col("reason").isNotNull()))
+    store.append(table, accepted)
+
+
+def _with_reason(store: TableStore, table: Table, export: DataFrame) -> DataFrame:
     references = [field for field in table.foreign_keys if field.references != table.name]
-    flagged = flag_orphans(flag_clashes(rows, table.candidate_keys), references, store.read)
+    flagged = flag_orphans(export, references, store.read)
     reasons = {
         "missing": lacks_value(table.fields),
         "repeated": F.col("clash"),
