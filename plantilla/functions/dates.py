@@ -31,6 +31,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def day_literal(day: date | None) -> Column:
+    """Return a day from the data as a literal. `lit` fails on, or shifts, some very early days."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def next_midnight(moment: str) -> Column:
     """Return the first midnight strictly after the timestamp in the column `moment`."""
     return F.col(moment).cast("date").cast("timestamp_ntz") + F.make_dt_interval(days=F.lit(1))

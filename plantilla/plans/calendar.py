@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.functions.dates import day_name, is_weekend, iso_weekday, month_name
+from plantilla.functions.dates import day_literal, day_name, is_weekend, iso_weekday, month_name
 from plantilla.model.periods import CALENDAR_PERIOD, Period
 from plantilla.model.source import ABSENCES
 from plantilla.model.warehouse import DIM_CALENDAR
@@ -18,7 +18,7 @@ def date_series(spark: SparkSession, first: date | None, last: date | None) -> D
     if first and last and last < first:
         raise ValueError(f"the range of days ends on {last}, before it starts on {first}")
     days = (last - first).days + 1 if first and last else 0
-    day = F.date_add(F.lit(first).cast("date"), F.col("id").cast("int"))
+    day = F.date_add(day_literal(first), F.col("id").cast("int"))
     return spark.range(days, numPartitions=1).select(day.alias("fecha"))
 
 

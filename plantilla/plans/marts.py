@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.functions.dates import month_start
+from plantilla.functions.dates import day_literal, month_start
 from plantilla.model.periods import LOAD_TIMES
 from plantilla.model.schema import Field, Table, text
 from plantilla.model.source import ABSENCES
@@ -113,7 +113,7 @@ def merge_into_summary(store: TableStore, absences: DataFrame, batch: int) -> No
         F.lit(batch).alias("last_batch"),
     )
     # The calendar bounds this list.
-    months = [month for (month,) in additions.select("month_start").distinct().collect()]
+    months = [day_literal(day) for (day,) in additions.select("month_start").distinct().collect()]
     merged = (
         store.read(ABSENCE_SUMMARY)
         .where(F.col("month_start").isin(months))

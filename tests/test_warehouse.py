@@ -68,6 +68,11 @@ class TestCalendar:
         extend_calendar(store, date(2024, 2, 29), date(2024, 3, 2))
         assert stored(store, DIM_CALENDAR, "dia") == [(28,), (29,), (1,), (2,)]
 
+    @pytest.mark.parametrize("day", [date.min, date(1582, 10, 10), date.max])
+    def test_any_gregorian_day_can_be_loaded(self, store, day):
+        extend_calendar(store, day, day)
+        assert stored(store, DIM_CALENDAR, "fecha") == [(day,)]
+
     def test_a_null_bound_loads_nothing_and_a_reversed_range_is_refused(self, store):
         extend_calendar(store, None, date(2024, 1, 1))
         extend_calendar(store, date(2024, 1, 1), None)
@@ -255,6 +260,12 @@ class TestPublishing:
         months = sorted(Path(folder).parts[-2:] for folder in store.live_folders(ABSENCE_MART))
         assert months == [("anio=2023", "mes=5"), ("anio=2023", "mes=6")]
 
+    def test_a_mistyped_year_is_summed_like_any_other(self, spark, store):
+        early = absence(1, "A", fecha_inicio=date(224, 5, 8), fecha_fin=date(224, 5, 8))
+        for number in (1, 2):
+            merge_into_summary(store, to_frame(spark, ABSENCES, [early]), number)
+        assert stored(store, ABSENCE_SUMMARY, "month_start", "absences") == [(date(224, 5, 1), 2)]
+
     def test_a_batch_delivered_again_is_not_summed_twice(self, spark, store):
         batch = to_frame(spark, ABSENCES, [absence(1, "A")])
         for number in (1, 2, 1, 2):
