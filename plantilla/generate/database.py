@@ -19,7 +19,15 @@ from plantilla.generate.records import (
 from plantilla.generate.staff import generate_employees, lowest_ids, with_managers
 from plantilla.model.periods import YEAR_END
 from plantilla.model.schema import Table
-from plantilla.model.source import ABSENCES, CATALOGS, COURSES, EMPLOYEES, ENROLMENTS, REVIEWS
+from plantilla.model.source import (
+    ABSENCES,
+    CATALOGS,
+    COURSES,
+    EMPLOYEES,
+    ENROLMENTS,
+    REVIEWS,
+    SOURCE_TABLES,
+)
 from plantilla.operators.constraints import flag_clashes, flag_orphans
 from plantilla.operators.joins import union_all
 from plantilla.operators.writes import conform
@@ -45,14 +53,18 @@ def seed_source_database(
 
     Returns:
         Per table, the rows offered and stored, and the stored rows with a bad key or reference.
+
+    Raises:
+        FileExistsError: If `target_dir` holds source tables, which may be real ones.
     """
     read = source_reader(spark, source_dir)
     store = open_store(spark, target_dir)
+    store.require_absent(SOURCE_TABLES.values())
     size = read(EMPLOYEES).count() if size is None else size
 
     def write(tables: dict[Table, DataFrame]) -> None:
         typed = {table: conform(rows, table, load_time) for table, rows in tables.items()}
-        concurrently(spark, *(partial(store.replace, *item) for item in typed.items()))
+        concurrently(spark, *(partial(store.append, *item) for item in typed.items()))
 
     write({catalog: read(catalog) for catalog in CATALOGS})
     employees = generate_employees(spark, size, store.read, seed)

@@ -63,6 +63,11 @@ class TableStore:
         if not self.loads(table):
             self.append(table, no_rows(self.spark, table))
 
+    def require_absent(self, tables: Iterable[Table]) -> None:
+        """Raise `FileExistsError` if any of `tables` exists."""
+        if present := [table.name for table in tables if self.loads(table)]:
+            raise FileExistsError(f"{self.root} already holds {', '.join(present)}")
+
     def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Add `rows` to the table."""
         self.commit(table, rows, Mode.APPEND, label)

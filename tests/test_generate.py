@@ -137,6 +137,8 @@ def test_a_seeded_database_breaks_no_constraint_and_feeds_a_refresh(spark, make_
     sizes |= {"empleados": 60, "ausencias": 140, "evaluaciones": 60}
     assert report == {name: (size, size, 0, 0) for name, size in sizes.items()}
     assert constraint_summary(spark, seeded).where("violations > 0").collect() == []
+    with pytest.raises(FileExistsError):
+        seed_source_database(spark, catalogs, seeded, size=60)
 
     loaded = refresh(spark, seeded, str(tmp_path / "warehouse"), datetime(2025, 1, 1)).collect()
     totals = {row.table_name: row.rows_total for row in loaded}
