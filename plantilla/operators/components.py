@@ -13,16 +13,27 @@ def connected_groups(holdings: DataFrame, node: str, value: str) -> DataFrame:
     Returns `node` and `group`, the group's lowest node, for groups of two or more.
 
     The holders of a value are linked to the lowest of them rather than to each other, so there
-    are no more links than rows. The links are then reshaped into one star per group by the
-    alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
-    which needs O(log^2 n) passes and never adds to their number.
+    are no more links than rows.
     """
     # Most values are held once. Counting hashes sets those aside without shuffling the values.
     hashed = holdings.withColumn("_hash", F.xxhash64(value))
     repeated = materialize(hashed.groupBy("_hash").count().where(F.col("count") > 1))
     shared = materialize(lookup(hashed, repeated, "_hash", "left_semi").select(node, value))
     lowest = shared.groupBy(value).agg(F.min(node).alias("low"))
-    links = materialize(_links(lookup(shared, lowest, value), node, "low"))
+    links = lookup(shared, lowest, value).select(F.col(node).alias("high"), "low")
+    return linked_groups(links, node)
+
+
+def linked_groups(links: DataFrame, node: str) -> DataFrame:
+    """Group the nodes that `links` connect. A link has a `high` and a `low` end, neither null.
+
+    Returns `node` and `group`, the group's lowest node, for groups of two or more.
+
+    The links are reshaped into one star per group by the alternating algorithm of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (2014), which needs O(log^2 n) passes and never
+    adds to their number.
+    """
+    links = materialize(_links(links, "high", "low"))
     while not _are_stars(links):
         links = materialize(_attach_lower_neighbours(_attach_higher_neighbours(links)))
     centres = links.select(F.col("low").alias("high"), "low").distinct()

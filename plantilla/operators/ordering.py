@@ -34,11 +34,11 @@ def slice_in_order(
 ) -> DataFrame:
     """Prepare `rows` for `with_previous` and `with_next` by slicing the `heavy` keys.
 
-    The cut points are sampled, so the sliced rows are materialized. No key may be null.
+    The cut points are sampled, so the sliced rows are materialized. A null key stays whole.
     """
     if not heavy:
         return rows.withColumn(SLICE, F.lit(_WHOLE))
-    is_heavy = F.col(key).isin(*heavy)
+    is_heavy = F.col(key).isin(*heavy).eqNullSafe(True)
     slices = rows.where(is_heavy).repartitionByRange(key, *order)
     whole = rows.where(~is_heavy).withColumn(SLICE, F.lit(_WHOLE))
     return whole.unionByName(materialize(slices.withColumn(SLICE, F.spark_partition_id())))

@@ -77,6 +77,16 @@ def with_running_max(
     )
 
 
+def with_running_sum(
+    rows: DataFrame, key: Sequence[str], order: str, block: Column, value: Column
+) -> DataFrame:
+    """Add `earlier_sum`, the sum of `value` before the row in its group."""
+    earlier = F.zeroifnull("earlier_blocks") + F.zeroifnull("earlier_in_block")
+    return _with_earlier(rows, key, block, order, value, F.sum).select(
+        *rows.columns, earlier.alias("earlier_sum")
+    )
+
+
 def _with_earlier(
     rows: DataFrame,
     key: Sequence[str],

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -18,10 +20,11 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if there already is one."""
+def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
+    """Create a small file, failing if there already is one."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -154,7 +154,7 @@ class TableStore:
         attempts = folders.glob(self.spark, self._folder(table), f"{LOAD}=*")
         folder = f"{self._folder(table)}/{LOAD}={max(map(_load_number, attempts), default=0) + 1}"
         self.write_files(table, rows, folder)
-        folders.touch(self.spark, f"{folder}/{_MARKER}.{label}.{mode}")
+        folders.create_file(self.spark, f"{folder}/{_MARKER}.{label}.{mode}")
 
     def _written(self, table: Table) -> dict[Load, dict[str, str]]:
         """Map each committed load, oldest first, to the path of each partition that it wrote."""
