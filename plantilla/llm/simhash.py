@@ -56,8 +56,7 @@ def near_duplicate_groups(
 
     Copies collapse into one fingerprint before the search, so their number does not matter.
     """
-    measured = annotate(docs, lambda texts: [simhashes(texts, shingle_words)], "fingerprint long")
-    rows = materialize(measured.drop("text", "component_id"))
+    rows = _fingerprinted(docs.drop("component_id"), shingle_words)
     prints = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = spanning_links(prints.select("fingerprint"), max_distance)
     linked = materialize(linked_groups(links, "fingerprint").join(prints, "fingerprint"))
@@ -77,14 +76,19 @@ def drop_near_duplicates(
     It has the group's lowest `doc_id`, or none if no row has one. Rows that share an id are told
     apart by their texts, and of repeated rows one stays.
     """
-    key = ["doc_id", "digest"]
-    keys = ["doc_id", F.xxhash64("text").alias("digest")]
-    groups = near_duplicate_groups(docs.select(*keys, "text"), shingle_words, max_distance)
-    nameless = F.when(F.col("component_id").isNull(), F.col("fingerprint"))
-    keepers = first_per_key(
-        groups.withColumn("nameless", nameless),
-        ["component_id", "nameless"],
-        [F.asc_nulls_last("doc_id"), "digest"],
-    )
-    rows = first_per_key(docs.select(*keys, F.struct("*").alias("row")), key, ["digest"])
-    return lookup(rows, keepers.select(key), key, "left_semi").select("row.*")
+    # A struct is never null, so a plain join on it can reuse the one shuffle of the texts.
+    key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
+    measured = _fingerprinted(docs.select(key, "text"), shingle_words)
+    order = [F.asc_nulls_last("key.doc_id"), "key.digest"]
+    firsts = materialize(first_per_key(measured, ["fingerprint"], order))
+    links = spanning_links(firsts.select("fingerprint"), max_distance)
+    grouped = firsts.join(linked_groups(links, "fingerprint"), "fingerprint", "left")
+    named = grouped.withColumn("group", F.coalesce("group", "fingerprint"))
+    keepers = first_per_key(named, ["group"], order)
+    rows = first_per_key(docs.select(key, F.struct("*").alias("row")), ["key"], ["key"])
+    return rows.join(keepers, "key", "left_semi").select("row.*")
+
+
+def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
+    measured = annotate(docs, lambda texts: [simhashes(texts, shingle_words)], "fingerprint long")
+    return materialize(measured.drop("text"))
