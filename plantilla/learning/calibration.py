@@ -7,6 +7,8 @@ by conjugate gradients. The matrix is never built: multiplying by it is two join
 employee and reviewer, and only scalars leave the executors.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from plantilla.sources.exports import read_source
 from plantilla.sources.scratch import materialize
 
 _MAX_ITERATIONS = 500
+# No relative bound can be met for a score of exactly zero, so errors below this one pass.
+_NEGLIGIBLE = 1e-12
 
 
 def calibrated_review_scores(
@@ -25,7 +29,8 @@ def calibrated_review_scores(
 ) -> DataFrame:
     """Estimate the score that each reviewed employee would get from an average reviewer.
 
-    Every `calibrated_score` is within `tolerance` of the model's exact solution.
+    Every `calibrated_score` is within `tolerance` of the model's exact solution, and also within
+    that share of it, which is the stricter bound for scores near zero.
     """
     reviews = by_others(read_source(spark, source_dir, REVIEWS))
     mean = reviews.agg(exact_mean("calificacion")).first()[0] or 0.0
@@ -36,17 +41,26 @@ def calibrated_review_scores(
         F.sum("times").alias("reviews"), F.sum("points").cast("decimal(18,2)").alias("score_sum")
     )
     pairs = materialize(lookup(given, received, "empleado_id"))
-    leniency = _reviewer_effects(pairs, mean, tolerance)
     unexplained = F.col("score_sum") - F.sum(F.col("times") * (mean + F.col("effect")))
-    return (
-        lookup(pairs, leniency, "evaluador_id")
-        .groupBy("empleado_id", "reviews", "score_sum")
-        .agg((mean + unexplained / (F.col("reviews") + 1)).alias("calibrated_score"))
-    )
+    allowed = tolerance
+    for leniency, error in _reviewer_effects(pairs, mean):
+        if error > allowed:
+            continue
+        scores = materialize(
+            lookup(pairs, leniency, "evaluador_id")
+            .groupBy("empleado_id", "reviews", "score_sum")
+            .agg((mean + unexplained / (F.col("reviews") + 1)).alias("calibrated_score"))
+        )
+        # A score is off by less than its reviewers' effects are.
+        smallest = scores.agg(F.min(F.abs("calibrated_score"))).first()[0] or 0.0
+        if error <= max(tolerance * (smallest - error), _NEGLIGIBLE):
+            return scores
+        allowed = max(tolerance * (smallest + error), _NEGLIGIBLE)
+    raise RuntimeError(f"the reviewer effects did not settle in {_MAX_ITERATIONS} iterations")
 
 
-def _reviewer_effects(pairs: DataFrame, mean: float, tolerance: float) -> DataFrame:
-    """Solve for each reviewer's `effect`, preconditioning by the diagonal.
+def _reviewer_effects(pairs: DataFrame, mean: float) -> Iterator[tuple[DataFrame, float]]:
+    """Yield ever better reviewer effects and their error bound, preconditioning by the diagonal.
 
     In every row of the matrix the diagonal outweighs the other entries by a `margin`. No effect is
     therefore further from the solution than the largest ratio of a residual to its margin.
@@ -61,8 +75,8 @@ def _reviewer_effects(pairs: DataFrame, mean: float, tolerance: float) -> DataFr
     )
     state = materialize(state)
     for _ in range(_MAX_ITERATIONS):
-        if state.where(F.abs(residual) > F.col("margin") * tolerance).isEmpty():
-            return state.select("evaluador_id", "effect")
+        error = state.agg(F.max(F.abs(residual) / F.col("margin"))).first()[0] or 0.0
+        yield state.select("evaluador_id", "effect"), error
         state = materialize(_with_image(state, pairs))
         energy, curvature, overlap, image_energy = state.agg(
             scaled_product(residual, residual),

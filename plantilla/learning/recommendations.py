@@ -16,21 +16,21 @@ from plantilla.session import shuffle_partitions
 from plantilla.sources.exports import read_source
 from plantilla.sources.scratch import materialize
 
-NEIGHBOURS = 10
-MIN_SHARED = 3
 # Added to a course's enrolments, so that a handful of people cannot make a strong rule.
 SHRINKAGE = 5
 
 _PAIR = list(ENROLMENTS.key)
+# Scores are summed as whole numbers of this unit, which add up the same in any order.
+_UNIT = 1e-12
 
 
 def recommend_courses(enrolments: DataFrame, count: int) -> DataFrame:
     """Recommend to every enrolled employee `count` courses that they have not taken.
 
-    This is an item-based nearest-neighbour model. A course gives each of its `NEIGHBOURS` the
-    share of its own takers who also took that one, and an employee's `score` for a course adds up
-    what their courses give it. All other courses score 0 and follow by popularity, so everyone
-    gets a full list unless there are no courses left.
+    This is an item-based model on all co-enrolments. A course gives every other one the share of
+    its own takers who also took that one, and an employee's `score` for a course adds up what their
+    courses give it. All other courses score 0 and follow by popularity, so everyone gets a full
+    list unless there are no courses left.
     """
     taken = materialize(enrolments.select(_PAIR))
     popularity = taken.groupBy("capacitacion_id").count()
@@ -42,7 +42,7 @@ def recommend_courses(enrolments: DataFrame, count: int) -> DataFrame:
     candidates = union_all([liked, _fillers(taken, liked, ranking, count)])
     order = [F.desc("score"), "rank", "capacitacion_id"]
     return top_per_key(candidates, ["empleado_id"], order, count).select(
-        "empleado_id", "place", "capacitacion_id", F.col("score").cast("double")
+        "empleado_id", "place", "capacitacion_id", (F.col("score") * _UNIT).alias("score")
     )
 
 
@@ -70,20 +70,15 @@ def _best_neighbours(taken: DataFrame, count: int) -> DataFrame:
             F.struct(
                 F.col(f"item_{own}").alias("capacitacion_id"),
                 F.col(f"item_{other}").alias("neighbour"),
-                # Decimals add up to the same score in any order.
-                (F.col("shared") / (F.col(f"holders_{own}") + SHRINKAGE))
-                .cast("decimal(8,7)")
-                .alias("score"),
+                F.expr(f"ceil(shared / (holders_{own} + {SHRINKAGE}) / {_UNIT})").alias("score"),
             )
             for own, other in ("ab", "ba")
         ]
     )
-    rules = shared_holders(taken, *_PAIR, MIN_SHARED).select(F.inline(both_ways))
-    strongest = [F.desc("score"), "neighbour"]
-    nearest = materialize(top_per_key(rules, ["capacitacion_id"], strongest, NEIGHBOURS))
-    linked = nearest.select("capacitacion_id").distinct()
+    rules = materialize(shared_holders(taken, *_PAIR, minimum=1).select(F.inline(both_ways)))
+    linked = rules.select("capacitacion_id").distinct()
     # A course also points at itself, without a score, which marks it as taken.
-    pointers = union_all([nearest, linked.withColumn("neighbour", F.col("capacitacion_id"))])
+    pointers = union_all([rules, linked.withColumn("neighbour", F.col("capacitacion_id"))])
     # An employee has at most one row per linked course. Gathering those before they multiply lets
     # the scores be summed and ranked without ever being shuffled. The partitions are about to grow,
     # so their number is fixed rather than left to be coalesced.

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from datetime import date, datetime
 from decimal import Decimal
+from random import Random
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from plantilla.definitions import sql_definition
 from plantilla.learning.attrition import attrition_risk
 from plantilla.learning.calibration import calibrated_review_scores
 from plantilla.learning.forecast import absence_forecast
-from plantilla.learning.recommendations import course_recommendations
+from plantilla.learning.recommendations import SHRINKAGE, course_recommendations
 from plantilla.learning.salary import expected_salary
 from plantilla.learning.segments import employee_segments
 from tests.builders import absence, change, employee, enrolment, review
@@ -71,6 +72,19 @@ def test_without_spread_in_tenure_the_expected_salary_is_the_geometric_mean(spar
 
 
 def test_calibrated_scores_match_a_direct_solution(spark, source_dir):
+    assert_calibrated(spark, source_dir)
+
+
+def test_calibrated_scores_near_zero_keep_their_relative_precision(spark, make_source):
+    random = Random(1)
+    reviews = [
+        review(n, f"E{n % 60}", f"R{random.randrange(6)}", f"{random.uniform(-2, 2):.2f}")
+        for n in range(200)
+    ]
+    assert_calibrated(spark, make_source(evaluaciones=reviews))
+
+
+def assert_calibrated(spark, source_dir):
     reviews = query(
         source_dir,
         """
@@ -91,7 +105,8 @@ def test_calibrated_scores_match_a_direct_solution(spark, source_dir):
     rows = calibrated_review_scores(spark, source_dir).collect()
     assert_same_rows([row[:3] for row in rows], [(k, len(v), sum(v)) for k, v in scores.items()])
     for row in rows:
-        assert abs(row.calibrated_score - mean - solution[effects["of", row.empleado_id]]) <= 1e-3
+        exact = mean + solution[effects["of", row.empleado_id]]
+        assert abs(row.calibrated_score - exact) <= 1e-3 * min(abs(exact), 1)
 
 
 class TestRecommendations:
@@ -138,6 +153,16 @@ class TestRecommendations:
         lists = self.checked_lists(spark, sample_dir)
         assert sum(len(held_out[person] & lists[person]) for person in lists) >= 2 * baseline
 
+    def test_scores_add_up_all_co_enrolments(self, spark, make_source):
+        random = Random(0)
+        taken = np.array([[random.random() < 0.2 for _ in range(30)] for _ in range(60)], int)
+        rows = [enrolment(str(person), course) for person, course in np.argwhere(taken).tolist()]
+        scores = taken @ (taken.T @ taken / (taken.sum(axis=0)[:, None] + SHRINKAGE)) * (1 - taken)
+        best = -np.sort(-scores)
+        found = course_recommendations(spark, make_source(empleados_capacitaciones=rows)).collect()
+        expected = [best[int(row.empleado_id), row.place - 1] for row in found]
+        assert found and [row.score for row in found] == pytest.approx(expected)
+
     def test_lists_are_proper_on_odd_data(self, spark, odd_dir):
         self.checked_lists(spark, odd_dir)
 
