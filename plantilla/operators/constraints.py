@@ -11,7 +11,7 @@ from plantilla.functions.cells import too_long
 from plantilla.functions.logic import any_of
 from plantilla.model.schema import Field, Table
 from plantilla.model.source import SOURCE_TABLES
-from plantilla.operators.joins import flag_matches, union_all
+from plantilla.operators.joins import flag_matches, lookup, union_all
 
 _EXAMPLES_SHOWN = 5
 
@@ -96,13 +96,24 @@ def flag_orphans(
     return flagged
 
 
-def count_violations(table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
+def count_violations(
+    table: Table, read: Callable[[Table], DataFrame], added: DataFrame | None = None
+) -> DataFrame:
     """Count the rows that break each constraint of `table`, as `read` gives it and its parents.
 
     Returns one row per constraint: its kind as `constraint`, its `subject` and its `violations`.
     All constraints on single rows share one scan.
+
+    Args:
+        added: Some of the table's rows. Only faults that involve them count, and of the other rows
+            only the keys that they name are looked at.
     """
-    rows = read(table)
+    rows = read(table) if added is None else added
+
+    def involved(others: DataFrame, columns: Sequence[str]) -> DataFrame:
+        if added is None:
+            return others
+        return lookup(others, added.select(*columns).distinct(), columns, "left_semi")
 
     def finding(constraint: str, subject: str, violations: Column) -> Column:
         return F.struct(
@@ -117,15 +128,17 @@ def count_violations(table: Table, read: Callable[[Table], DataFrame]) -> DataFr
         **({("range", table.rule.name): breaks_rule(table)} if table.rule else {}),
     }
     row_findings = [finding(*name, F.count_if(fault)) for name, fault in row_faults.items()]
-    offending_values = {("primary_key", ",".join(table.key)): bad_keys(rows, table.key)}
+    keyed = involved(read(table), table.key)
+    offending_values = {("primary_key", ",".join(table.key)): bad_keys(keyed, table.key)}
     for name in table.unique:
-        offending_values["unique", name] = bad_keys(rows.dropna(subset=name), [name])
+        holders = involved(read(table).dropna(subset=name), [name])
+        offending_values["unique", name] = bad_keys(holders, [name])
     for field in table.foreign_keys:
         offending_values["foreign_key", field.name] = (
             rows.dropna(subset=field.name)
             .groupBy(field.name)
             .agg(F.count("*").alias("occurrences"))
-            .join(parent_keys(field, read), field.name, "left_anti")
+            .join(involved(parent_keys(field, read), [field.name]), field.name, "left_anti")
         )
     findings = [rows.agg(F.array(row_findings).alias("findings"))] + [
         values.agg(F.array(finding(*name, F.sum("occurrences"))).alias("findings"))

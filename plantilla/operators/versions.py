@@ -30,9 +30,9 @@ def differs_from(struct: str, columns: Sequence[str]) -> Column:
 
 
 def close_versions(current: DataFrame, keys: DataFrame, moment: datetime) -> DataFrame:
-    """End, at `moment`, those of the `current` versions whose key is among `keys`."""
+    """End, at `moment`, those of the `current` versions whose key is among the distinct `keys`."""
     closings = keys.withColumns({VALID_TO: instant(moment), IS_CURRENT: F.lit(False)})
-    return update_from(current, closings, keys.columns)
+    return update_from(current, closings, keys.columns, keys_checked=True)
 
 
 def several_current(versions: DataFrame, key: str) -> DataFrame:

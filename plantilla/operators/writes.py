@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.model.schema import Default, Table
+from plantilla.operators.constraints import require_key
 from plantilla.operators.groups import first_per_key
 
 
@@ -52,11 +53,21 @@ def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column
     )
 
 
-def update_from(rows: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+def update_from(
+    rows: DataFrame, updates: DataFrame, key: Sequence[str], keys_checked: bool = False
+) -> DataFrame:
     """Overwrite columns with those of the matching row of `updates`, nulls included.
 
-    Rows without a match keep their values. `updates` must hold each key at most once.
+    Rows without a match keep their values.
+
+    Args:
+        keys_checked: Whether the caller has made sure of the updates' keys, which saves a pass.
+
+    Raises:
+        IntegrityError: If a key of `updates` is null or repeated, which would multiply a row.
     """
+    if not keys_checked:
+        require_key(updates, Table("the update", (), tuple(key)))
     columns = [name for name in updates.columns if name not in key]
     matched = rows.join(updates.select(*key, F.struct(*columns).alias("_new")), list(key), "left")
     new = F.col("_new")

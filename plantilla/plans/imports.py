@@ -1,9 +1,9 @@
 """Importing hand-typed spreadsheet rows into the stored source tables.
 
 An import first stores a verdict on every new row in a ledger, one folder per status, and then
-appends the ledger's good rows to the table. The other folders are the quarantine. A row that is in
-the ledger is never judged again, so repeating an import adds nothing, and an import that stopped
-between its two writes is completed by the next.
+appends the ledger's good rows to the table. The other folders are the quarantine. A refused row is
+judged again when it comes back with other cells, and a loaded one never. So repeating an import
+adds nothing, and an import that stopped between its two writes is completed by the next.
 """
 
 from datetime import datetime
@@ -27,6 +27,7 @@ from plantilla.model.source import (
     cell_fields,
 )
 from plantilla.operators.constraints import breaks_rule, flag_orphans, lacks_value
+from plantilla.operators.groups import last_per_key
 from plantilla.operators.joins import flag_matches, lookup, union_all
 from plantilla.operators.numbering import number_rows
 from plantilla.operators.writes import conform, update_where
@@ -83,7 +84,7 @@ def import_sheets(
     whole_files: bool = False,
     read_parent: Reader | None = None,
 ) -> DataFrame:
-    """Judge the new `sheets` rows meant for `table`, append the good ones and return the ledger.
+    """Judge the new and corrected rows for `table`, append the good ones and return the ledger.
 
     Args:
         import_time: The default for registration times.
@@ -92,7 +93,7 @@ def import_sheets(
     """
     ledger = ledger_of(table)
     _append_accepted(store, table)
-    rows = rows_for(sheets, table).join(store.read(ledger), "fila_id", "left_anti")
+    rows = _awaiting_verdict(store, table, rows_for(sheets, table), whole_files)
     judged = _judge_singly(rows, table, read_parent or store.read)
     if not table.serial:
         judged = _refuse_taken_keys(judged, table, store.read(table))
@@ -106,7 +107,7 @@ def import_sheets(
     verdicts = update_where(typed, ~_is_good(), dict.fromkeys(table.columns, F.lit(None)))
     store.append(ledger, update_where(verdicts, _is_good(), {"cells": F.lit(None)}))
     _append_accepted(store, table)
-    return store.read(ledger)
+    return read_ledger(store, table)
 
 
 def import_all(store: TableStore, sheets: DataFrame, import_time: datetime) -> DataFrame:
@@ -123,9 +124,17 @@ def import_all(store: TableStore, sheets: DataFrame, import_time: datetime) -> D
     )
 
 
+def read_ledger(store: TableStore, table: Table) -> DataFrame:
+    """Return the latest verdict on every row that was meant for `table`."""
+    ledger = ledger_of(table)
+    if len(store.loads(ledger)) <= 1:
+        return store.read(ledger)
+    return last_per_key(store.read_by_load(ledger), ledger.key, [LOAD]).drop(LOAD)
+
+
 def read_quarantine(store: TableStore, table: Table) -> DataFrame:
     """Return the rows that were not loaded into `table`, with their status and cells as typed."""
-    refused = store.read(ledger_of(table)).where(~_is_good())
+    refused = read_ledger(store, table).where(~_is_good())
     return refused.select("fila_id", "archivo", "status", "cells.*")
 
 
@@ -210,6 +219,22 @@ def _import_into_copy(
     )
 
 
+def _awaiting_verdict(
+    store: TableStore, table: Table, rows: DataFrame, whole_files: bool
+) -> DataFrame:
+    """Return the new and corrected rows, and with `whole_files` the refused rest of their files."""
+    if not store.loads(ledger_of(table)):
+        return rows
+    loaded = store.read(ledger_of(table)).where(_is_good())
+    refused = read_quarantine(store, table).drop("status")
+    fresh = lookup(rows.join(loaded, "fila_id", "left_anti"), refused, rows.columns, "left_anti")
+    if not whole_files:
+        return fresh
+    fresh = materialize(fresh)
+    rest = lookup(refused, fresh.select("archivo").distinct(), "archivo", "left_semi")
+    return fresh.unionByName(rest.join(fresh, "fila_id", "left_anti"))
+
+
 def _judge_singly(rows: DataFrame, table: Table, read_parent: Reader) -> DataFrame:
     """Type the cells and add the `status` that a row has regardless of the other rows."""
     fields = cell_fields(table)

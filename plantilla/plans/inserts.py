@@ -22,7 +22,7 @@ def insert_rows(store: TableStore, table: Table, rows: DataFrame, load_time: dat
     omitted columns take their defaults, and computed columns are derived.
 
     Raises:
-        IntegrityError: If the table would then break any of its constraints.
+        IntegrityError: If a new row would break a constraint. Older faults do not stand in the way.
     """
     if table.serial and table.key[0] not in rows.columns:
         rows = number_rows(rows, rows.columns, *table.key, start=next_serial(store, table)).rows
@@ -32,7 +32,7 @@ def insert_rows(store: TableStore, table: Table, rows: DataFrame, load_time: dat
     def read(other: Table) -> DataFrame:
         return extended if other == table else store.read(other)
 
-    broken = count_violations(table, read).where("violations > 0").collect()
+    broken = count_violations(table, read, new).where("violations > 0").collect()
     if broken:
         details = ", ".join(f"{row.constraint} {row.subject} ({row.violations})" for row in broken)
         raise IntegrityError(f"{table.name} refuses the rows: {details}")
