@@ -16,9 +16,13 @@ from plantilla.model.periods import CALENDAR_PERIOD, Period
 from plantilla.model.source import EMPLOYEES, SHEETS
 from plantilla.plans.facts import Matching
 from plantilla.plans.imports import import_all
+from plantilla.plans.publishing import publish_tables
 from plantilla.plans.refresh import refresh
+from plantilla.plans.repairs import drop_reloaded_facts, erase_employees
+from plantilla.plans.single_loads import LOADABLE, load_table
 from plantilla.plans.source_tables import create_source_tables
 from plantilla.quality.warehouse import integrity_faults
+from plantilla.reports.warehouse import write_reports
 from plantilla.session import build_session
 from plantilla.sources.database import Database, extract_snapshot
 from plantilla.sources.exports import read_source
@@ -69,9 +73,35 @@ def _is_job(member: object) -> bool:
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Refresh a warehouse. After a failure, run it again with the same time."""
     calendar = Period.of_years(*options.calendar_years)
-    return refresh(
-        spark, options.source, options.warehouse, options.time, options.matching, calendar
-    )
+    how = options.time, options.matching, calendar, options.historical
+    return refresh(spark, options.source, options.warehouse, *how)
+
+
+def _load(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load one table of an existing warehouse."""
+    how = options.time, options.matching, options.historical
+    return load_table(spark, options.source, options.warehouse, options.table, *how)
+
+
+def _report(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the standing reports on a warehouse."""
+    return write_reports(spark, options.warehouse, options.source, options.target)
+
+
+def _publish(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy a warehouse's tables into folders that any Parquet reader sees right."""
+    return publish_tables(spark, options.warehouse, options.target)
+
+
+def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Take out the facts that new employee versions loaded again."""
+    return drop_reloaded_facts(spark, options.warehouse)
+
+
+def _erase(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Erase the employees listed in a Parquet table from a warehouse."""
+    employees = spark.read.parquet(options.employees)
+    return erase_employees(spark, options.warehouse, employees, options.holding)
 
 
 def _verify(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -117,7 +147,12 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a report, check, model or other job over a source folder."""
-    return find_jobs()[options.job](spark, options.source)
+    job = find_jobs()[options.job]
+    given = {"warehouse_dir": options.warehouse, "target_dir": options.target}
+    folders = {name: folder for name, folder in given.items() if folder}
+    if unknown := folders.keys() - inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{options.job} takes no {' or '.join(sorted(unknown))}")
+    return job(spark, options.source, **folders)
 
 
 def _parser() -> ArgumentParser:
@@ -136,11 +171,23 @@ def _parser() -> ArgumentParser:
 
     now = {"type": datetime.fromisoformat, "default": datetime.now(), "help": "default: now"}
     refreshing = add("refresh", _refresh, "source", "warehouse")
-    refreshing.add_argument("--time", **now)
-    refreshing.add_argument("--matching", type=Matching, choices=[*Matching], default="version")
+    loading = add("load", _load, "source", "warehouse")
+    loading.add_argument("table", choices=LOADABLE)
+    for command in (refreshing, loading):
+        command.add_argument("--time", **now)
+        command.add_argument(
+            "--matching", type=Matching, choices=[*Matching], help="default: as before, or version"
+        )
+        command.add_argument(
+            "--historical", action="store_true", help="leave out records from after --time"
+        )
     years = [day.year for day in CALENDAR_PERIOD]
     refreshing.add_argument("--calendar-years", type=int, nargs=2, default=years, metavar="YEAR")
     add("verify", _verify, "warehouse")
+    add("report", _report, "source", "warehouse", "target")
+    add("publish", _publish, "warehouse", "target")
+    add("repair", _repair, "warehouse")
+    add("erase", _erase, "warehouse", "employees", "holding")
     extracting = add("extract", _extract, "url", "target")
     extracting.add_argument("--schema", default=Database.schema)
     extracting.add_argument("--properties", type=Path, help="file of name=value JDBC properties")
@@ -156,4 +203,6 @@ def _parser() -> ArgumentParser:
     running = add("run", _run)
     running.add_argument("job", choices=find_jobs(), metavar="job")
     running.add_argument("source")
+    running.add_argument("--warehouse", help="use this warehouse instead of loading a new one")
+    running.add_argument("--target", help="where the job stores its table")
     return parser

@@ -53,6 +53,7 @@ class Table:
         serial: Whether the single key column is numbered by the load rather than supplied.
         unique: Further columns in which no value may occur twice.
         partition_by: Columns whose values name the folders of a stored load.
+        folder_fields: Computed fields that serve in `partition_by` without being columns.
     """
 
     name: str
@@ -62,6 +63,7 @@ class Table:
     unique: tuple[str, ...] = ()
     rule: Rule | None = None
     partition_by: tuple[str, ...] = ()
+    folder_fields: tuple[Field, ...] = ()
 
     @property
     def columns(self) -> list[str]:

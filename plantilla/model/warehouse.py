@@ -16,6 +16,9 @@ VALIDITY = (
     Field(IS_CURRENT, "boolean", default=Default.TRUE),
 )
 
+# Facts lie in one folder per month, such as 202405.
+FACT_MONTH = Field("periodo", "int", computed="year(fecha) * 100 + month(fecha)")
+
 
 @dataclass(frozen=True, kw_only=True)
 class Dimension(Table):
@@ -61,6 +64,8 @@ class Fact(Table):
     has_twins: bool = True
     key: tuple[str, ...] = ("hecho_id",)
     serial: bool = True
+    partition_by: tuple[str, ...] = (FACT_MONTH.name,)
+    folder_fields: tuple[Field, ...] = (FACT_MONTH,)
 
 
 DIM_CALENDAR = Table(

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from plantilla.functions.dates import instant
 from plantilla.model.warehouse import DIM_EMPLOYEE, IS_CURRENT, VALID_FROM, Fact
-from plantilla.operators.joins import exclude, lookup
-from plantilla.sources.store import TableStore
+from plantilla.operators.constraints import IntegrityError
+from plantilla.operators.groups import last_per_key
+from plantilla.operators.joins import lookup, union_all
+from plantilla.sources.scratch import materialize
+from plantilla.sources.store import LOAD, TableStore, grouped_by_folder
 
 
 class Matching(StrEnum):
@@ -26,39 +29,76 @@ class Matching(StrEnum):
 
 
 def load_facts(
-    store: TableStore, fact: Fact, records: DataFrame, versions: DataFrame, matching: Matching
+    store: TableStore,
+    fact: Fact,
+    records: DataFrame,
+    versions: DataFrame,
+    matching: Matching | None = None,
 ) -> None:
     """Append the `records` that earlier loads did not store, in one all-or-nothing write.
 
     Equal records within one load all enter, while a twin that comes in a later load does not.
-    Stored facts never change. `versions` is the employee dimension, which must be loaded first.
+    Stored facts never change, only the months that `records` fall in are read, and a reload that
+    finds nothing new writes nothing. `versions` is the employee dimension, loaded beforehand.
 
     Nothing refers to `hecho_id`, so it only needs to be unique and above the stored ids. Allowing
     gaps spares the largest tables a global sort.
     """
-    stored = store.read(fact)
-    facts = new_facts(fact, records, versions, stored, matching)
-    highest_id = stored.agg(F.zeroifnull(F.max("hecho_id"))).scalar()
+    matching = settle_matching(store, fact, matching)
+    if store.was_written(fact):
+        stored = store.read_months_of(fact, dated_records(fact, records))
+        facts = new_facts(fact, records, versions, stored, matching)
+        facts = materialize(facts.select([name for name in fact.columns if name not in fact.key]))
+        if facts.isEmpty():
+            return
+        latest = store.read(fact, F.col(LOAD) == store.loads(fact)[-1].number)
+        highest_id = latest.agg(F.zeroifnull(F.max("hecho_id"))).scalar()
+    else:
+        facts, highest_id = new_facts(fact, records, versions, None, matching), F.lit(0)
     fact_id = highest_id + 1 + F.monotonically_increasing_id()
-    # Few records survive a reload. Regrouping them avoids a tiny file per task, and doing so by
-    # day lets readers skip files.
-    regrouped = facts.hint("rebalance", "fecha")
-    store.append(fact, regrouped.withColumn("hecho_id", fact_id))
+    numbered = grouped_by_folder(fact, facts).withColumn("hecho_id", fact_id)
+    store.append(fact, numbered, matching_label(store, fact, matching))
 
 
 def new_facts(
-    fact: Fact, records: DataFrame, versions: DataFrame, stored: DataFrame, matching: Matching
+    fact: Fact,
+    records: DataFrame,
+    versions: DataFrame,
+    stored: DataFrame | None,
+    matching: Matching,
 ) -> DataFrame:
     """Bind the dated `records` to current employee `versions` and drop those already `stored`."""
     dated = dated_records(fact, records)
-    if matching is Matching.NATURAL:
-        traced = lookup(stored, versions.select("emp_sk", "empleado_id"), "emp_sk")
-        facts = bind_employee(_not_stored(fact, dated, traced, "empleado_id"), versions)
+    if stored is None:
+        facts = bind_employee(dated, versions)
+    elif fact.has_twins:
+        # Only what identifies a record is compared. The few new identities then fetch their twins.
+        identity = ["empleado_id", "fecha", *fact.recognised_by]
+        new = _not_stored(fact, dated.select(identity), versions, stored, matching)
+        facts = lookup(dated, new, identity)
     else:
-        facts = _not_stored(fact, bind_employee(dated, versions), stored, "emp_sk")
+        facts = _not_stored(fact, dated, versions, stored, matching)
     return bind_reviewer(facts, versions) if "evaluador_emp_sk" in fact.columns else facts
 
 
+def settle_matching(store: TableStore, fact: Fact, wanted: Matching | None) -> Matching:
+    """Return the matching that `fact` was loaded with, or for a new table the `wanted` one.
+
+    Raises:
+        IntegrityError: If the two differ. Mixing them would load some records again, unnoticed.
+    """
+    labels = [load.label.partition("-")[0] for load in store.loads(fact)]
+    recorded = next((Matching(name) for name in reversed(labels) if name in list(Matching)), None)
+    if wanted and recorded and wanted != recorded:
+        raise IntegrityError(f"{fact.name} is loaded with {recorded} matching, not {wanted}")
+    return Matching(wanted or recorded or Matching.VERSION)
+
+
+def matching_label(store: TableStore, fact: Fact, matching: Matching) -> str:
+    """Return a label for the next load of `fact` that records its matching."""
+    return f"{matching}-{len(store.loads(fact))}"
+
+
 def dated_records(fact: Fact, records: DataFrame) -> DataFrame:
     """Keep the records that have the date of their fact, adding it as `fecha`."""
     return records.withColumn("fecha", F.col(fact.dated_by)).where(F.col("fecha").isNotNull())
@@ -95,16 +135,30 @@ def arrival_batches(fact: Fact, records: DataFrame, cutoffs: Sequence[datetime])
     return [*batches, records]
 
 
-def read_facts(store: TableStore, fact: Fact, *attributes: str) -> DataFrame:
+def read_facts(
+    store: TableStore, fact: Fact, *attributes: str, where: Column | None = None
+) -> DataFrame:
     """Read facts with the `empleado_id`, `version_start` and `attributes` of their version."""
     versions = store.read(DIM_EMPLOYEE).select(
         "emp_sk", "empleado_id", F.col(VALID_FROM).alias("version_start"), *attributes
     )
-    return lookup(store.read(fact), versions, "emp_sk")
+    return lookup(store.read(fact, where), versions, "emp_sk")
+
+
+def _not_stored(
+    fact: Fact, records: DataFrame, versions: DataFrame, stored: DataFrame, matching: Matching
+) -> DataFrame:
+    """Return one bound record of each identity that no stored fact has."""
 
+    def unseen(candidates: DataFrame, known: DataFrame, employee: str) -> DataFrame:
+        identity = [employee, "fecha", *fact.recognised_by]
+        if not fact.has_twins:
+            return candidates.join(known, identity, "left_anti")
+        # Twins on either side are reduced before this one shuffle, so no identity is hot.
+        both = union_all([candidates, known.select(*identity, F.lit(True).alias("_stored"))])
+        return last_per_key(both, identity, ["_stored"]).where(F.isnull("_stored")).drop("_stored")
 
-def _not_stored(fact: Fact, records: DataFrame, stored: DataFrame, employee: str) -> DataFrame:
-    identity = [employee, "fecha", *fact.recognised_by]
-    if fact.has_twins:
-        return exclude(records, stored, identity)
-    return records.join(stored, identity, "left_anti")
+    if matching is Matching.NATURAL:
+        traced = lookup(stored, versions.select("emp_sk", "empleado_id"), "emp_sk")
+        return bind_employee(unseen(records, traced, "empleado_id"), versions)
+    return unseen(bind_employee(records, versions), stored, "emp_sk")

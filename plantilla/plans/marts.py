@@ -15,13 +15,16 @@ from plantilla.model.warehouse import (
     DIM_OFFICE,
     DIMENSIONS,
     FACT_ABSENCES,
+    FACT_MONTH,
     IS_CURRENT,
 )
 from plantilla.operators.joins import lookup
 from plantilla.plans.calendar import calendar_attributes
 from plantilla.plans.facts import Matching, arrival_batches, read_facts
-from plantilla.plans.rebuild import rebuild
+from plantilla.plans.rebuild import kept_or_rebuilt
 from plantilla.sources.exports import read_source
+from plantilla.sources.published import publish, read_published
+from plantilla.sources.scratch import scratch_folder
 from plantilla.sources.store import TableStore, open_store
 
 ABSENCE_MART = Table(
@@ -64,18 +67,14 @@ def department_names(store: TableStore) -> DataFrame:
     return current.select("departamento_id", F.col("nombre").alias("department_name"))
 
 
-def publish_absence_mart(store: TableStore, months: Sequence[date] = ()) -> None:
-    """Flatten the stored absence facts into the mart.
+def publish_absence_mart(store: TableStore, target_dir: str, months: Sequence[date] = ()) -> None:
+    """Flatten the stored absence facts into `target_dir`, as plain folders `anio=.../mes=...`.
 
-    With `months`, each given by any of its days, only those are replaced. Facts name departments
-    and offices by natural key, so they are joined to the current versions alone.
+    With `months`, each given by any of its days, only those are read and replaced. Facts name
+    departments and offices by natural key, so they are joined to the current versions alone.
     """
-    facts = read_facts(store, FACT_ABSENCES, "genero")
-    if months:
-        firsts = [day.replace(day=1) for day in months]
-        # The range is redundant, but unlike the list it lets Parquet skip files.
-        span = F.col("fecha").between(min(firsts), F.last_day(F.lit(max(firsts))))
-        facts = facts.where(span & month_start("fecha").isin(firsts))
+    chosen = F.col(FACT_MONTH.name).isin([day.year * 100 + day.month for day in months])
+    facts = read_facts(store, FACT_ABSENCES, "genero", where=chosen if months else None)
     offices = (
         store.read(DIM_OFFICE)
         .where(IS_CURRENT)
@@ -87,16 +86,25 @@ def publish_absence_mart(store: TableStore, months: Sequence[date] = ()) -> None
         .withColumns(calendar_attributes("fecha"))
         .select(ABSENCE_MART.columns)
     )
-    store.replace_partitions(ABSENCE_MART, flat)
+    only = {f"anio={day.year}/mes={day.month}" for day in months}
+    publish(flat, target_dir, ABSENCE_MART.partition_by, only)
 
 
 def absence_mart(
-    spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = LOAD_TIMES
+    spark: SparkSession,
+    source_dir: str,
+    load_times: Sequence[datetime] = LOAD_TIMES,
+    warehouse_dir: str | None = None,
+    target_dir: str | None = None,
+    months: Sequence[date] = (),
 ) -> DataFrame:
-    """Load the warehouse, publish its absences as one flat table and read that back."""
-    store = rebuild(spark, source_dir, load_times, DIMENSIONS, [FACT_ABSENCES], Matching.NATURAL)
-    publish_absence_mart(store)
-    return store.read(ABSENCE_MART)
+    """Publish a kept or newly loaded warehouse's absences as one flat table, and read that back."""
+    store = kept_or_rebuilt(
+        spark, source_dir, warehouse_dir, load_times, DIMENSIONS, [FACT_ABSENCES], Matching.NATURAL
+    )
+    target_dir = target_dir or scratch_folder(spark, "mart")
+    publish_absence_mart(store, target_dir, months)
+    return read_published(spark, target_dir, ABSENCE_MART)
 
 
 def merge_into_summary(store: TableStore, absences: DataFrame, batch: int) -> None:

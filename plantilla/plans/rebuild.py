@@ -31,7 +31,7 @@ from plantilla.plans.dimensions import close_missing
 from plantilla.plans.facts import Matching, read_facts
 from plantilla.plans.refresh import Sources
 from plantilla.sources.exports import read_state
-from plantilla.sources.store import TableStore, open_store
+from plantilla.sources.store import TableStore, open_store, open_warehouse
 
 _BOUND_FACT = ("hecho_id", "fecha", "emp_sk", "empleado_id", "version_start")
 _ABSENCE = ("departamento_id", "codigo_oficina", "tipo_ausencia", "dias_totales", "justificada")
@@ -57,6 +57,21 @@ def rebuild(
     return store
 
 
+def kept_or_rebuilt(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None,
+    load_times: Sequence[datetime],
+    dimensions: Sequence[Dimension],
+    facts: Sequence[Fact] = (),
+    matching: Matching = Matching.VERSION,
+) -> TableStore:
+    """Open the warehouse in `warehouse_dir` as it stands, or without one `rebuild` these tables."""
+    if warehouse_dir:
+        return open_warehouse(spark, warehouse_dir)
+    return rebuild(spark, source_dir, load_times, dimensions, facts, matching)
+
+
 def scd2_offices(
     spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = LOAD_TIMES
 ) -> DataFrame:

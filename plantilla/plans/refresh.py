@@ -1,17 +1,17 @@
 """The warehouse refresh: calendar first, then dimensions, then facts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantilla.concurrency import Action, concurrently
 from plantilla.functions.dates import instant
 from plantilla.model.periods import CALENDAR_PERIOD, LOAD_TIMES, Period
-from plantilla.model.schema import Table
+from plantilla.model.schema import Field, Table, text
 from plantilla.model.source import change_feed
 from plantilla.model.warehouse import (
     DIM_EMPLOYEE,
@@ -27,10 +27,21 @@ from plantilla.operators.constraints import require_key, require_values
 from plantilla.operators.joins import union_all
 from plantilla.plans.calendar import extend_calendar
 from plantilla.plans.dimensions import load_dimension
-from plantilla.plans.facts import Matching, known_before, load_facts
+from plantilla.plans.facts import Matching, known_before, load_facts, settle_matching
 from plantilla.sources.exports import read_changes, read_source
 from plantilla.sources.store import TableStore, open_store
 
+# The size of each table after each finished refresh.
+REFRESH_LOG = Table(
+    "registro_cargas",
+    (
+        Field("load_ts", "timestamp_ntz"),
+        text("table_name"),
+        Field("rows_total", "bigint"),
+        Field("closed_total", "bigint"),
+    ),
+)
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -76,7 +87,7 @@ class Sources:
         return [partial(load, dimension) for dimension in self.dimensions]
 
     def fact_loads(
-        self, store: TableStore, matching: Matching, cutoff: datetime | None
+        self, store: TableStore, matching: Matching | None, cutoff: datetime | None
     ) -> list[Action]:
         """Prepare a load of each fact table, from the records before `cutoff` or from all.
 
@@ -94,19 +105,25 @@ class Sources:
 
 def refresh(
     spark: SparkSession,
-    source_dir: str,
+    source_dir: str | Sources,
     warehouse_dir: str,
     load_time: datetime,
-    matching: Matching = Matching.VERSION,
+    matching: Matching | None = None,
     calendar: Period = CALENDAR_PERIOD,
+    historical: bool = False,
 ) -> DataFrame:
-    """Refresh the warehouse in `warehouse_dir` from `source_dir`; see `refresh_store`.
+    """Refresh the warehouse in `warehouse_dir`; see `refresh_store`.
+
+    Several refreshes from one folder can share its `Sources`, to have the keys checked once.
 
     Raises:
         IntegrityError: If a source key is null or repeated. Nothing is written then.
     """
-    store, sources = TableStore(spark, warehouse_dir), Sources.read(spark, source_dir)
-    return refresh_store(store, sources, load_time, matching=matching, calendar=calendar)
+    sources = source_dir if isinstance(source_dir, Sources) else Sources.read(spark, source_dir)
+    store = TableStore(spark, warehouse_dir)
+    return refresh_store(
+        store, sources, load_time, historical=historical, matching=matching, calendar=calendar
+    )
 
 
 def refresh_store(
@@ -115,7 +132,7 @@ def refresh_store(
     load_time: datetime,
     *,
     historical: bool = False,
-    matching: Matching = Matching.VERSION,
+    matching: Matching | None = None,
     calendar: Period = CALENDAR_PERIOD,
 ) -> DataFrame:
     """Load all seven warehouse tables under one load time, creating those that are missing.
@@ -125,19 +142,23 @@ def refresh_store(
 
     Args:
         historical: Whether to leave out the records that did not exist yet at `load_time`.
+        matching: Needed for the first refresh only. Another than the warehouse has is refused.
 
     Returns:
-        Per table, the rows that this refresh added and closed, and the rows now stored.
+        Per table, the rows that this call added and closed, and the rows now stored.
     """
-    before = {table: store.read(table) for table in WAREHOUSE_TABLES}
+    for fact in sources.facts:
+        settle_matching(store, fact, matching)
+    before = table_sizes(store)
     extend_calendar(store, *calendar)
     concurrently(store.spark, *sources.dimension_loads(store, load_time))
     cutoff = load_time if historical else None
     concurrently(store.spark, *sources.fact_loads(store, matching, cutoff))
     for table in WAREHOUSE_TABLES:
         store.create(table)
-    report = union_all(_growth(table, rows, store.read(table)) for table, rows in before.items())
-    return report.select(instant(load_time).alias("load_ts"), "*")
+    after, load_ts = table_sizes(store), instant(load_time).alias("load_ts")
+    store.append(REFRESH_LOG, after.select(load_ts, "*"), _label(load_time))
+    return growth(before, after).select(load_ts, "*")
 
 
 def refresh_warehouse(
@@ -148,25 +169,66 @@ def refresh_warehouse(
 ) -> DataFrame:
     """Catch up on a series of refreshes, and report what each did to each table.
 
-    Every refresh sees the source as it was at its time. The last one sees all records.
+    Every refresh sees the source as it was at its time. The last one sees all records. Finished
+    refreshes are skipped, so after a failure the same call completes the series.
     """
-    store, sources = open_store(spark, warehouse_dir), Sources.read(spark, source_dir)
-    return union_all(
-        refresh_store(store, sources, load_time, historical=load_time != load_times[-1])
-        for load_time in load_times
+    store = open_store(spark, warehouse_dir)
+    finished = [instant(load_time) for load_time in refresh_in_turn(store, source_dir, load_times)]
+
+    def increase(total: str) -> Column:
+        in_turn = Window.partitionBy("table_name").orderBy("load_ts")
+        return F.col(total) - F.lag(total, default=0).over(in_turn)
+
+    report = store.read(REFRESH_LOG).select(
+        "load_ts",
+        "table_name",
+        increase("rows_total").alias("rows_added"),
+        increase("closed_total").alias("rows_closed"),
+        "rows_total",
     )
+    return report.where(F.col("load_ts").isin(finished))
 
 
-def _growth(table: Table, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Compare two stored states of a table. Only file footers and folder names are read."""
-    closed = ~F.col(IS_CURRENT) if isinstance(table, Dimension) else F.lit(False)
-    signed = union_all(
-        rows.select(F.lit(sign).alias("sign"), closed.alias("closed"))
-        for rows, sign in ((before, -1), (after, 1))
+def refresh_in_turn(
+    store: TableStore,
+    source_dir: str,
+    load_times: Sequence[datetime],
+    matching: Matching | None = None,
+) -> Iterator[datetime]:
+    """Run the refreshes of `refresh_warehouse`, yielding each one's time once it is finished."""
+    sources = Sources.read(store.spark, source_dir)
+    for load_time in load_times:
+        if not store.has_batch(REFRESH_LOG, _label(load_time)):
+            historical = load_time != load_times[-1]
+            refresh(store.spark, sources, store.root, load_time, matching, historical=historical)
+        yield load_time
+
+
+def table_sizes(store: TableStore) -> DataFrame:
+    """Count the rows and closed versions that each table has now, from file footers alone."""
+
+    def marked(table: Table) -> DataFrame:
+        closed = f"NOT {IS_CURRENT}" if isinstance(table, Dimension) else "false"
+        return store.read(table).selectExpr(f"'{table.name}' AS table_name", f"{closed} AS closed")
+
+    names = F.explode(F.lit([table.name for table in WAREHOUSE_TABLES])).alias("table_name")
+    listed = store.spark.range(1, numPartitions=1).select(names)
+    return (
+        union_all([listed, *map(marked, WAREHOUSE_TABLES)])
+        .groupBy("table_name")
+        .agg(F.count("closed").alias("rows_total"), F.count_if("closed").alias("closed_total"))
     )
-    return signed.agg(
-        F.lit(table.name).alias("table_name"),
-        F.zeroifnull(F.sum("sign")).alias("rows_added"),
-        F.zeroifnull(F.sum(F.when(F.col("closed"), F.col("sign")))).alias("rows_closed"),
-        F.count_if(F.col("sign") > 0).alias("rows_total"),
+
+
+def growth(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Compare two results of `table_sizes`."""
+    return after.join(before.toDF("table_name", "had_rows", "had_closed"), "table_name").selectExpr(
+        "table_name",
+        "rows_total - had_rows AS rows_added",
+        "closed_total - had_closed AS rows_closed",
+        "rows_total",
     )
+
+
+def _label(load_time: datetime) -> str:
+    return f"{load_time:%Y%m%d-%H%M%S-%f}"

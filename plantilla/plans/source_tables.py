@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantilla.concurrency import concurrently
 from plantilla.functions.logic import first_label
-from plantilla.model.schema import Table, text
+from plantilla.model.schema import Field, Table, text
 from plantilla.model.source import SOURCE_TABLES, TIERS
 from plantilla.operators.constraints import (
     breaks_rule,
@@ -21,7 +22,7 @@ from plantilla.operators.joins import union_all
 from plantilla.operators.writes import update_where
 from plantilla.sources.exports import read_source
 from plantilla.sources.scratch import materialize
-from plantilla.sources.store import TableStore, open_store
+from plantilla.sources.store import Mode, TableStore, open_store
 
 
 def rejects_of(table: Table) -> Table:
@@ -29,8 +30,14 @@ def rejects_of(table: Table) -> Table:
     return Table(f"{table.name}_rechazos", (*table.fields, text("reason")))
 
 
+def create_database(store: TableStore) -> None:
+    """Create the eight source tables without rows, leaving existing ones alone."""
+    for table in SOURCE_TABLES.values():
+        store.create(table)
+
+
 def fill_database(store: TableStore, export_dir: str, only: Sequence[Table] = ()) -> None:
-    """Create the missing source tables, or `only` some, from the valid rows of their exports.
+    """Fill the source tables that were never written, or `only` some, from their exports.
 
     A row is rejected as 'missing' (a required value), 'repeated' (it shares a key or unique value,
     and nothing says which row is right), 'too_long', 'range' or 'reference'. Parents are stored
@@ -38,12 +45,12 @@ def fill_database(store: TableStore, export_dir: str, only: Sequence[Table] = ()
     stored as null instead, which keeps one bad manager from taking a whole team along.
     """
     spark = store.spark
-    missing = [table for table in only or SOURCE_TABLES.values() if not store.loads(table)]
+    unfilled = [table for table in only or SOURCE_TABLES.values() if not store.was_written(table)]
 
     def read(table: Table) -> tuple[Table, DataFrame]:
         return table, flag_clashes(read_source(spark, export_dir, table), table.candidate_keys)
 
-    exports = dict(concurrently(spark, *(partial(read, table) for table in missing)))
+    exports = dict(concurrently(spark, *(partial(read, table) for table in unfilled)))
     for tier in TIERS:
         concurrently(spark, *(partial(_fill, store, t, exports[t]) for t in tier if t in exports))
 
@@ -53,23 +60,34 @@ def create_source_tables(
 ) -> DataFrame:
     """Build the source database from the exports and count each table's stored and rejected rows.
 
-    `total_days` sums the computed duration in the two tables that have one.
+    The tables are created empty and then filled. Running the creation again changes nothing, which
+    the counts show: they are taken afterwards. `total_days` sums the computed duration in the two
+    tables that have one.
     """
     store = open_store(spark, target_dir)
+    create_database(store)
     fill_database(store, source_dir)
+    create_database(store)
     return union_all(_outcome(store, table) for table in SOURCE_TABLES.values())
 
 
 def _fill(store: TableStore, table: Table, export: DataFrame) -> None:
-    judged = materialize(_with_reason(store, table, export))
-    valid = accepted = judged.where(F.col("reason").isNull())
+    """Write accepted and rejected rows in one pass, into two folders that then become loads."""
+    judged = _with_reason(store, table, export).withColumn("accepted", F.isnull("reason"))
     for field in table.foreign_keys:
         if field.references == table.name:
-            flagged = flag_orphans(accepted, [field], lambda _: valid)
-            accepted = update_where(flagged, F.col("orphan"), {field.name: F.lit(None)})
-    # The table itself is committed last, so that its presence means the whole step is done.
-    store.replace(rejects_of(table), judged.where(F.col("reason").isNotNull()))
-    store.append(table, accepted)
+            judged = _without_dangling(materialize(judged), field)
+    staging = f"{store.root}/{table.name}/_filling-{uuid4().hex}"
+    judged.write.partitionBy("accepted").parquet(staging)
+    # The table itself is committed last, so that its being written means the whole step is done.
+    store.adopt(rejects_of(table), f"{staging}/accepted=false", Mode.REPLACE)
+    store.adopt(table, f"{staging}/accepted=true", Mode.APPEND)
+
+
+def _without_dangling(judged: DataFrame, reference: Field) -> DataFrame:
+    flagged = flag_orphans(judged, [reference], lambda _: judged.where("accepted"))
+    cleared = update_where(flagged, F.expr("accepted AND orphan"), {reference.name: F.lit(None)})
+    return cleared.drop("orphan")
 
 
 def _with_reason(store: TableStore, table: Table, export: DataFrame) -> DataFrame:
@@ -82,7 +100,8 @@ def _with_reason(store: TableStore, table: Table, export: DataFrame) -> DataFram
         "range": breaks_rule(table),
         "reference": F.col("orphan"),
     }
-    return flagged.select(*table.columns, first_label(reasons).alias("reason"))
+    typed = (F.expr(field.taking(field.name)) for field in table.fields)
+    return flagged.select(*typed, first_label(reasons).alias("reason"))
 
 
 def _outcome(store: TableStore, table: Table) -> DataFrame:

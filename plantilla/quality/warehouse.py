@@ -25,7 +25,7 @@ from plantilla.model.warehouse import (
 from plantilla.operators.constraints import bad_keys
 from plantilla.operators.joins import lookup, union_all
 from plantilla.operators.versions import several_current
-from plantilla.plans.rebuild import rebuild
+from plantilla.plans.rebuild import kept_or_rebuilt
 from plantilla.plans.refresh import refresh_warehouse
 from plantilla.sources.exports import read_source
 from plantilla.sources.store import TableStore, open_store
@@ -46,10 +46,13 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def inspect_warehouse(
-    spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = LOAD_TIMES
+    spark: SparkSession,
+    source_dir: str,
+    load_times: Sequence[datetime] = LOAD_TIMES,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Profile the three loaded dimensions beside the exported offices, departments and absences."""
-    store = rebuild(spark, source_dir, load_times, DIMENSIONS)
+    store = kept_or_rebuilt(spark, source_dir, warehouse_dir, load_times, DIMENSIONS)
     tables = {dimension.name: store.read(dimension) for dimension in DIMENSIONS}
     for table in (OFFICES, DEPARTMENTS, ABSENCES):
         exported = [field.name for field in table.supplied_fields]
@@ -85,8 +88,7 @@ def integrity_faults(store: TableStore) -> DataFrame:
     overlap. Every fact must find its day in the calendar and its versions in the employee
     dimension. A key has at most one version per load, which bounds the windows.
     """
-    if not any(map(store.loads, WAREHOUSE_TABLES)):
-        raise FileNotFoundError(f"{store.root} holds no warehouse")
+    store.require_any(WAREHOUSE_TABLES)
     faults = {
         (table, "repeated_key"): bad_keys(store.read(table), table.key)
         for table in WAREHOUSE_TABLES
@@ -117,11 +119,15 @@ def integrity_faults(store: TableStore) -> DataFrame:
 
 
 def check_warehouse_integrity(
-    spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = LOAD_TIMES
+    spark: SparkSession,
+    source_dir: str,
+    load_times: Sequence[datetime] = LOAD_TIMES,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Load the whole warehouse and count its faults of every kind, zeros included."""
-    store = open_store(spark)
-    refresh_warehouse(spark, source_dir, store.root, load_times)
+    """Count a kept or newly loaded warehouse's faults of every kind, zeros included."""
+    store = open_store(spark, warehouse_dir)
+    if not warehouse_dir:
+        refresh_warehouse(spark, source_dir, store.root, load_times)
     return integrity_faults(store)
 
 
@@ -154,10 +160,15 @@ def reconcile(absences: DataFrame, facts: DataFrame, versions: DataFrame) -> Dat
 
 
 def reconcile_absence_facts(
-    spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = LOAD_TIMES
+    spark: SparkSession,
+    source_dir: str,
+    load_times: Sequence[datetime] = LOAD_TIMES,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Load the absence facts and show who was loaded again and whose rows never arrived."""
-    store = rebuild(spark, source_dir, load_times, [DIM_EMPLOYEE], [FACT_ABSENCES])
+    """Show whose absences a kept or newly loaded warehouse holds again, and whose it lacks."""
+    store = kept_or_rebuilt(
+        spark, source_dir, warehouse_dir, load_times, [DIM_EMPLOYEE], [FACT_ABSENCES]
+    )
     absences = read_source(spark, source_dir, ABSENCES)
     return reconcile(absences, store.read(FACT_ABSENCES), store.read(DIM_EMPLOYEE))
 

@@ -19,7 +19,7 @@ from plantilla.operators.intervals import merge_periods, per_month, split_by_mon
 from plantilla.operators.joins import lookup, union_all
 from plantilla.plans.facts import Matching, read_facts
 from plantilla.plans.marts import department_names
-from plantilla.plans.rebuild import rebuild
+from plantilla.plans.rebuild import kept_or_rebuilt
 from plantilla.reports.common import records_of_staff
 from plantilla.sources.exports import Reader, read_changes, read_source, source_reader
 from plantilla.sources.store import TableStore
@@ -57,12 +57,15 @@ def quarterly_absences(store: TableStore) -> DataFrame:
 
 
 def absence_by_department_quarter(
-    spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = LOAD_TIMES
+    spark: SparkSession,
+    source_dir: str,
+    load_times: Sequence[datetime] = LOAD_TIMES,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Load each absence into the warehouse once, and report them by department and quarter."""
-    dimensions = [DIM_EMPLOYEE, DIM_DEPARTMENT]
+    """Report absences by department and quarter, from a kept warehouse or each loaded once."""
+    needed = [DIM_EMPLOYEE, DIM_DEPARTMENT], [FACT_ABSENCES]
     return quarterly_absences(
-        rebuild(spark, source_dir, load_times, dimensions, [FACT_ABSENCES], Matching.NATURAL)
+        kept_or_rebuilt(spark, source_dir, warehouse_dir, load_times, *needed, Matching.NATURAL)
     )
 
 

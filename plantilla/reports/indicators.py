@@ -19,7 +19,7 @@ from plantilla.model.warehouse import (
 from plantilla.operators.joins import lookup, union_all
 from plantilla.plans.facts import Matching, read_facts
 from plantilla.plans.marts import department_names
-from plantilla.plans.rebuild import rebuild
+from plantilla.plans.rebuild import kept_or_rebuilt
 from plantilla.sources.store import TableStore
 
 
@@ -27,12 +27,12 @@ def quarterly_indicators(store: TableStore) -> DataFrame:
     """Set absence, performance and training side by side, per department and quarter.
 
     A fact counts in the department of the employee version that it is bound to. The fact tables
-    are stacked rather than joined, so none multiplies another.
+    are stacked rather than joined, so none multiplies another. `employees` have a fact of any kind.
     """
     reviews = read_facts(store, FACT_REVIEWS, "departamento_id")
     training = read_facts(store, FACT_TRAINING, "departamento_id")
     facts = [
-        store.read(FACT_ABSENCES),
+        read_facts(store, FACT_ABSENCES),
         reviews.withColumnRenamed("calificacion", "review_score"),
         training.withColumnRenamed("calificacion", "course_score"),
     ]
@@ -42,6 +42,7 @@ def quarterly_indicators(store: TableStore) -> DataFrame:
             "departamento_id", F.year("fecha").alias("anio"), F.quarter("fecha").alias("trimestre")
         )
         .agg(
+            F.count_distinct("empleado_id").alias("employees"),
             F.count("dias_totales").alias("absences"),
             F.zeroifnull(F.sum("dias_totales")).alias("absence_days"),
             F.count("review_score").alias("reviews"),
@@ -54,10 +55,13 @@ def quarterly_indicators(store: TableStore) -> DataFrame:
 
 
 def department_indicators(
-    spark: SparkSession, source_dir: str, load_times: Sequence[datetime] = LOAD_TIMES
+    spark: SparkSession,
+    source_dir: str,
+    load_times: Sequence[datetime] = LOAD_TIMES,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Load each record into the warehouse once, and report the quarterly indicators."""
-    dimensions = [DIM_EMPLOYEE, DIM_DEPARTMENT]
+    """Report the quarterly indicators, from a kept warehouse or with each record loaded once."""
+    needed = [DIM_EMPLOYEE, DIM_DEPARTMENT], FACTS
     return quarterly_indicators(
-        rebuild(spark, source_dir, load_times, dimensions, FACTS, Matching.NATURAL)
+        kept_or_rebuilt(spark, source_dir, warehouse_dir, load_times, *needed, Matching.NATURAL)
     )

@@ -63,7 +63,7 @@ def read_employee_events(spark: SparkSession, source_dir: str, columns: Sequence
 def open_copy(spark: SparkSession, source_dir: str, table: Table, root: str | None) -> TableStore:
     """Open a store in which `table` can be changed. If it is missing, it is copied from source."""
     store = open_store(spark, root)
-    if not store.loads(table):
+    if not store.was_written(table):
         store.append(table, read_source(spark, source_dir, table))
     return store
 

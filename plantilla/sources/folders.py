@@ -16,8 +16,14 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List what matches `pattern` inside `folder`, as sorted paths relative to `folder`."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1
-    matches = (status.getPath().toString() for status in file_system.globStatus(location) or ())
-    return sorted("/".join(match.split("/")[-depth:]) for match in matches)
+    # The paths are joined inside the JVM, since a call per path would cost more than the listing.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        file_system.globStatus(location)
+    )
+    if not paths:
+        return []
+    matches = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    return sorted("/".join(match.split("/")[-depth:]) for match in matches.split("\n"))
 
 
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
@@ -34,11 +40,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file or folder a new path, creating that path's parents."""
+    """Give a file or folder a new path, which must be free, creating that path's parents."""
     file_system, location = _locate(spark, path)
     _, new_location = _locate(spark, new_path)
     file_system.mkdirs(new_location.getParent())
-    if not file_system.rename(location, new_location):
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
         raise OSError(f"could not move {path} to {new_path}")
 
 

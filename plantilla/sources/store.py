@@ -11,15 +11,15 @@ and a DataFrame keeps showing the state in which it was read. A table has one wr
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from enum import StrEnum, auto
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plantilla.model.schema import Table
-from plantilla.model.warehouse import IS_CURRENT
+from plantilla.model.schema import Field, Table
+from plantilla.model.warehouse import FACT_MONTH, IS_CURRENT, WAREHOUSE_TABLES
 from plantilla.operators.joins import union_all
 from plantilla.sources import folders
 from plantilla.sources.scratch import scratch_folder
@@ -33,6 +33,7 @@ _LABEL = re.compile(r"[A-Za-z0-9_-]*")
 class Mode(StrEnum):
     """How a load relates to the loads before it."""
 
+    CREATE = auto()
     APPEND = auto()
     REPLACE = auto()
     REPLACE_PARTITIONS = auto()
@@ -61,7 +62,18 @@ class TableStore:
     def create(self, table: Table) -> None:
         """Create `table` without rows, unless it exists."""
         if not self.loads(table):
-            self.append(table, no_rows(self.spark, table))
+            self._mark(self._new_folder(table), Mode.CREATE, "")
+
+    def was_written(self, table: Table) -> bool:
+        """Tell whether `table` has had any load since it was created."""
+        return any(load.mode is not Mode.CREATE for load in self.loads(table))
+
+    def require_any(self, tables: Iterable[Table]) -> None:
+        """Raise `FileNotFoundError` unless at least one of `tables` exists."""
+        tables = list(tables)
+        if not any(map(self.loads, tables)):
+            names = ", ".join(table.name for table in tables)
+            raise FileNotFoundError(f"{self.root} holds none of {names}")
 
     def require_absent(self, tables: Iterable[Table]) -> None:
         """Raise `FileExistsError` if any of `tables` exists."""
@@ -74,30 +86,50 @@ class TableStore:
 
     def replace(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Make `rows` the whole table."""
-        self.commit(table, rows, Mode.REPLACE, label)
+        self.commit(table, grouped_by_folder(table, rows), Mode.REPLACE, label)
 
     def replace_partitions(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Replace the partitions that occur in `rows`, leaving the others as they are."""
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        balanced = rows.hint("rebalance", *table.partition_by)
-        self.commit(table, balanced, Mode.REPLACE_PARTITIONS, label)
+        self.commit(table, grouped_by_folder(table, rows), Mode.REPLACE_PARTITIONS, label)
 
     def replace_current(self, table: Table, rows: DataFrame, label: str = "") -> None:
         """Replace a dimension's current versions. Versions closed earlier are not rewritten."""
         self.commit(table, rows, Mode.REPLACE_CURRENT, label)
 
-    def read(self, table: Table) -> DataFrame:
-        """Return the table as it is now. A table that was never written has no rows."""
-        return self.read_by_load(table).drop(LOAD)
-
-    def read_by_load(self, table: Table) -> DataFrame:
+    def compact(
+        self, table: Table, reduce: Callable[[DataFrame], DataFrame], max_loads: int = 1
+    ) -> None:
+        """Rewrite, through `reduce`, the partitions that lie in more than `max_loads` loads."""
+        live = self._live_partitions(table).values()
+        if scattered := [path for paths in live if len(paths) > max_loads for path in paths]:
+            rewrite = self.replace_partitions if table.partition_by else self.replace
+            rewrite(table, reduce(self._scan(table, scattered)))
+
+    def adopt(self, table: Table, folder: str, mode: Mode) -> None:
+        """Make a folder of finished files on the store's file system a load, without copying."""
+        load = self._new_folder(table)
+        if folders.exists(self.spark, folder):
+            folders.move(self.spark, folder, load)
+        self._mark(load, mode, "")
+
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+        """Return the table as it is now. A table that was never written has no rows.
+
+        The condition `where` may also name the table's folder fields.
+        """
+        return self.read_by_load(table, where).drop(LOAD)
+
+    def read_by_load(self, table: Table, where: Column | None = None) -> DataFrame:
         """Return the table with a further column, `load`: the number of each row's load."""
-        live = self.live_folders(table)
-        if not live:
-            return no_rows(self.spark, table).withColumn(LOAD, F.lit(0))
-        reader = self.spark.read.schema(f"{table.schema}, {LOAD} int")
-        rows = reader.option("basePath", self._folder(table)).parquet(*live)
-        return rows.selectExpr(*table.columns, LOAD)
+        rows = self._scan(table, self.live_folders(table))
+        return (rows if where is None else rows.where(where)).selectExpr(*table.columns, LOAD)
+
+    def read_months_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Read only those monthly folders of `table` in which a `fecha` of `rows` lies."""
+        # The calendar bounds this list.
+        months = rows.selectExpr(FACT_MONTH.computed).dropna().distinct().collect()
+        listed = ", ".join(str(month) for (month,) in months) or "NULL"
+        return self.read(table, F.expr(f"{FACT_MONTH.name} IN ({listed})"))
 
     def read_batch(self, table: Table, label: str) -> DataFrame:
         """Return the table's rows that were stored under `label`."""
@@ -126,24 +158,18 @@ class TableStore:
 
     def live_folders(self, table: Table) -> list[str]:
         """List the folders whose Parquet files make up the table now."""
-        live: dict[str, list[str]] = {}
-        for load, partitions in self._written(table).items():
-            superseded = {
-                Mode.APPEND: [],
-                Mode.REPLACE: list(live),
-                Mode.REPLACE_PARTITIONS: list(partitions),
-                Mode.REPLACE_CURRENT: [f"{IS_CURRENT}=true"],
-            }[load.mode]
-            for partition in superseded:
-                live.pop(partition, None)
-            for partition, path in partitions.items():
-                live.setdefault(partition, []).append(path)
-        return [path for paths in live.values() for path in paths]
+        return [path for paths in self._live_partitions(table).values() for path in paths]
+
+    def dead_folders(self, table: Table) -> list[str]:
+        """List the folders of superseded or unfinished data, which the owner may expire."""
+        paths = {f"{self._folder(table)}/{path}" for path in self._data_folders(table, "*")}
+        return sorted(paths - set(self.live_folders(table)))
 
     def write_files(self, table: Table, rows: DataFrame, folder: str) -> None:
         """Write the data files of a load into its new folder."""
         typed = rows.selectExpr([field.taking(field.name) for field in table.fields])
-        typed.write.partitionBy(*table.partition_by).parquet(folder)
+        filed = typed.selectExpr("*", *(f.taking(f.computed) for f in table.folder_fields))
+        filed.write.partitionBy(*table.partition_by).parquet(folder)
 
     def commit(self, table: Table, rows: DataFrame, mode: Mode, label: str) -> None:
         """Write `rows` into a folder that no earlier attempt used, and then mark it as a load."""
@@ -151,21 +177,52 @@ class TableStore:
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
         if label and self.has_batch(table, label):
             return
-        attempts = folders.glob(self.spark, self._folder(table), f"{LOAD}=*")
-        folder = f"{self._folder(table)}/{LOAD}={max(map(_load_number, attempts), default=0) + 1}"
+        folder = self._new_folder(table)
         self.write_files(table, rows, folder)
+        self._mark(folder, mode, label)
+
+    def _new_folder(self, table: Table) -> str:
+        attempts = folders.glob(self.spark, self._folder(table), f"{LOAD}=*")
+        return f"{self._folder(table)}/{LOAD}={max(map(_load_number, attempts), default=0) + 1}"
+
+    def _mark(self, folder: str, mode: Mode, label: str) -> None:
         folders.create_file(self.spark, f"{folder}/{_MARKER}.{label}.{mode}")
 
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        stored = Table(table.name, (*table.fields, *table.folder_fields, Field(LOAD, "int")))
+        if not paths:
+            return no_rows(self.spark, stored)
+        reader = self.spark.read.schema(stored.schema)
+        return reader.option("basePath", self._folder(table)).parquet(*paths)
+
+    def _live_partitions(self, table: Table) -> dict[str, list[str]]:
+        live: dict[str, list[str]] = {}
+        for load, partitions in self._written(table).items():
+            superseded = {
+                Mode.REPLACE_PARTITIONS: list(partitions),
+                Mode.REPLACE_CURRENT: [f"{IS_CURRENT}=true"],
+            }.get(load.mode, [])
+            for partition in superseded:
+                live.pop(partition, None)
+            for partition, path in partitions.items():
+                live.setdefault(partition, []).append(path)
+        return live
+
     def _written(self, table: Table) -> dict[Load, dict[str, str]]:
-        """Map each committed load, oldest first, to the path of each partition that it wrote."""
-        loads = {load.number: load for load in self.loads(table)}
-        written: dict[Load, dict[str, str]] = {load: {} for load in loads.values()}
-        pattern = "/".join(f"{name}=*" for name in (LOAD, *table.partition_by))
-        for path in folders.glob(self.spark, self._folder(table), pattern):
-            if load := loads.get(_load_number(path)):
-                written[load][path.partition("/")[2]] = f"{self._folder(table)}/{path}"
+        """Map each load from the last full replacement on to the partitions that it wrote."""
+        loads = [load for load in self.loads(table) if load.mode is not Mode.CREATE]
+        since = max((load.number for load in loads if load.mode is Mode.REPLACE), default=0)
+        recent = {load.number: load for load in loads if load.number >= since}
+        written: dict[Load, dict[str, str]] = {load: {} for load in recent.values()}
+        for path in self._data_folders(table, f"{{{','.join(map(str, recent))}}}"):
+            load = recent[_load_number(path)]
+            written[load][path.partition("/")[2]] = f"{self._folder(table)}/{path}"
         return written
 
+    def _data_folders(self, table: Table, numbers: str) -> list[str]:
+        levels = [f"{LOAD}={numbers}", *(f"{name}=*" for name in table.partition_by)]
+        return folders.glob(self.spark, self._folder(table), "/".join(levels))
+
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
@@ -175,6 +232,21 @@ def open_store(spark: SparkSession, root: str | None = None) -> TableStore:
     return TableStore(spark, root or scratch_folder(spark, "tables"))
 
 
+def open_warehouse(spark: SparkSession, root: str) -> TableStore:
+    """Open the store at `root`, raising `FileNotFoundError` if it holds no warehouse."""
+    store = TableStore(spark, root)
+    store.require_any(WAREHOUSE_TABLES)
+    return store
+
+
+def grouped_by_folder(table: Table, rows: DataFrame) -> DataFrame:
+    """Regroup `rows` so that a small partition gets one file and a large one many tasks."""
+    if not table.partition_by:
+        return rows
+    filed = rows.withColumns({field.name: F.expr(field.computed) for field in table.folder_fields})
+    return filed.hint("rebalance", *table.partition_by)
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """Return an empty `table`, in a form that lets Spark drop the joins against it."""
     return spark.range(0).selectExpr([field.taking("NULL") for field in table.fields]).limit(0)

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantilla.functions.dates import completed_years
 from plantilla.functions.draws import DEFAULT_SEED, Draws
 from plantilla.generate.records import ABSENCE_TYPES, key_pool, review_score, with_absence_period
 from plantilla.generate.staff import (
-    GIVEN_NAMES,
     HIRE_DAYS,
     MANAGERS,
     employee_identity,
-    employee_numbers,
     salary_in_band,
 )
+from plantilla.model.periods import REPORT_PERIOD
 from plantilla.model.source import ABSENCES, COURSES, EMPLOYEES, POSITIONS
 from plantilla.operators.joins import lookup
 from plantilla.operators.numbering import number_rows
@@ -21,9 +21,16 @@ from plantilla.sources.exports import read_source, source_reader
 _DRAWS = Draws(DEFAULT_SEED, "empleado_id")
 
 
-def staff_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the numbers from which a synthetic staff as large as the real one is made."""
-    return employee_numbers(spark, _staff(spark, source_dir).count())
+def service_anniversaries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number each employee's completed years of service from 1, with the day that each ended."""
+    years = completed_years("fecha_contratacion", REPORT_PERIOD.last)
+    anniversary = F.add_months("fecha_contratacion", F.col("years") * 12).alias("anniversary")
+    return (
+        read_source(spark, source_dir, EMPLOYEES)
+        .where(years > 0)
+        .withColumn("years", F.explode(F.sequence(F.lit(1), years)))
+        .select("empleado_id", "years", anniversary)
+    )
 
 
 def synthetic_ids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,10 +53,10 @@ def synthetic_contacts(spark: SparkSession, source_dir: str) -> DataFrame:
     return _stand_ins(spark, source_dir, "email", "telefono")
 
 
-def name_list_positions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Show where in the name list each employee number falls, as the list starts over."""
-    position = F.pmod(F.col("employee_number") - 1, F.size(F.lit(GIVEN_NAMES))) + 1
-    return staff_numbers(spark, source_dir).withColumn("list_position", position)
+def surname_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the words in each employee's surnames."""
+    words = F.size(F.array_remove(F.split("apellidos", " "), "")).alias("surname_words")
+    return read_source(spark, source_dir, EMPLOYEES).select("empleado_id", words)
 
 
 def absence_type_positions(spark: SparkSession, source_dir: str) -> DataFrame:

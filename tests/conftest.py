@@ -11,6 +11,7 @@ from plantilla.session import build_session
 from plantilla.sources.store import TableStore
 from tests.builders import write_source
 from tests.odd_company import odd_company
+from tests.plan_checks import PlanCheckingStore
 
 
 @pytest.fixture(scope="session")
@@ -59,8 +60,8 @@ def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
 
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> TableStore:
-    """An empty store."""
-    return TableStore(spark, str(tmp_path / "store"))
+    """An empty store, which checks the plan of whatever is written to it."""
+    return PlanCheckingStore(spark, str(tmp_path / "store"))
 
 
 @pytest.fixture
@@ -72,6 +73,8 @@ def make_source(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample company of 2,500 employees."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,20 +1,19 @@
 """Checks on physical plans."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 from pyspark.sql import DataFrame
 
+from plantilla.model.schema import Table
+from plantilla.sources.store import TableStore
+
 _UNWANTED = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 _WINDOW_WITHOUT_KEY = re.compile(r"windowspecdefinition\((?:\w+#\w+ (?:ASC|DESC)|specifiedwindow)")
 
 
 def physical_plan(rows: DataFrame) -> str:
     """Return the plan as text. After an action on `rows`, it is the plan that really ran."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_distributed(rows: DataFrame) -> None:
@@ -22,3 +21,11 @@ def assert_distributed(rows: DataFrame) -> None:
     plan = physical_plan(rows)
     assert not _UNWANTED.search(plan), plan
     assert not _WINDOW_WITHOUT_KEY.search(plan), plan
+
+
+class PlanCheckingStore(TableStore):
+    """A store that holds the plan of every write to `assert_distributed`."""
+
+    def write_files(self, table: Table, rows: DataFrame, folder: str) -> None:
+        assert_distributed(rows)
+        super().write_files(table, rows, folder)

@@ -11,10 +11,14 @@ from plantilla.plans import (
     history,
     imports,
     marts,
+    publishing,
     rebuild,
     refresh,
+    repairs,
     serial_keys,
+    single_loads,
     source_tables,
+    staff_cost,
     staff_updates,
 )
 from plantilla.quality import audits, constraints, warehouse
@@ -24,7 +28,12 @@ from tests.comparison import assert_matches_sql
 from tests.plan_checks import assert_distributed
 
 JOBS = [
+    single_loads.load_warehouse_table,
+    publishing.publish_warehouse,
+    repairs.remove_reloaded_facts,
+    repairs.erase_departed_employees,
     refresh.refresh_warehouse,
+    staff_cost.fact_staff_cost,
     calendar.load_calendar,
     rebuild.scd2_offices,
     rebuild.scd2_departments,

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import date, datetime
 from itertools import combinations
 from random import Random
 from statistics import mean, median
@@ -15,6 +15,7 @@ from plantilla.model.warehouse import VALID_FROM, VALID_TO
 from plantilla.operators.components import connected_groups
 from plantilla.operators.cooccurrence import shared_holders
 from plantilla.operators.groups import top_with_ties
+from plantilla.operators.intervals import join_days_to_periods
 from plantilla.operators.joins import lookup
 from plantilla.operators.numbering import number_rows
 from plantilla.operators.ordering import (
@@ -193,3 +194,20 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(spark, configure):
     joined = lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").max("id", "count")
     assert len(joined.collect()) == 10_001
     assert "skew=true" in physical_plan(joined)
+
+
+def test_days_meet_each_period_that_includes_them_exactly_once(spark):
+    random, epoch = Random(0), date(1970, 1, 1).toordinal()
+
+    def day():
+        return date.fromordinal(epoch + round(random.choice([-1, 1]) * 2 ** random.uniform(0, 19)))
+
+    periods = [(n % 2, n, day(), day()) for n in range(80)] + [(0, 80, date.min, date.max)]
+    days = [(key, end) for key, _, *ends in periods for end in (*ends, day())]
+    found = join_days_to_periods(
+        spark.createDataFrame(days, "key int, day date"),
+        spark.createDataFrame(periods, "key int, number int, first date, last date"),
+        *("key", "day", "first", "last"),
+    )
+    expected = [(d, n) for k, d in days for key, n, a, b in periods if k == key and a <= d <= b]
+    assert sorted(found.select("day", "number").collect()) == sorted(expected)

@@ -14,9 +14,10 @@ from plantilla.model.source import (
     SHEETS,
 )
 from plantilla.operators.constraints import IntegrityError
+from plantilla.operators.writes import update_from
 from plantilla.plans.imports import import_sheets, read_quarantine
 from plantilla.plans.inserts import insert_values
-from plantilla.plans.source_tables import fill_database, rejects_of
+from plantilla.plans.source_tables import create_database, fill_database, rejects_of
 from plantilla.plans.staff_updates import MERGED_EMPLOYEES, merge_feed
 from plantilla.quality.constraints import constraint_summary
 from tests.builders import (
@@ -83,6 +84,7 @@ def test_rejections_cascade_with_reasons_and_a_second_fill_changes_nothing(store
         ausencias=[absence(1, "A"), absence(2, "B"), absence(3, "A", fecha_fin=date(2023, 1, 1))],
     )
     for _ in range(2):
+        create_database(store)
         fill_database(store, exports)
         assert values(store.read(EMPLOYEES), "empleado_id", "jefe_id") == [("A", None), ("F", "A")]
         assert values(store.read(ABSENCES), "ausencia_id", "dias_totales") == [(1, 2)]
@@ -134,6 +136,23 @@ def test_one_bad_row_refuses_its_whole_file(database):
     assert values(database.read(REVIEWS), "evaluacion_id", "calificacion") == [(1, Decimal(5))]
 
 
+def test_a_corrected_row_is_judged_again_but_a_loaded_one_is_not(database):
+    rows = [absence(0, "nobody"), absence(0, "A"), absence(0, "nobody")]
+    assert run_import(database, ABSENCES, rows) == ["reference", "loaded", "reference"]
+    rows[:2] = [absence(0, "A"), absence(0, "A", tipo_ausencia="edited")]
+    assert run_import(database, ABSENCES, rows) == ["loaded", "loaded", "reference"]
+    assert values(database.read(ABSENCES), "tipo_ausencia") == [("Enfermedad",)] * 3
+    assert values(read_quarantine(database, ABSENCES), "fila_id") == [(2,)]
+
+
+def test_correcting_its_bad_row_lets_a_refused_file_in(database):
+    rows = [review(0, "A", "A", "9"), review(0, "A", "A", "4")]
+    assert run_import(database, REVIEWS, rows, whole_files=True) == ["range", "file_refused"]
+    corrected = [review(0, "A", "A", "5")]
+    assert run_import(database, REVIEWS, corrected, whole_files=True) == ["loaded"] * 2
+    assert values(database.read(REVIEWS), "calificacion") == [(4,), (5,)]
+
+
 def test_taken_enrolment_pairs_are_skipped_and_never_update(database):
     rows = [enrolment("A", number, estado="Completada") for number in ("001", "2", " 02")]
     assert run_import(database, ENROLMENTS, rows) == ["exists", "loaded", "repeated"]
@@ -173,6 +192,18 @@ def test_an_insert_is_refused_whole_but_may_refer_to_its_own_rows(database):
     assert database.read(EMPLOYEES).count() == 3
 
 
+def test_older_faults_do_not_refuse_a_valid_insert(spark, database):
+    database.append(ABSENCES, to_frame(spark, ABSENCES, [absence(7, "nobody")]))
+    insert_values(database, ABSENCES, [absence(8, "A")], NOW)
+    assert database.read(ABSENCES).count() == 3
+
+
+def test_an_update_that_repeats_a_key_is_refused(spark):
+    updates = spark.range(2).selectExpr("0 AS id", "id AS value")
+    with pytest.raises(IntegrityError, match="repeated keys"):
+        update_from(spark.range(1).selectExpr("id", "id AS value"), updates, ["id"])
+
+
 def test_the_summary_counts_each_planted_violation_and_nothing_else(spark, make_source):
     source = make_source(
         **CATALOGS,

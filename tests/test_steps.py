@@ -44,10 +44,10 @@ STEPS = [
     dates.absence_lengths,
     dates.return_days,
     dates.effective_midnights,
-    generation.staff_numbers,
+    generation.service_anniversaries,
     generation.synthetic_ids,
     generation.synthetic_codes,
-    generation.name_list_positions,
+    generation.surname_counts,
     generation.absence_type_positions,
     generation.band_midpoints,
     generation.first_managers,

@@ -1,5 +1,6 @@
 """The rules of the calendar, dimension and fact loads, on a handful of rows."""
 
+import re
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -21,13 +22,8 @@ from plantilla.operators.constraints import IntegrityError
 from plantilla.operators.versions import several_current
 from plantilla.plans.calendar import extend_calendar
 from plantilla.plans.dimensions import close_missing, load_dimension
-from plantilla.plans.facts import Matching, load_facts
-from plantilla.plans.marts import (
-    ABSENCE_MART,
-    ABSENCE_SUMMARY,
-    merge_into_summary,
-    publish_absence_mart,
-)
+from plantilla.plans.facts import Matching, dated_records, load_facts, new_facts
+from plantilla.plans.marts import ABSENCE_SUMMARY, merge_into_summary, publish_absence_mart
 from plantilla.plans.refresh import Sources, refresh, refresh_store
 from plantilla.quality.warehouse import (
     check_warehouse_integrity,
@@ -36,6 +32,7 @@ from plantilla.quality.warehouse import (
 )
 from tests.builders import absence, change, employee, enrolment, review, to_frame
 from tests.failures import FailingStore
+from tests.plan_checks import assert_distributed, physical_plan
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 1) for month in (1, 2, 3))
 RISE = {"salario_actual": Decimal(250)}
@@ -132,6 +129,37 @@ class TestFacts:
         load_records(store, FACT_ABSENCES, absence(1, "A"), absence(2, "A"))
         load_records(store, FACT_ABSENCES, absence(1, "A"), absence(2, "A"), absence(3, "A"))
         assert store.read(FACT_ABSENCES).count() == 2
+        assert len(list(Path(store.root, FACT_ABSENCES.name).iterdir())) == 1
+
+    @pytest.mark.parametrize(
+        ("fact", "record"),
+        [
+            (FACT_ABSENCES, absence(1, "A")),
+            (FACT_REVIEWS, review(1, "A", "A")),
+            (FACT_TRAINING, enrolment("A", 1)),
+        ],
+    )
+    def test_a_reload_scans_the_months_of_its_source_once(self, store, configure, fact, record):
+        april, may = (record | {fact.dated_by: date(2023, month, 1)} for month in (4, 5))
+        load_staff(store, JANUARY, employee("A"))
+        load_records(store, fact, april, may)
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        source = to_frame(store.spark, fact.source, [may])
+        months = store.read_months_of(fact, dated_records(fact, source))
+        for matching in Matching:
+            facts = new_facts(fact, source, store.read(DIM_EMPLOYEE), months, matching)
+            assert_distributed(facts)
+            (scan,) = re.findall(r"FileScan.*periodo.*", physical_plan(facts))
+            assert re.search(r"PartitionFilters: [^]]*202305", scan)
+
+    def test_a_table_keeps_its_matching_and_refuses_the_other(self, store):
+        load_staff(store, JANUARY, employee("A"))
+        load_records(store, FACT_ABSENCES, absence(1, "A"), matching=Matching.NATURAL)
+        load_staff(store, FEBRUARY, employee("A", **RISE))
+        load_records(store, FACT_ABSENCES, absence(1, "A"), matching=None)
+        with pytest.raises(IntegrityError, match="natural matching"):
+            load_records(store, FACT_ABSENCES, absence(1, "A"), matching=Matching.VERSION)
+        assert store.read(FACT_ABSENCES).count() == 1
 
     @pytest.mark.parametrize(
         ("matching", "departments"), [(Matching.VERSION, ["D1", "D2"]), (Matching.NATURAL, ["D1"])]
@@ -246,19 +274,22 @@ class TestIntegrity:
 
 
 class TestPublishing:
-    def test_publishing_a_month_again_replaces_that_month_only(self, store):
+    def test_publishing_a_month_again_replaces_that_month_only(self, store, tmp_path):
         def in_may_and_june(kind):
             starts = (date(2023, 5, 1), date(2023, 6, 1))
             return [absence(1, "A", fecha_inicio=day, tipo_ausencia=kind) for day in starts]
 
         load_staff(store, JANUARY, employee("A"))
         load_records(store, FACT_ABSENCES, *in_may_and_june("early"))
-        publish_absence_mart(store)
+        mart = tmp_path / "mart"
+        publish_absence_mart(store, str(mart))
+        may_files = sorted(mart.glob("anio=2023/mes=5/*"))
         load_records(store, FACT_ABSENCES, *in_may_and_june("late"))
-        publish_absence_mart(store, [date(2023, 6, 15)])
-        assert sorted(row.mes for row in store.read(ABSENCE_MART).collect()) == [5, 6, 6]
-        months = sorted(Path(folder).parts[-2:] for folder in store.live_folders(ABSENCE_MART))
+        publish_absence_mart(store, str(mart), [date(2023, 6, 15)])
+        assert sorted(row.mes for row in store.spark.read.parquet(str(mart)).collect()) == [5, 6, 6]
+        months = sorted(folder.parts[-2:] for folder in mart.glob("*/*"))
         assert months == [("anio=2023", "mes=5"), ("anio=2023", "mes=6")]
+        assert sorted(mart.glob("anio=2023/mes=5/*")) == may_files
 
     def test_a_mistyped_year_is_summed_like_any_other(self, spark, store):
         early = absence(1, "A", fecha_inicio=date(224, 5, 8), fecha_fin=date(224, 5, 8))
