@@ -5,6 +5,7 @@ pairs is half of (the square of a sum - the sum of squares), so it takes linear
 """
 
 from collections.abc import Sequence
+from itertools import cycle, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -48,12 +49,11 @@ def fit_machine(
     random = np.random.default_rng(0)
     weights = np.zeros((1 + rank, width), np.float32)
     squares = np.full_like(weights, _INITIAL_SQUARES)
-    used = [np.unique(features.columns, return_inverse=True) for features, _ in batches]
-    for columns, _ in used:
-        weights[1:, columns] = random.normal(0, 0.01, (rank, len(columns)))
+    for features, _ in batches:
+        weights[1:, features.columns] = random.normal(0, 0.01, (rank, len(features.columns)))
 
-    for step in range(steps if batches else 0):
-        (features, labels), (columns, which) = batches[step % len(used)], used[step % len(used)]
+    for features, labels in islice(cycle(batches), steps):
+        columns, which = np.unique(features.columns, return_inverse=True)
         probabilities, terms, sums = _forward(weights, features)
         slopes = ((probabilities - labels) / len(labels))[features.rows] * features.values
         by_cell = [slopes, *(slopes * (sums[1:].take(features.rows, axis=1) - terms[1:]))]

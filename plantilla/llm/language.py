@@ -5,18 +5,20 @@ of the models calibrate how much worse than usual a text may fit before it is re
 differences in cross-entropy turn into probabilities.
 """
 
+import pickle
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantilla.llm.kneser_ney import CharacterModel, cross_entropies, fit_character_model
 from plantilla.llm.samples import labelled_sample
-from plantilla.llm.tasks import Columns, annotate, whole_text
+from plantilla.llm.tasks import Columns, annotate, map_groups, whole_text
+from plantilla.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
@@ -71,18 +73,19 @@ def fit_language_models(
         raise ValueError(f"cannot learn {count} languages")
     texts = docs.select("doc_id", whole_text())
     sample = labelled_sample(texts, labels, max_rows // count, max_bytes // count, per_label=True)
-    sample = sample.filter(pc.match_substring_regex(sample["text"], _LETTER))
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    lettered = sample.where(F.col("text").rlike(_LETTER))
+    sample = materialize(lettered.withColumn("spare", place % _CALIBRATE_ON_EVERY == 0))
 
-    names, language = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    place = np.arange(len(sample)) - np.searchsorted(language, language)
-    spare, texts = (place + 1) % _CALIBRATE_ON_EVERY == 0, sample["text"].combine_chunks()
-    learned = (texts.filter(~spare & (language == number)) for number in range(len(names)))
-    models = [fit_character_model(own_texts) for own_texts in learned]
-    if spare.sum() < _FEWEST_TO_CALIBRATE:
-        return LanguageModels(list(names), models, Calibration(np.zeros(len(names)), np.inf, 4.0))
-    entropies, lengths = cross_entropies(models, texts.filter(spare))
-    calibration = _calibrate(entropies, lengths, language[spare], false_rejections)
-    return LanguageModels(list(names), models, calibration)
+    def fit(group: pa.Table) -> Columns:
+        model = fit_character_model(group["text"].combine_chunks())
+        return [group["label"][0].as_py()], [pickle.dumps(model)]
+
+    fitted = map_groups(sample.where("NOT spare"), ["label"], fit, "label string, model binary")
+    models = {name: pickle.loads(model) for name, model in sorted(fitted.collect())}
+    uncalibrated = Calibration(np.zeros(len(models)), np.inf, 4.0)
+    languages = LanguageModels([*models], [*models.values()], uncalibrated)
+    return _calibrated(languages, sample.where("spare"), false_rejections)
 
 
 def identify_languages(docs: DataFrame, languages: LanguageModels) -> DataFrame:
@@ -111,6 +114,22 @@ def identify_languages(docs: DataFrame, languages: LanguageModels) -> DataFrame:
     return annotate(docs, measure, "lang_pred string, score double, accepted boolean")
 
 
+def _calibrated(
+    languages: LanguageModels, unseen: DataFrame, false_rejections: float
+) -> LanguageModels:
+    def measure(texts: pa.Array) -> Columns:
+        entropies, lengths = cross_entropies(languages.models, texts)
+        return entropies.tolist(), lengths
+
+    measured = annotate(unseen, measure, "entropies array<double>, length long")
+    rows = sorted(measured.select("entropies", "length", "label").collect())
+    if len(rows) < _FEWEST_TO_CALIBRATE:
+        return languages
+    entropies, lengths, labels = map(np.array, zip(*rows, strict=True))
+    truth = np.searchsorted(languages.names, labels)
+    return languages._replace(calibration=_calibrate(entropies, lengths, truth, false_rejections))
+
+
 def _calibrate(
     entropies: np.ndarray, lengths: np.ndarray, truth: np.ndarray, false_rejections: float
 ) -> Calibration:

@@ -4,7 +4,8 @@ Hashed words, statistics of a text's structure and hashed metadata all interact,
 learn that, say, many symbols are fine beside the words of code and junk beside those of prose.
 """
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
 from string import ascii_uppercase, digits, punctuation
 from typing import NamedTuple
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from plantilla.llm.arrays import owners, scramble
 from plantilla.llm.factorisation import FactorisationMachine, SparseRows, fit_machine
 from plantilla.llm.samples import labelled_sample
-from plantilla.llm.tasks import annotate, whole_text
+from plantilla.llm.tasks import Batches, Columns, annotate, map_batches, whole_text
 from plantilla.llm.texts import flat_bytes, split_words
 from plantilla.operators.joins import lookup
 
@@ -67,25 +68,21 @@ def fit_quality_model(
     """Learn `labels.quality`, 0 or 1, from the texts of the documents with the same `doc_id`.
 
     `metadata` are SQL expressions over `docs`, whose values count as categories, null included.
-    The model is fitted on a sample of at most `max_rows` labelled documents and `max_bytes` of
+    One task fits the model, on a sample of at most `max_rows` labelled documents and `max_bytes` of
     text. Other labels than 0 and 1 are ignored. Without any label, every score is 0.5.
     """
     marks = labels.where(F.col("quality").isin(0, 1)).selectExpr("doc_id", "quality AS label")
     present = lookup(marks, docs.select("doc_id").distinct(), "doc_id", "left_semi")
     features = docs.select("doc_id", whole_text(), _hashed_metadata(metadata))
     sample = labelled_sample(features, present, max_rows, max_bytes)
-    sample = sample.take(np.random.default_rng(0).permutation(len(sample))).combine_chunks()
-    batches = [batch for batch in sample.to_batches(_BATCH_ROWS) if len(batch)]
-    described = [_describe(batch["text"], batch["metadata"]) for batch in batches]
 
-    statistics = np.vstack([d.statistics for d in described] or [np.zeros(_STATISTICS)])
-    centre, scale = statistics.mean(axis=0), statistics.std(axis=0) + 0.05
-    examples = [
-        (_features(description, centre, scale), batch["label"].to_numpy())
-        for description, batch in zip(described, batches, strict=True)
-    ]
-    machine = fit_machine(examples, _HASHED + _STATISTICS + 1, rank, steps)
-    return QualityModel(machine, centre, scale, tuple(metadata))
+    def fit(batches: Batches) -> Iterator[Columns]:
+        yield [[pickle.dumps(_fit(batches, rank, steps))]]
+
+    shuffled = sample.repartition(1).sortWithinPartitions("draw")
+    fitted = map_batches(shuffled, fit, "model binary").collect()
+    parts = pickle.loads(fitted[0].model) if fitted else _fit([], rank, steps)
+    return QualityModel(*parts, tuple(metadata))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -103,6 +100,16 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return annotate(docs, measure, "score double", _hashed_metadata(model.metadata))
 
 
+def _fit(sample: Batches, rank: int, steps: int) -> tuple:
+    """Return a machine fitted to the rows, and the centre and scale of their statistics."""
+    batches = (batch for rows in sample for batch in pa.table(rows).to_batches(_BATCH_ROWS))
+    described = [(_describe(b["text"], b["metadata"]), np.array(b["label"])) for b in batches]
+    statistics = np.vstack([d.statistics for d, _ in described] or [np.zeros(_STATISTICS)])
+    centre, scale = statistics.mean(axis=0), statistics.std(axis=0) + 0.05
+    examples = [(_features(d, centre, scale), labels) for d, labels in described]
+    return fit_machine(examples, _HASHED + _STATISTICS + 1, rank, steps), centre, scale
+
+
 def _hashed_metadata(metadata: Sequence[str]) -> Column:
     hashes = (F.xxhash64(F.lit(sql), F.expr(sql).cast("string")) for sql in metadata)
     return F.array(*hashes).cast("array<long>").alias("metadata")
@@ -126,9 +133,9 @@ def _describe(texts: pa.Array, metadata: pa.ListArray) -> _Description:
     )
     hashed = SparseRows(
         height,
-        np.concatenate([rows, tag_rows]),
-        np.concatenate([2 * buckets, 2 * tags + 1]),
-        np.concatenate([np.sqrt(counts / n_words[rows]), tag_counts]),
+        np.concatenate([rows, tag_rows], dtype=np.int32),
+        np.concatenate([2 * buckets, 2 * tags + 1], dtype=np.int32),
+        np.concatenate([np.sqrt(counts / n_words[rows]), tag_counts], dtype=np.float32),
     )
 
     data, bounds = flat_bytes(texts)
@@ -162,7 +169,7 @@ def _features(description: _Description, centre: np.ndarray, scale: np.ndarray)
     rows, columns = np.indices(dense.shape).reshape(2, -1)
     return SparseRows(
         hashed.height,
-        np.concatenate([hashed.rows, rows]),
-        np.concatenate([hashed.columns, _HASHED + columns]),
-        np.concatenate([hashed.values, dense.ravel()]),
+        np.concatenate([hashed.rows, rows], dtype=np.int32),
+        np.concatenate([hashed.columns, _HASHED + columns], dtype=np.int32),
+        np.concatenate([hashed.values, dense.ravel()], dtype=np.float32),
     )

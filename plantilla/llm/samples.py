@@ -2,8 +2,6 @@
 
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +13,13 @@ _ROWS_PER_SHARE = 1_000
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, per_label: bool = False
-) -> pa.Table:
+) -> DataFrame:
     """Return up to `max_rows` whole texts of up to `max_bytes` together, in all or `per_label`.
 
     `labels` has `doc_id` and `label`, and `docs` has `doc_id`, `text` and any other features. The
-    result has their columns without `doc_id`, as distinct rows by label, whatever the layout.
-    Null ids and null labels take no part, and a repeated id counts with its lowest row and label.
+    result has their distinct rows without `doc_id`, and a `draw` by which to shuffle them. It does
+    not depend on the layout. Null ids and null labels take no part, and a repeated id counts with
+    its lowest row and label.
     """
     shares = ceil(max_rows / _ROWS_PER_SHARE)
     share = ["_share", "label"] if per_label else ["_share"]
@@ -36,6 +35,4 @@ def labelled_sample(
         .withColumn("_spent", spent)
         .where(F.col("_spent") <= max_bytes // shares)
     )
-    sample = affordable.select(*columns, F.xxhash64(*columns).alias("_digest")).toArrow()
-    _, distinct = np.unique(sample["_digest"].to_numpy(), return_index=True)
-    return sample.take(distinct).sort_by("label").select(columns)
+    return affordable.select(columns).distinct().withColumn("draw", F.xxhash64(*columns))

@@ -28,10 +28,12 @@ def sparse(matrix):
 def test_a_sample_keeps_its_bounds_and_its_rare_labels_in_any_layout(spark):
     docs = frame(spark, [(n, f"{n:010}") for n in range(300)] * 2)
     labels = frame(spark, [(n, int(n < 3)) for n in range(300)] * 2, "doc_id long, label int")
-    sample = labelled_sample(docs, labels, 20, 10_000, per_label=True)
-    assert sample["label"].to_pylist() == [0] * 20 + [1] * 3
-    assert sample == labelled_sample(docs.repartition(4), labels, 20, 10_000, per_label=True)
-    assert len(labelled_sample(docs, labels, 20, 75)) == 7
+    sample, again = (
+        sorted(labelled_sample(rows, labels, 20, 10_000, per_label=True).collect())
+        for rows in (docs, docs.repartition(4))
+    )
+    assert [row.label for row in sample] == [0] * 20 + [1] * 3 and sample == again
+    assert labelled_sample(docs, labels, 20, 75).count() == 7
 
 
 class TestQuality:
