@@ -76,17 +76,18 @@ def drop_near_duplicates(
     It has the group's lowest `doc_id`, or none if no row has one. Rows that share an id are told
     apart by their texts, and of repeated rows one stays.
     """
-    # A struct is never null, so a plain join on it can reuse the one shuffle of the texts.
-    key = F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key")
-    measured = _fingerprinted(docs.select(key, "text"), shingle_words)
-    order = [F.asc_nulls_last("key.doc_id"), "key.digest"]
+    # These are never null, so a plain join on them can reuse the one shuffle of the texts.
+    key = {"id": F.zeroifnull("doc_id"), "digest": F.xxhash64("text", F.isnull("doc_id"))}
+    measured = _fingerprinted(docs.select("doc_id", "text").withColumns(key), shingle_words)
+    order = [F.asc_nulls_last("doc_id"), "digest"]
     firsts = materialize(first_per_key(measured, ["fingerprint"], order))
     links = spanning_links(firsts.select("fingerprint"), max_distance)
     grouped = firsts.join(linked_groups(links, "fingerprint"), "fingerprint", "left")
     named = grouped.withColumn("group", F.coalesce("group", "fingerprint"))
     keepers = first_per_key(named, ["group"], order)
-    rows = first_per_key(docs.select(key, F.struct("*").alias("row")), ["key"], ["key"])
-    return rows.join(keepers, "key", "left_semi").select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), *(key[name].alias(name) for name in key))
+    distinct = first_per_key(rows, [*key], ["digest"])
+    return distinct.join(keepers, [*key], "left_semi").select("row.*")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
