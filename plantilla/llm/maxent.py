@@ -7,7 +7,8 @@ for Training Large Scale Neural Network Language Models" (2011):
 
 A word's ending gives its class. The commonest words of a class have a cell each, and the others
 share cells by their beginning, in proportion to their counts. Both softmaxes start from the unigram
-model and add one hashed row of weights per feature: bigram, trigram and two skip-grams.
+model and add one hashed row of weights per feature. The class sees the bigram, the trigram and two
+skip-grams. The cell, whose contexts are far sparser, sees the bigram and the nearer skip-gram.
 """
 
 from collections.abc import Iterator
@@ -27,10 +28,11 @@ SHAPES = WIDTH * _SHARED
 SHAPE_SHIFT = 65 - SHAPES.bit_length()
 END = np.uint64(0)
 
-_FEATURES = 4
+_CLASS_FEATURES, _CELL_FEATURES = 4, 2
 _BEFORE_TEXT = WIDTH * WIDTH
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_MAX_LOGIT = 30
+# Weights stay below this, so that odds cannot overflow.
+_MAX_WEIGHT = 15
 _TOKENS_AT_ONCE = 512
 _ONES = np.ones(WIDTH, np.float32)
 _ROW = np.dtype((np.void, _ONES.nbytes))
@@ -87,7 +89,7 @@ def lay_out_cells(keys: np.ndarray, masses: np.ndarray, shape_masses: np.ndarray
 
 def blank_weights(hash_bits: int) -> np.ndarray:
     """Return the weights at which the model is the unigram model."""
-    return np.zeros((2, _FEATURES, 2**hash_bits, WIDTH), np.float32)
+    return np.zeros((_CLASS_FEATURES + _CELL_FEATURES, 2**hash_bits, WIDTH), np.float32)
 
 
 def train(
@@ -99,25 +101,31 @@ def train(
     also keeps the rows of very common contexts from overshooting.
     """
     for softmax in _softmaxes(weights, cells, tokens, random.permutation(len(tokens.keys))):
-        for batch, values, odds, chosen in softmax.batches():
+        for batch, values, odds, chosen in softmax.batches(np.add):
+            np.exp(odds, out=odds)
             odds *= (rate / (odds @ _ONES))[:, None]
             odds.ravel()[chosen] -= rate
             values -= odds
             softmax.table.view(_ROW).put(softmax.rows[:, batch], values.view(_ROW))
+    weights.clip(-_MAX_WEIGHT, _MAX_WEIGHT, out=weights)
 
 
-def lifts(weights: np.ndarray, cells: Cells, tokens: Tokens) -> np.ndarray:
-    """Return log10 of each token's probability in its context over its unigram probability."""
+def lifts(factors: np.ndarray, cells: Cells, tokens: Tokens) -> np.ndarray:
+    """Return log10 of each token's probability in its context over its unigram probability.
+
+    `factors` are the exponentials of the weights, which makes the odds plain products.
+    """
     ratios = np.ones(len(tokens.keys))
-    for softmax in _softmaxes(weights, cells, tokens, slice(None)):
-        ratios /= np.exp(softmax.priors)[softmax.given, softmax.targets]
-        for batch, _, odds, chosen in softmax.batches():
+    for softmax in _softmaxes(factors, cells, tokens, slice(None)):
+        priors = np.exp(softmax.priors)
+        ratios /= priors[softmax.given, softmax.targets]
+        for batch, _, odds, chosen in softmax._replace(priors=priors).batches(np.multiply):
             ratios[batch] *= odds.take(chosen) / (odds @ _ONES)
-    return np.log10(ratios)
+    return np.log10(np.maximum(ratios, np.finfo(np.float32).tiny))
 
 
 class _Softmax(NamedTuple):
-    """One factor. Each token has a row of `priors`, one row of `table` per feature and a target."""
+    """One level. Each token has a row of `priors`, one row of `table` per feature and a target."""
 
     table: np.ndarray
     priors: np.ndarray
@@ -125,16 +133,15 @@ class _Softmax(NamedTuple):
     rows: np.ndarray
     targets: np.ndarray
 
-    def batches(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield a few tokens' weights, their odds and the targets' places in the flattened odds."""
+    def batches(self, combine: np.ufunc) -> Iterator[tuple]:
+        """Yield a slice of tokens, their rows, those combined, and the targets' places in that."""
         for start in range(0, len(self.targets), _TOKENS_AT_ONCE):
             batch = slice(start, start + _TOKENS_AT_ONCE)
             values = self.table.take(self.rows[:, batch], axis=0)
-            odds = self.priors.take(self.given[batch], axis=0)
+            combined = self.priors.take(self.given[batch], axis=0)
             for value in values:
-                odds += value
-            np.exp(np.minimum(odds, _MAX_LOGIT, out=odds), out=odds)
-            yield batch, values, odds, np.arange(0, odds.size, WIDTH) + self.targets[batch]
+                combine(combined, value, out=combined)
+            yield batch, values, combined, np.arange(0, combined.size, WIDTH) + self.targets[batch]
 
 
 def _softmaxes(
@@ -147,15 +154,17 @@ def _softmaxes(
     one, two, three = (
         np.where(place < back, _BEFORE_TEXT, np.roll(cell, back))[order] for back in (1, 2, 3)
     )
-    contexts = np.array([one, one << 16 | two, two, three]) * _MULTIPLIER
+    height = weights.shape[1]
+    contexts = np.array([one, two, one << 16 | two, three])
+    hashed = (contexts * _MULTIPLIER) >> (33 - height.bit_length())
     classes, slots = np.divmod(cell[order], WIDTH)
-    height = weights.shape[2]
-    hashed = contexts >> (33 - height.bit_length())
-    first_rows = np.arange(_FEATURES)[:, None] * height
-    factors = [(cells.class_logits, 0 * classes, classes), (cells.cell_logits, classes, slots)]
-    for table, (priors, given, targets) in zip(weights, factors, strict=True):
-        rows = first_rows + ((hashed + given) & (height - 1))
-        yield _Softmax(table.reshape(-1, WIDTH), priors, given.astype(np.intp), rows, targets)
+    for tables, priors, given, targets in (
+        (weights[:_CLASS_FEATURES], cells.class_logits, np.zeros_like(classes), classes),
+        (weights[_CLASS_FEATURES:], cells.cell_logits, classes, slots),
+    ):
+        first_rows = np.arange(len(tables))[:, None] * height
+        rows = first_rows + ((hashed[: len(tables)] + given) & (height - 1))
+        yield _Softmax(tables.reshape(-1, WIDTH), priors, given.astype(np.intp), rows, targets)
 
 
 def _shared_cells(keys: np.ndarray) -> np.ndarray:

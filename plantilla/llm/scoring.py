@@ -92,7 +92,8 @@ def score_documents(docs: DataFrame, model: CorpusModel) -> DataFrame:
     so they compare fairly. A null text is empty, repeated rows get equal scores, and columns named
     like the results are replaced.
     """
-    parts = model.frequent, np.log10(model.frequent_counts + 1.0), model.cells, model.weights
+    log_counts = np.log10(model.frequent_counts + 1.0)
+    parts = model.frequent, log_counts, model.cells, np.exp(model.weights)
     shared = docs.sparkSession.sparkContext.broadcast(parts)
     carried = docs.drop("text", "n_tokens", "n_known", "base_score", "score").columns
     texts = docs.select("text", F.struct(*(f"`{name}`" for name in carried)).alias("carried"))
@@ -159,11 +160,11 @@ def _score_frequent(
     frequent: HashTable,
     log_counts: np.ndarray,
     cells: maxent.Cells,
-    weights: np.ndarray,
+    factors: np.ndarray,
 ) -> Columns:
     """Sum up each text's frequent tokens, and list the others with their lifts."""
     tokens = maxent.tokenize(texts)
-    lifts, entries = maxent.lifts(weights, cells, tokens), frequent.get(tokens.keys)
+    lifts, entries = maxent.lifts(factors, cells, tokens), frequent.get(tokens.keys)
     known, unigram = entries != MISSING, np.zeros(len(entries))
     unigram[known] = log_counts[entries[known]]
     sums = [np.add.reduceat(terms, tokens.bounds[:-1]) for terms in (known, unigram, lifts * known)]

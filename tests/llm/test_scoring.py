@@ -42,19 +42,22 @@ def test_rare_tokens_score_through_the_join_as_they_would_by_broadcast(spark):
     rows = [*odd_rows(), (1, prose(Random(1), 100)), (2, prose(Random(2), 100, "bb"))]
     docs = with_clashes(frame(spark, rows), "score", "row", "rare", "n_tokens")
 
-    def scores(max_frequent):
-        model = fit_corpus_model(frame(spark, training), 1, hash_bits=8, max_frequent=max_frequent)
-        assert len(model.frequent_counts) <= max_frequent
-        return score_documents(docs, model).orderBy("doc_id").collect()
-
-    joined, broadcast = scores(100), scores(10**7)
+    few, every = (
+        fit_corpus_model(frame(spark, training), 1, hash_bits=8, max_frequent=most)
+        for most in (100, 10**7)
+    )
+    assert len(few.frequent_counts) <= 100 < len(every.frequent_counts) == few.vocabulary_size
+    joined, broadcast = (
+        score_documents(docs, model).orderBy("doc_id").collect()
+        for model in (few, every._replace(cells=few.cells, weights=few.weights))
+    )
     assert_same_rows(unigrams(joined), list(expected_unigrams(rows, training)))
     assert [row.score for row in joined] == pytest.approx([row.score for row in broadcast])
     assert {row.row for row in joined} == {"clash"}
 
 
 def test_word_order_matters_and_probabilities_never_sum_to_more_than_one(spark):
-    model = fit_corpus_model(frame(spark, [(n, "a b") for n in range(20_000)]), 1, hash_bits=8)
+    model = fit_corpus_model(frame(spark, [(n, "a b") for n in range(60_000)]), 1, hash_bits=8)
     tokens = ["", "a", "b", "unknown"]
     texts = {" ".join(f"{x} {y} {z}".split()) for x in tokens for y in tokens for z in tokens}
     docs = frame(spark, [(text, text) for text in texts], "said string, text string")
