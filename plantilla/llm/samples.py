@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantilla.operators.groups import first_per_key, top_per_key
+from plantilla.operators.joins import lookup
+from plantilla.sources.scratch import materialize
 
 # Up to this many rows per key, Spark applies a limit before the shuffle.
 _ROWS_PER_SHARE = 1_000
@@ -22,9 +24,15 @@ def labelled_sample(
     its lowest row and label.
     """
     shares = ceil(max_rows / _ROWS_PER_SHARE)
-    share = ["_share", "label"] if per_label else ["_share"]
-    draw, size = F.xxhash64("doc_id"), F.octet_length("text")
-    drawn = labels.dropna().withColumn("_share", F.pmod(draw, F.lit(shares)))
+    share, draw, size = ["_stratum", "_share"], F.xxhash64("doc_id"), F.octet_length("text")
+    marked = labels.dropna().withColumn("_stratum", F.col("label") if per_label else F.lit(0))
+    # Only low draws can win, so a few times `max_rows` ids are ranked however many there are.
+    sizes = marked.groupBy("_stratum").agg(F.approx_count_distinct("doc_id").alias("_ids"))
+    drawn = (
+        lookup(marked, materialize(sizes), "_stratum")
+        .where((draw / 2.0**64 + 0.5) * F.col("_ids") <= 2 * max_rows + _ROWS_PER_SHARE)
+        .withColumn("_share", F.pmod(draw, F.lit(shares)))
+    )
     chosen = top_per_key(drawn.distinct(), share, [draw, "label"], max_rows // shares).drop("place")
 
     columns = ["label", *(name for name in docs.columns if name != "doc_id")]
