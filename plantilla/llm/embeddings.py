@@ -24,6 +24,7 @@ from plantilla.sources.scratch import materialize
 MIN_COSINE = 0.98
 
 _CELL = ["label", "width", "pivot"]
+_DIGEST = ["digest_high", "digest_low"]
 _VALUES_AT_ONCE = 2**20
 # Pivots are broadcast, so only this many of their coordinates are kept. Any point is a valid pivot.
 _PIVOT_WIDTH = 2_048
@@ -49,10 +50,10 @@ def near_duplicate_vectors(
     A label uses one pivot per `cell_size` vectors, up to `max_pivots`. Cells that outgrow that size
     are cut into tiles that all meet, so neither number changes the result.
     """
-    rows = vectors.select("vec_id", "label", "embedding", _is_usable().alias("usable"))
-    usable, same = rows.where("usable"), ["label", "embedding"]
+    same = ["label", "embedding"]
     points = materialize(
-        usable.groupBy(same)
+        vectors.where(_is_usable())
+        .groupBy(same)
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumn("point", F.monotonically_increasing_id())
     )
@@ -70,20 +71,29 @@ def near_duplicate_vectors(
     names = linked.groupBy("group").agg(F.min("first_id").alias("group_id"))
     outcomes = lookup(linked, names, "group").select("point", "partners", "group_id")
     per_point = points.join(outcomes, "point", "left").select(
-        *same,
+        *_digest(),
         (F.zeroifnull("partners") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("group_id", "first_id").alias("component_id"),
     )
-    compared = lookup(usable, per_point, same).select("vec_id", "n_links", "component_id")
-    alone = rows.where(~F.col("usable")).select("vec_id", F.lit(0), "vec_id")
-    kept = (F.col("vec_id") == F.col("component_id")).eqNullSafe(True)
-    return compared.union(alone).withColumn("kept", kept)
+    component_id = F.coalesce("component_id", "vec_id")
+    return lookup(vectors.select("vec_id", *_digest()), per_point, _DIGEST, "left").select(
+        "vec_id",
+        F.zeroifnull("n_links").alias("n_links"),
+        component_id.alias("component_id"),
+        (F.col("vec_id") == component_id).eqNullSafe(True).alias("kept"),
+    )
+
+
+def _digest() -> list[Column]:
+    """Return 128 bits by which a row finds its point, so that its vector need not travel."""
+    identity = [F.isnull("label"), "label", F.size("embedding"), "embedding"]
+    return [F.xxhash64(F.lit(half), *identity).alias(half) for half in _DIGEST]
 
 
 def _is_usable() -> Column:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
-    return (F.col("label").isNotNull() & finite & has_direction).eqNullSafe(True)
+    return F.col("label").isNotNull() & finite & has_direction
 
 
 def _cells(points: DataFrame, radius: float, cell_size: int, max_pivots: int) -> DataFrame:
@@ -108,7 +118,8 @@ def _cells(points: DataFrame, radius: float, cell_size: int, max_pivots: int) ->
 
 def _choose_pivots(points: DataFrame, count: int) -> np.ndarray:
     """Order a few vectors farthest first, so that any leading pivots are well spread."""
-    drawn = points.orderBy(F.xxhash64("embedding")).limit(2 * count)
+    fraction = min((3 * count + 50) / max(points.count(), 1), 1.0)
+    drawn = points.sample(fraction, seed=0).orderBy(F.xxhash64("point")).limit(2 * count)
     drawn = drawn.select(F.slice("embedding", 1, _PIVOT_WIDTH)).toArrow().column(0)
     width = pc.max(pc.list_value_length(drawn)).as_py() or 1
     candidates = np.zeros((len(drawn), width))
