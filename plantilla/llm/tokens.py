@@ -1,8 +1,8 @@
 """Tokenizing by pre-token, so that the library encodes each distinct one once per worker.
 
-A pre-token here is a word with the white space before it. No token of a supported vocabulary
-reaches across the start of one, so a text's ids are those of its pre-tokens in a row. Pre-tokens
-are recognised by their 64-bit hash.
+A pre-token here is a word with the white space before it, or the punctuation after one. No token
+of a supported vocabulary reaches across the start of a pre-token, so a text's ids are those of its
+pre-tokens in a row. Pre-tokens are recognised by their 64-bit hash.
 """
 
 import os
@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -25,14 +26,18 @@ from plantilla.llm.texts import SPACE, Spans, flat_bytes, surround
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Texts on which a vocabulary must give the same ids whole and by pre-token.
-_PROBES = ["One  of the\n\n  two's 12 .\n", " a \t b\r\nc  d▁ e   ", "\n", " "]
+_PROBES = ["One,  of the.\n\n  two's 12 .\n", " a \t b\r\nc  d▁ e   ", "\n", " "]
 
 
 class Vocabulary(NamedTuple):
-    """The content of a `tokenizers` file (.json) or a `sentencepiece` file (.model)."""
+    """The content of a `tokenizers` file (.json) or a `sentencepiece` file (.model).
+
+    `loose_marks` are the punctuation marks that follow no ASCII letter in any token.
+    """
 
     suffix: str
     content: bytes
+    loose_marks: str
 
 
 def read_vocabulary(path: str) -> Vocabulary:
@@ -41,10 +46,14 @@ def read_vocabulary(path: str) -> Vocabulary:
     A tokenizer that merges or tidies white space across words is refused.
     """
     file = Path(os.environ.get(FOLDER_VARIABLE, ""), path)
-    vocabulary = Vocabulary(file.suffix, file.read_bytes())
+    content = file.read_bytes()
+    tokens = _library(file.suffix, content).tokens()
+    attached = {mark for token in tokens for mark in re.findall("[A-Za-z]([.,])", token)}
+    vocabulary = Vocabulary(file.suffix, content, "".join(sorted({".", ","} - attached)))
     encoder = CachingEncoder(vocabulary, capacity=1_024)
-    whole = chain.from_iterable(map(encoder.library.encode_text, _PROBES))
-    if encoder.library.spans_words() or encoder.ids(pa.array(_PROBES))[0].tolist() != list(whole):
+    whole = list(chain.from_iterable(map(encoder.library.encode_text, _PROBES)))
+    spans_words = any(re.search(r"\S[ \n]", token) for token in tokens)
+    if spans_words or encoder.ids(pa.array(_PROBES))[0].tolist() != whole:
         raise ValueError(f"the tokens of {path} cannot be found word by word")
     return vocabulary
 
@@ -59,9 +68,9 @@ class _JsonTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def spans_words(self) -> bool:
+    def tokens(self) -> list[str]:
         ids = [[number] for number in range(self._tokenizer.get_vocab_size())]
-        return any(re.search(r"\S[ \n]", token) for token in self._tokenizer.decode_batch(ids))
+        return self._tokenizer.decode_batch(ids, skip_special_tokens=False)
 
     def encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -76,9 +85,9 @@ class _PieceTokenizer:
         self._line_break = len(self.encode_text("\n"))
         self.lead = "" if self._processor.normalize("a") == "a" else " "
 
-    def spans_words(self) -> bool:
+    def tokens(self) -> list[str]:
         pieces = self._processor.id_to_piece(list(range(len(self._processor))))
-        return any(re.search("[^▁]▁|.\n|\n.", piece, re.DOTALL) for piece in pieces)
+        return [piece.replace("▁", " ") for piece in pieces]
 
     def encode_text(self, text: str) -> list[int]:
         return self._processor.encode(text)
@@ -89,29 +98,36 @@ class _PieceTokenizer:
         return [ids[self._line_break :] for ids in encoded]
 
 
+def _library(suffix: str, content: bytes) -> _JsonTokenizer | _PieceTokenizer:
+    libraries = {".json": _JsonTokenizer, ".model": _PieceTokenizer}
+    if suffix not in libraries:
+        raise ValueError(f"a tokenizer file ends in {' or '.join(libraries)}")
+    return libraries[suffix](content)
+
+
 class CachingEncoder:
     """A tokenizer that remembers up to `capacity` pre-tokens, and starts over when it is full."""
 
     _IDS_PER_ENTRY = 6
 
     def __init__(self, vocabulary: Vocabulary, capacity: int = 2**21) -> None:
-        libraries = {".json": _JsonTokenizer, ".model": _PieceTokenizer}
-        if vocabulary.suffix not in libraries:
-            raise ValueError(f"a tokenizer file ends in {' or '.join(libraries)}")
-        self.library = libraries[vocabulary.suffix](vocabulary.content)
+        self.library = _library(vocabulary.suffix, vocabulary.content)
+        self._openers = list(f" \n{vocabulary.loose_marks}".encode())
         self._capacity = capacity
         self._clear()
 
     def pre_tokens(self, texts: pa.Array) -> Spans:
-        """Cut texts before each space or line break that follows anything but white space."""
+        """Cut texts where a space or line break ends a word, or a loose mark follows a letter."""
         led = pc.if_else(pc.equal(texts, ""), "", surround(texts, self.library.lead, ""))
         data, text_bounds = flat_bytes(led)
-        breaks = (data[1:] == SPACE) | (data[1:] == ord("\n"))
-        cuts = np.flatnonzero(breaks & (data[:-1] > SPACE)) + 1
+        cuts = np.flatnonzero(np.any([data[1:] == byte for byte in self._openers], axis=0)) + 1
+        last, two_before, three_before = (data.take(cuts - back, mode="clip") for back in (1, 2, 3))
         # All other white space, and the mark that stands for a space, starts with these bytes.
-        two_before, three_before = (data.take(cuts - back, mode="clip") for back in (2, 3))
+        doubtful = (two_before == 0xC2) | np.isin(three_before, (0xE1, 0xE2, 0xE3))
+        ends_word = (last > SPACE) & ~doubtful
+        ends_letter = np.isin(last, list(ascii_letters.encode()))
         starts_here = np.zeros(len(data) + 1, bool)
-        starts_here[cuts[(two_before != 0xC2) & ~np.isin(three_before, (0xE1, 0xE2, 0xE3))]] = True
+        starts_here[cuts[np.where(data[cuts] > SPACE, ends_letter, ends_word)]] = True
         starts_here[text_bounds] = True
         edges = np.flatnonzero(starts_here)
         return Spans(data, edges[:-1], np.diff(edges), np.searchsorted(edges, text_bounds))

@@ -18,7 +18,7 @@ from tests.comparison import assert_same_rows, query
 from tests.llm.corpus import frame, odd_rows, prose, with_clashes
 from tests.plan_checks import physical_plan
 
-SCRAPS = [*" \n\t\r\x0b\x1c\x85  　▁", "  ", *"a1.;é漢😀", "'s", "the", "<s>"]
+SCRAPS = [*" \n\t\r\x0b\x1c\x85  　▁", "  ", *"a1.,;é漢😀", "'s", "the", "<s>"]
 AWKWARD = st.lists(st.sampled_from([*SCRAPS, "<|endoftext|>"]), max_size=25).map("".join)
 
 
