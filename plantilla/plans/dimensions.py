@@ -51,6 +51,7 @@ def load_dimension(
         opened = opening.rows.withColumn(surrogate, F.col(surrogate) + highest_key)
         kept = close_versions(current, opened.select(key), load_time)
         store.replace_current(dimension, kept.unionByName(conform(opened, dimension, load_time)))
+        store.compact(dimension)
 
 
 def close_missing(

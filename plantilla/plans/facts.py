@@ -13,7 +13,7 @@ from plantilla.operators.constraints import IntegrityError
 from plantilla.operators.groups import last_per_key
 from plantilla.operators.joins import lookup, union_all
 from plantilla.sources.scratch import materialize
-from plantilla.sources.store import LOAD, TableStore, grouped_by_folder
+from plantilla.sources.store import LOAD, Mode, TableStore, grouped_by_folder
 
 
 class Matching(StrEnum):
@@ -51,8 +51,8 @@ def load_facts(
         facts = materialize(facts.select([name for name in fact.columns if name not in fact.key]))
         if facts.isEmpty():
             return
-        latest = store.read(fact, F.col(LOAD) == store.loads(fact)[-1].number)
-        highest_id = latest.agg(F.zeroifnull(F.max("hecho_id"))).scalar()
+        highest_id = _highest_id(store, fact)
+        store.compact(fact)
     else:
         facts, highest_id = new_facts(fact, records, versions, None, matching), F.lit(0)
     fact_id = highest_id + 1 + F.monotonically_increasing_id()
@@ -145,6 +145,12 @@ def read_facts(
     return lookup(store.read(fact, where), versions, "emp_sk")
 
 
+def _highest_id(store: TableStore, fact: Fact) -> Column:
+    """Find the highest id in the last load that numbered rows, or where compaction moved it."""
+    last = max(load.number for load in store.loads(fact) if load.mode != Mode.REPLACE_PARTITIONS)
+    return store.read(fact, F.col(LOAD) >= last).agg(F.zeroifnull(F.max("hecho_id"))).scalar()
+
+
 def _not_stored(
     fact: Fact, records: DataFrame, versions: DataFrame, stored: DataFrame, matching: Matching
 ) -> DataFrame:

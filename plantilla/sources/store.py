@@ -25,6 +25,7 @@ from plantilla.sources import folders
 from plantilla.sources.scratch import scratch_folder
 
 LOAD = "load"
+MAX_LOADS = 16
 
 _MARKER = "_COMMITTED"
 _LABEL = re.compile(r"[A-Za-z0-9_-]*")
@@ -97,11 +98,13 @@ class TableStore:
         self.commit(table, rows, Mode.REPLACE_CURRENT, label)
 
     def compact(
-        self, table: Table, reduce: Callable[[DataFrame], DataFrame], max_loads: int = 1
+        self, table: Table, reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """Rewrite, through `reduce`, the partitions that lie in more than `max_loads` loads."""
+        """Rewrite, through `reduce`, the partitions that lie in more than `MAX_LOADS` loads."""
+        if len(self.loads(table)) <= MAX_LOADS:
+            return
         live = self._live_partitions(table).values()
-        if scattered := [path for paths in live if len(paths) > max_loads for path in paths]:
+        if scattered := [path for paths in live if len(paths) > MAX_LOADS for path in paths]:
             rewrite = self.replace_partitions if table.partition_by else self.replace
             rewrite(table, reduce(self._scan(table, scattered)))
 

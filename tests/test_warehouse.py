@@ -152,6 +152,14 @@ class TestFacts:
             (scan,) = re.findall(r"FileScan.*periodo.*", physical_plan(facts))
             assert re.search(r"PartitionFilters: [^]]*202305", scan)
 
+    def test_only_a_month_that_many_loads_touched_is_compacted(self, store, monkeypatch):
+        monkeypatch.setattr("plantilla.sources.store.MAX_LOADS", 1)
+        load_staff(store, JANUARY, employee("A"))
+        for day in (date(2023, 5, 1), date(2023, 5, 2), date(2023, 4, 3)):
+            load_records(store, FACT_ABSENCES, absence(1, "A", fecha_inicio=day))
+        assert [day.day for (day,) in stored(store, FACT_ABSENCES, "fecha")] == [1, 2, 3]
+        assert len(store.live_folders(FACT_ABSENCES)) == 2
+
     def test_a_table_keeps_its_matching_and_refuses_the_other(self, store):
         load_staff(store, JANUARY, employee("A"))
         load_records(store, FACT_ABSENCES, absence(1, "A"), matching=Matching.NATURAL)
