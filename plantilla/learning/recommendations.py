@@ -22,6 +22,9 @@ SHRINKAGE = 5
 _PAIR = list(ENROLMENTS.key)
 # Scores are summed as whole numbers of this unit, which add up the same in any order.
 _UNIT = 1e-12
+# What a course gives itself. It outweighs all else, so a course that is taken is never offered.
+_TAKEN = -(2**62)
+_LANES = [f"lane_{number}" for number in range(32)]
 
 
 def recommend_courses(enrolments: DataFrame, count: int) -> DataFrame:
@@ -34,11 +37,13 @@ def recommend_courses(enrolments: DataFrame, count: int) -> DataFrame:
     """
     taken = materialize(enrolments.select(_PAIR))
     popularity = taken.groupBy("capacitacion_id").count()
-    liked, ranking = concurrently(
+    rules, ranking = concurrently(
         taken.sparkSession,
-        lambda: materialize(_best_neighbours(taken, count)),
+        lambda: materialize(_rules(taken)),
         lambda: number_rows(popularity, [F.desc("count"), "capacitacion_id"], "rank").rows,
     )
+    best = _best_scores(taken, materialize(_banded(rules, ranking)), count)
+    liked = materialize(lookup(best, ranking.drop("count"), "rank"))
     candidates = union_all([liked, _fillers(taken, liked, ranking, count)])
     order = [F.desc("score"), "rank", "capacitacion_id"]
     return top_per_key(candidates, ["empleado_id"], order, count).select(
@@ -63,8 +68,8 @@ def course_recommendations(
     return recommend_courses(lookup(training, mandatory, "capacitacion_id", "left_anti"), count)
 
 
-def _best_neighbours(taken: DataFrame, count: int) -> DataFrame:
-    """Return up to `count` untaken courses per employee that have a positive `score`."""
+def _rules(taken: DataFrame) -> DataFrame:
+    """Return the `score` that each course gives every `neighbour` with which it shares a taker."""
     both_ways = F.array(
         [
             F.struct(
@@ -75,24 +80,44 @@ def _best_neighbours(taken: DataFrame, count: int) -> DataFrame:
             for own, other in ("ab", "ba")
         ]
     )
-    rules = materialize(shared_holders(taken, *_PAIR, minimum=1).select(F.inline(both_ways)))
-    linked = rules.select("capacitacion_id").distinct()
-    # A course also points at itself, without a score, which marks it as taken.
-    pointers = union_all([rules, linked.withColumn("neighbour", F.col("capacitacion_id"))])
-    # An employee has at most one row per linked course. Gathering those before they multiply lets
-    # the scores be summed and ranked without ever being shuffled. The partitions are about to grow,
-    # so their number is fixed rather than left to be coalesced.
+    return shared_holders(taken, *_PAIR, minimum=1).select(F.inline(both_ways))
+
+
+def _banded(rules: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Put a course's scores for neighbours of adjoining rank side by side, in one row per `band`.
+
+    Adding a row of lanes costs little more than adding one score. Empty bands have no row.
+    """
+    ranks = ranking.select(F.col("capacitacion_id").alias("neighbour"), "rank")
+    own = ranks.selectExpr("neighbour AS capacitacion_id", "neighbour", f"{_TAKEN} AS score")
+    lane = F.col("rank") % len(_LANES)
+    scores = (F.when(lane == number, F.col("score")).otherwise(0) for number in range(len(_LANES)))
+    return (
+        lookup(union_all([rules, own]), ranks, "neighbour")
+        .groupBy("capacitacion_id", (F.col("rank") - lane).alias("band"))
+        .agg(*(F.sum(score).alias(name) for score, name in zip(scores, _LANES, strict=True)))
+    )
+
+
+def _best_scores(taken: DataFrame, bands: DataFrame, count: int) -> DataFrame:
+    """Return the `rank` of up to `count` untaken courses per employee with a positive `score`."""
+    # An employee has at most one row per course. Gathering those before they multiply lets the
+    # scores be summed and ranked without ever being shuffled. The partitions are about to grow, so
+    # their number is fixed rather than left to be coalesced.
+    sums = (
+        taken.repartition(shuffle_partitions(taken.sparkSession), "empleado_id")
+        .transform(lookup, bands, "capacitacion_id")
+        .groupBy("empleado_id", "band")
+        .agg(F.array([F.sum(name) for name in _LANES]).alias("scores"))
+    )
+    # The best few scores can only lie in the bands with the best few maxima.
     scores = (
-        lookup(taken, linked, "capacitacion_id", "left_semi")
-        .repartition(shuffle_partitions(taken.sparkSession), "empleado_id")
-        .transform(lookup, pointers, "capacitacion_id")
-        .groupBy("empleado_id", F.col("neighbour").alias("capacitacion_id"))
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("taken"))
-        .where(~F.col("taken"))
-        .drop("taken")
+        top_per_key(sums, ["empleado_id"], [F.array_max("scores").desc(), "band"], count)
+        .select("empleado_id", "band", F.posexplode("scores").alias("lane", "score"))
+        .where(F.col("score") > 0)
+        .select("empleado_id", (F.col("band") + F.col("lane")).alias("rank"), "score")
     )
-    order = [F.desc("score"), "capacitacion_id"]
-    return top_per_key(scores, ["empleado_id"], order, count).drop("place")
+    return top_per_key(scores, ["empleado_id"], [F.desc("score"), "rank"], count).drop("place")
 
 
 def _fillers(taken: DataFrame, liked: DataFrame, ranking: DataFrame, count: int) -> DataFrame:
