@@ -3,6 +3,7 @@
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 from pyspark.sql import SparkSession
@@ -58,6 +59,24 @@ def many_partitions(configure: Callable[[dict[str, str]], None]) -> None:
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output every second, as it does when a host is lost."""
+    environment = spark.sparkContext._jsc.sc().env()
+    host = environment.blockManager().blockManagerId().host()
+    finished = Event()
+
+    def lose() -> None:
+        while not finished.wait(1):
+            environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    thread = Thread(target=lose)
+    thread.start()
+    yield
+    finished.set()
+    thread.join()
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> TableStore:
     """An empty store, which checks the plan of whatever is written to it."""

@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta
 from decimal import Decimal
 from random import Random
-from threading import Event, Thread
 
 import pytest
 
@@ -32,24 +31,6 @@ def lopsided_dir(tmp_path_factory):
     return write_source(tmp_path_factory.mktemp("lopsided"), tables)
 
 
-@pytest.fixture
-def losing_shuffles(spark):
-    """Make Spark forget all shuffle output every second, as it does when a host is lost."""
-    environment = spark.sparkContext._jsc.sc().env()
-    host = environment.blockManager().blockManagerId().host()
-    finished = Event()
-
-    def lose():
-        while not finished.wait(1):
-            environment.mapOutputTracker().removeOutputsOnHost(host)
-
-    thread = Thread(target=lose)
-    thread.start()
-    yield
-    finished.set()
-    thread.join()
-
-
 @pytest.mark.usefixtures("many_partitions", "losing_shuffles")
 @pytest.mark.parametrize("job", [surrogate_keys, backfill_employee_history, salary_changes])
 def test_the_result_survives_lost_shuffle_output(spark, lopsided_dir, job):
