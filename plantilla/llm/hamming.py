@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from plantilla.llm.arrays import bounds_of, owners, ranges, scramble, slices_within, unite
 from plantilla.llm.tasks import Batches, Columns, map_batches, sum_over_tasks
+from plantilla.sources.scratch import materialize
 
 BITS = 64
 
@@ -86,7 +87,10 @@ def spanning_links(
     )
     meetings = probes.join(members, ["part", "key", "tile"]).select("probes", "members")
     promising = meetings.where(F.array_max("probes") > F.array_min("members"))
-    return map_batches(promising, lambda rows: _verify(rows, max_distance), "high long, low long")
+    links = map_batches(promising, lambda rows: _verify(rows, max_distance), "high long, low long")
+    # A task that runs again may choose other stars. Writing them keeps one attempt's as a whole,
+    # where a shuffle could mix two and lose a connection.
+    return materialize(links)
 
 
 def group_correlated_bits(correlation: np.ndarray, parts: int) -> list[Bits]:

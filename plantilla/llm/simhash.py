@@ -74,7 +74,7 @@ def drop_near_duplicates(
     """Keep exactly one row of each group of near duplicates, with all of its columns.
 
     It has the group's lowest `doc_id`, or none if no row has one. Rows that share an id are told
-    apart by their texts, and of repeated rows one stays.
+    apart by their texts and then by their other values, and of repeated rows one stays.
     """
     # These are never null, so a plain join on them can reuse the one shuffle of the texts.
     key = {"id": F.zeroifnull("doc_id"), "digest": F.xxhash64("text", F.isnull("doc_id"))}
@@ -86,7 +86,7 @@ def drop_near_duplicates(
     named = grouped.withColumn("group", F.coalesce("group", "fingerprint"))
     keepers = first_per_key(named, ["group"], order)
     rows = docs.select(F.struct("*").alias("row"), *(key[name].alias(name) for name in key))
-    distinct = first_per_key(rows, [*key], ["digest"])
+    distinct = first_per_key(rows, [*key], [F.col("row").cast("string")])
     return distinct.join(keepers, [*key], "left_semi").select("row.*")
 
 

@@ -38,6 +38,7 @@ def sequence_lengths(pieces):
     return list(filled.values())
 
 
+@pytest.mark.usefixtures("losing_shuffles")
 def test_the_sample_corpus_packs_close_to_the_lower_bound(spark, sample_dir):
     pieces = jobs.packed_pieces(spark, sample_dir).collect()
     expected = expected_pieces(query(sample_dir, "SELECT doc_id, text FROM documents"), 1_024)

@@ -25,6 +25,7 @@ def test_the_sample_corpus_is_grouped_as_by_brute_force(spark, sample_dir):
     assert_same_rows(jobs.simhash_groups(spark, sample_dir).collect(), in_hex)
 
 
+@pytest.mark.usefixtures("losing_shuffles")
 def test_odd_rows_are_grouped_and_keep_their_other_columns(spark):
     docs = with_clashes(frame(spark, odd_rows()), "fingerprint", "Component_ID", "group")
     found = near_duplicate_groups(docs).collect()
