@@ -213,8 +213,9 @@ def table_sizes(store: TableStore) -> DataFrame:
 
     names = F.explode(F.lit([table.name for table in WAREHOUSE_TABLES])).alias("table_name")
     listed = store.spark.range(1, numPartitions=1).select(names)
+    tables = concurrently(store.spark, *(partial(marked, table) for table in WAREHOUSE_TABLES))
     return (
-        union_all([listed, *map(marked, WAREHOUSE_TABLES)])
+        union_all([listed, *tables])
         .groupBy("table_name")
         .agg(F.count("closed").alias("rows_total"), F.count_if("closed").alias("closed_total"))
     )

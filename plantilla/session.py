@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Even a small load writes a file per month, which several tasks do sooner than one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A load has a folder per month, and listing a few years of them does not merit a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Loads and iterative jobs repeat more generated classes than the default cache holds.
