@@ -37,6 +37,7 @@ def near_duplicate_vectors(
     min_cosine: float = MIN_COSINE,
     cell_size: int = 2_048,
     max_pivots: int = 2_048,
+    slice_size: int = 4_096,
 ) -> DataFrame:
     """Link the rows that have the same `label` and an `embedding` within `min_cosine`.
 
@@ -47,8 +48,8 @@ def near_duplicate_vectors(
     or non-finite number. Vectors of different lengths never link. Repeated rows are linked to each
     other. A row without an id links like any other, but is never kept. Other columns are ignored.
 
-    A label uses one pivot per `cell_size` vectors, up to `max_pivots`. Cells that outgrow that size
-    are cut into tiles that all meet, so neither number changes the result.
+    A label uses one pivot per `cell_size` vectors, up to `max_pivots`. A task compares two slices
+    of a cell at a time, each of about `slice_size` at most. None of the three changes the result.
     """
     same = ["label", "embedding"]
     points = materialize(
@@ -58,7 +59,7 @@ def near_duplicate_vectors(
         .withColumn("point", F.monotonically_increasing_id())
     )
     cells = _cells(points, sqrt(2 - 2 * min_cosine), cell_size, max_pivots)
-    tiles = _tiles(points.select("point", "copies", "embedding"), cells, cell_size)
+    tiles = _tiles(points.select("point", "copies", "embedding"), cells, slice_size)
     schema = "high long, low long, partners long"
     found = materialize(
         map_groups(tiles, [*_CELL, "first", "last"], lambda tile: _join(tile, min_cosine), schema)
@@ -154,16 +155,28 @@ def _place(rows: pa.RecordBatch, pivots: np.ndarray, radius: float) -> Iterator[
         yield *placed.columns, np.full(len(row), width), cell, cell == home[row]
 
 
-def _tiles(points: DataFrame, cells: DataFrame, cell_size: int) -> DataFrame:
-    """Cut each cell into slices, and send each point to the tiles where its slice meets another."""
-    sizes = cells.groupBy(_CELL).agg(F.ceil(F.count("*") / cell_size).alias("slices"))
+def _tiles(points: DataFrame, cells: DataFrame, slice_size: int) -> DataFrame:
+    """Cut each cell into slices, and send each point to the tiles where its slice meets another.
+
+    Visitors are sliced apart from residents and meet only them, so a cell's traffic grows with the
+    number of its visitors and not with its square. Their first slice needs no tiles of its own: it
+    joins those in which a slice of residents meets itself.
+    """
+    resident, home_slices, guest_slices = map(F.col, ("resident", "home_slices", "guest_slices"))
+    sizes = cells.groupBy(_CELL).agg(
+        F.ceil(F.count_if(resident) / slice_size).alias("home_slices"),
+        F.greatest(F.ceil(F.count_if(~resident) / slice_size), F.lit(1)).alias("guest_slices"),
+    )
+    draw = F.pmod(F.xxhash64("point"), F.when(resident, home_slices).otherwise(guest_slices))
+    met = home_slices + F.when(resident, guest_slices - 1).otherwise(0)
+    own = F.when(resident, draw).when(draw == 0, F.col("other")).otherwise(home_slices + draw - 1)
     return (
-        lookup(cells, sizes, _CELL)
+        lookup(cells, sizes.where(home_slices > 0), _CELL)
         .join(points, "point")
-        .withColumn("slice", F.pmod(F.xxhash64("point"), "slices"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+        .withColumn("slice", own)
         .withColumns({"first": F.least("slice", "other"), "last": F.greatest("slice", "other")})
-        .drop("slices", "other")
+        .drop("home_slices", "guest_slices", "other")
     )
 
 

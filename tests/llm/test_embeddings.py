@@ -5,7 +5,7 @@ import pytest
 
 from plantilla.definitions import sql_definition
 from plantilla.llm import jobs
-from plantilla.llm.embeddings import near_duplicate_vectors
+from plantilla.llm.embeddings import _tiles, near_duplicate_vectors
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.brute_force import lowest_reachable
 from tests.llm.corpus import frame, with_clashes
@@ -25,7 +25,7 @@ def test_links_across_cells_and_tiles_are_each_counted_once(spark):
     expected = zip(ids, linked.sum(axis=1) - 1, groups, np.equal(ids, groups), strict=True)
 
     rows = frame(spark, zip(ids, vectors.tolist(), labels.tolist(), strict=True), VECTORS)
-    found = near_duplicate_vectors(rows, cell_size=25, max_pivots=12)
+    found = near_duplicate_vectors(rows, cell_size=25, max_pivots=12, slice_size=10)
     assert_same_rows(found.collect(), list(expected))
 
 
@@ -41,7 +41,14 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     expected += [(4, 3, 3, False), (4, 3, 3, False), (3, 3, 3, True), (None, 3, 3, False)]
 
     vectors = with_clashes(frame(spark, rows, VECTORS), "point", "kept", "usable")
-    assert_same_rows(near_duplicate_vectors(vectors, cell_size=2).collect(), expected)
+    assert_same_rows(near_duplicate_vectors(vectors, cell_size=2, slice_size=2).collect(), expected)
+
+
+def test_visitors_travel_only_to_the_residents_of_a_cell(spark):
+    points = spark.range(1_010).toDF("point")
+    cells = points.selectExpr("*", "1 label", "2 width", "0 pivot", "point < 10 resident")
+    sent = _tiles(points, cells, slice_size=10).groupBy("resident").count()
+    assert dict(sent.collect()) == {False: 1_000, True: 10 * 100}
 
 
 def test_no_vectors_give_no_rows(spark):
