@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from plantilla.llm.arrays import bounds_of, hash_spans, owners, ranges
 from plantilla.llm.hamming import spanning_links
+from plantilla.llm.links import components
 from plantilla.llm.tasks import annotate
 from plantilla.llm.texts import split_words
-from plantilla.operators.components import linked_groups
 from plantilla.operators.groups import first_per_key
 from plantilla.operators.joins import lookup
 from plantilla.sources.scratch import materialize
@@ -59,13 +59,13 @@ def near_duplicate_groups(
     rows = _fingerprinted(docs.drop("component_id"), shingle_words)
     prints = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = spanning_links(prints.select("fingerprint"), max_distance)
-    linked = materialize(linked_groups(links, "fingerprint").join(prints, "fingerprint"))
+    linked = materialize(components(links, "fingerprint").join(prints, "fingerprint"))
     names = linked.groupBy("group").agg(F.min("first_id").alias("group_id"))
     renamed = lookup(linked, names, "group").select("fingerprint", "group_id")
-    components = prints.join(renamed, "fingerprint", "left").select(
+    per_print = prints.join(renamed, "fingerprint", "left").select(
         "fingerprint", F.coalesce("group_id", "first_id").alias("component_id")
     )
-    return lookup(rows, components, "fingerprint")
+    return lookup(rows, per_print, "fingerprint")
 
 
 def drop_near_duplicates(
@@ -82,7 +82,7 @@ def drop_near_duplicates(
     order = [F.asc_nulls_last("doc_id"), "digest"]
     firsts = materialize(first_per_key(measured, ["fingerprint"], order))
     links = spanning_links(firsts.select("fingerprint"), max_distance)
-    grouped = firsts.join(linked_groups(links, "fingerprint"), "fingerprint", "left")
+    grouped = firsts.join(components(links, "fingerprint"), "fingerprint", "left")
     named = grouped.withColumn("group", F.coalesce("group", "fingerprint"))
     keepers = first_per_key(named, ["group"], order)
     rows = docs.select(F.struct("*").alias("row"), *(key[name].alias(name) for name in key))
