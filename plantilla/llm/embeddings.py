@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantilla.llm.arrays import slices_within, unite
+from plantilla.llm.links import components
 from plantilla.llm.tasks import Batches, Columns, map_batches, map_groups
-from plantilla.operators.components import linked_groups
 from plantilla.operators.joins import lookup
 from plantilla.sources.scratch import materialize
 
@@ -67,7 +67,7 @@ def near_duplicate_vectors(
 
     partners = found.groupBy(F.col("high").alias("point")).agg(F.sum("partners").alias("partners"))
     linked = materialize(
-        linked_groups(found, "point").join(partners, "point").join(points.drop(*same), "point")
+        components(found, "point").join(partners, "point").join(points.drop(*same), "point")
     )
     names = linked.groupBy("group").agg(F.min("first_id").alias("group_id"))
     outcomes = lookup(linked, names, "group").select("point", "partners", "group_id")
