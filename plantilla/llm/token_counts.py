@@ -16,20 +16,22 @@ from plantilla.llm.tasks import Batches, Columns, annotate, map_batches, text_ch
 from plantilla.llm.tokens import Vocabulary, read_vocabulary, worker_encoder
 
 _SCOUTS = 4
-_SCOUTED_DOCUMENTS = 20_000
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = 2**18) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, table_size: int = 2**18, scouted_rows: int = 20_000
+) -> DataFrame:
     """Add to every row its text's `n_bytes` in UTF-8 and its `n_tokens`.
 
     No begin or end token is added, and special strings in a text are treated as the library does
     by default. A null text is empty, repeated rows get equal counts, and columns named like the
-    results are replaced. The broadcast table has at most `table_size` entries. What it holds
-    affects the speed, never a count.
+    results are replaced. The broadcast table has at most `table_size` entries, taken from about
+    `scouted_rows` random documents. What it holds affects the speed, never a count.
     """
     context = docs.sparkSession.sparkContext
     vocabulary = read_vocabulary(tokenizer_path)
-    shared = context.broadcast((vocabulary, _frequent_lengths(docs, vocabulary, table_size)))
+    lengths = _frequent_lengths(docs, vocabulary, table_size, scouted_rows)
+    shared = context.broadcast((vocabulary, lengths))
 
     def measure(texts: pa.Array) -> Columns:
         encoder, frequent = worker_encoder(shared.value[0]), shared.value[1]
@@ -43,7 +45,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = 2**18)
     return annotate(docs, measure, "n_bytes long, n_tokens long")
 
 
-def _frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, table_size: int) -> HashTable:
+def _frequent_lengths(
+    docs: DataFrame, vocabulary: Vocabulary, table_size: int, scouted_rows: int
+) -> HashTable:
     """Have a few tasks nominate the pre-tokens that are common in randomly drawn documents."""
 
     def nominate(batches: Batches) -> Iterator[Columns]:
@@ -55,7 +59,7 @@ def _frequent_lengths(docs: DataFrame, vocabulary: Vocabulary, table_size: int)
             tally = _most_seen(np.hstack([tally, found]), table_size)
         yield list(tally)
 
-    fraction = min(_SCOUTED_DOCUMENTS / max(docs.count(), 1), 1.0)
+    fraction = min(scouted_rows / max(docs.count(), 1), 1.0)
     drawn = docs.sample(fraction, seed=0).select(whole_text()).repartition(_SCOUTS)
     nominated = map_batches(drawn, nominate, "hash long, length long, seen long").toArrow()
     hashes, lengths, _ = _most_seen(np.array([c.to_numpy() for c in nominated.columns]), table_size)
