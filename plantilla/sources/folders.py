@@ -1,10 +1,13 @@
 """The few file operations that DataFrames lack, on any file system that Spark can read."""
 
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_WILDCARD = re.compile(r"[\\*?\[\]{}]")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at `path`."""
@@ -13,8 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """List what matches `pattern` inside `folder`, as sorted paths relative to `folder`."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    """List what matches `pattern` inside `folder`, as sorted paths relative to `folder`.
+
+    The name of `folder` is taken literally, even if it looks like a pattern.
+    """
+    literal = _WILDCARD.sub(r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal}/{pattern}")
     depth = pattern.count("/") + 1
     # The paths are joined inside the JVM, since a call per path would cost more than the listing.
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(

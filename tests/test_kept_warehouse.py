@@ -117,6 +117,15 @@ def test_publishing_keeps_what_it_replaces_and_refuses_a_foreign_folder(spark, t
         publish(spark.range(1), str(tmp_path))
 
 
+@pytest.mark.parametrize("name", ["reports[2024]", "reports{old}"])
+def test_a_foreign_folder_is_refused_even_if_its_name_looks_like_a_pattern(spark, tmp_path, name):
+    (folder := tmp_path / name).mkdir()
+    (folder / "notes.txt").touch()
+    with pytest.raises(FileExistsError):
+        publish(spark.range(1), str(folder))
+    assert (folder / "notes.txt").exists()
+
+
 def test_later_reports_replace_the_earlier_ones(spark, source, tmp_path):
     totals = report_on_warehouse(spark, source, str(tmp_path), [JANUARY, FEBRUARY]).collect()
     found = {(row.load_ts.month, row.report_name): row[2:] for row in totals}
