@@ -24,12 +24,11 @@ def labelled_sample(
     its lowest row and label.
     """
     shares = ceil(max_rows / _ROWS_PER_SHARE)
-    share, draw, size = ["_stratum", "_share"], F.xxhash64("doc_id"), F.octet_length("text")
-    marked = labels.dropna().withColumn("_stratum", F.col("label") if per_label else F.lit(0))
+    share = ["label", "_share"] if per_label else ["_share"]
+    draw, size = F.xxhash64("doc_id"), F.octet_length("text")
     # Only low draws can win, so a few times `max_rows` ids are ranked however many there are.
-    sizes = marked.groupBy("_stratum").agg(F.approx_count_distinct("doc_id").alias("_ids"))
     drawn = (
-        lookup(marked, materialize(sizes), "_stratum")
+        _with_id_counts(labels.dropna(), per_label)
         .where((draw / 2.0**64 + 0.5) * F.col("_ids") <= 2 * max_rows + _ROWS_PER_SHARE)
         .withColumn("_share", F.pmod(draw, F.lit(shares)))
     )
@@ -44,3 +43,11 @@ def labelled_sample(
         .where(F.col("_spent") <= max_bytes // shares)
     )
     return affordable.select(columns).distinct().withColumn("draw", F.xxhash64(*columns))
+
+
+def _with_id_counts(labels: DataFrame, per_label: bool) -> DataFrame:
+    """Add `_ids`, the approximate number of different ids, in all or `per_label`."""
+    ids = F.approx_count_distinct("doc_id").alias("_ids")
+    if per_label:
+        return lookup(labels, materialize(labels.groupBy("label").agg(ids)), "label")
+    return labels.withColumn("_ids", F.lit(labels.agg(ids).first()[0]))

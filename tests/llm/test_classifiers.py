@@ -14,7 +14,7 @@ from plantilla.llm.quality import fit_quality_model, score_quality
 from plantilla.llm.samples import labelled_sample
 from tests.comparison import query
 from tests.llm.corpus import TEXTS, frame, junk, odd_rows, prose, with_clashes
-from tests.plan_checks import physical_plan
+from tests.plan_checks import assert_distributed, physical_plan
 
 LABELS = "doc_id long, quality int"
 WITH_LANG = f"{TEXTS}, lang string"
@@ -36,6 +36,13 @@ def test_a_sample_keeps_its_bounds_and_its_rare_labels_in_any_layout(spark):
     assert labelled_sample(docs, labels, 20, 75).count() == 7
 
 
+@pytest.mark.parametrize("per_label", [False, True])
+def test_a_sample_is_drawn_without_a_cross_join(spark, per_label):
+    docs = frame(spark, [(n, f"{n}") for n in range(10)])
+    labels = frame(spark, [(n, n % 2) for n in range(10)], "doc_id long, label int")
+    assert_distributed(labelled_sample(docs, labels, 4, 100, per_label))
+
+
 class TestQuality:
     def test_the_linear_time_score_is_the_sum_over_all_pairs(self):
         random = np.random.default_rng(0)
