@@ -1,9 +1,10 @@
 """Near-duplicate vectors, by an exact range join on the unit sphere.
 
 A cosine of at least t is a distance of at most r = sqrt(2 - 2t). Every vector lives in the cell of
-its nearest pivot. By the triangle inequality, a neighbour in another cell is possible only if the
-border between the two cells is within r, so the vector visits just those cells. Each cell is then
-joined on its own, and every pair is compared in at most one place.
+its nearest pivot. If two neighbours live in different cells, the triangle inequality bounds the sum
+of their distances to the border between those by r, so one of them is within r / 2 of it. A vector
+therefore visits just the cells whose border is that near. Each cell is then joined on its own.
+Where both ends of a pair visit each other's cell, it counts in the earlier cell alone.
 """
 
 from collections.abc import Iterator
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantilla.llm.arrays import slices_within, unite
+from plantilla.llm.arrays import bounds_of, slices_within, unite
 from plantilla.llm.links import components
 from plantilla.llm.tasks import Batches, Columns, map_batches, map_groups
 from plantilla.operators.joins import lookup
@@ -98,7 +99,10 @@ def _is_usable() -> Column:
 
 
 def _cells(points: DataFrame, radius: float, cell_size: int, max_pivots: int) -> DataFrame:
-    """List the cells that each point lives in or visits."""
+    """List the cells that each point lives in or visits, with the pivot of its `home`.
+
+    In its own cell, a point also has its `earlier_visits`: the lower pivots whose cells it visits.
+    """
     wanted = F.least(F.ceil(F.count("*") / cell_size), F.lit(max_pivots))
     labels = materialize(points.groupBy("label").agg(wanted.alias("pivots")))
     most = labels.agg(F.max("pivots")).first()[0] or 0
@@ -112,7 +116,10 @@ def _cells(points: DataFrame, radius: float, cell_size: int, max_pivots: int) ->
                 yield from _place(rows, _resized(pivots.value, width), radius)
 
     label_type = points.schema["label"].dataType.simpleString()
-    schema = f"point long, label {label_type}, width int, pivot int, resident boolean"
+    schema = (
+        f"point long, label {label_type}, width int, pivot int,"
+        " resident boolean, home int, earlier_visits array<int>"
+    )
     sized = lookup(points.select("point", "label", "embedding"), labels, "label")
     return materialize(map_batches(sized, place, schema))
 
@@ -141,7 +148,7 @@ def _resized(vectors: np.ndarray, width: int) -> np.ndarray:
 
 
 def _place(rows: pa.RecordBatch, pivots: np.ndarray, radius: float) -> Iterator[Columns]:
-    """Find each vector's cell and the earlier cells whose border is within `radius` of it."""
+    """Find each vector's cell and the others whose border is within half of `radius` of it."""
     numbers, width, squares = np.arange(len(pivots)), pivots.shape[1], (pivots**2).sum(axis=1)
     for part in slices_within(np.full(len(rows), len(pivots) + width), _VALUES_AT_ONCE):
         some = rows[part]
@@ -149,10 +156,13 @@ def _place(rows: pa.RecordBatch, pivots: np.ndarray, radius: float) -> Iterator[
         nearness[numbers >= some["pivots"].to_numpy()[:, None]] = -np.inf
         home = nearness.argmax(axis=1)
         gaps = np.sqrt(np.maximum(squares[home, None] + squares - 2 * pivots[home] @ pivots.T, 0))
-        near_border = nearness.max(axis=1)[:, None] - nearness <= radius * gaps + _SLACK
-        row, cell = np.nonzero(near_border & (numbers <= home[:, None]))
+        near_border = nearness.max(axis=1)[:, None] - nearness <= radius / 2 * gaps + _SLACK
+        row, cell = np.nonzero(near_border)
+        resident, earlier = cell == home[row], cell < home[row]
+        counts = np.bincount(row[earlier], minlength=len(some))
+        visits = pa.ListArray.from_arrays(bounds_of(counts[row] * resident), cell[earlier])
         placed = some.select(["point", "label"]).take(row)
-        yield *placed.columns, np.full(len(row), width), cell, cell == home[row]
+        yield *placed.columns, np.full(len(row), width), cell, resident, home[row], visits
 
 
 def _tiles(points: DataFrame, cells: DataFrame, slice_size: int) -> DataFrame:
@@ -183,9 +193,11 @@ def _tiles(points: DataFrame, cells: DataFrame, slice_size: int) -> DataFrame:
 def _join(tile: pa.Table, min_cosine: float) -> Columns:
     """Count each point's partners in one tile, and link it to the lowest point it reaches there."""
     tile = tile.sort_by("point")
-    point, copies, resident, slice_of = (
-        tile[name].to_numpy() for name in ("point", "copies", "resident", "slice")
+    point, copies, resident, home, slice_of = (
+        tile[name].to_numpy() for name in ("point", "copies", "resident", "home", "slice")
     )
+    earlier = tile["earlier_visits"].combine_chunks()
+    visits = _visit_keys(earlier.value_parent_indices().to_numpy(), earlier.flatten().to_numpy())
     vectors = _matrix(tile["embedding"].combine_chunks())
     norms = np.linalg.norm(vectors, axis=1)
     partners, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
@@ -199,7 +211,8 @@ def _join(tile: pa.Table, min_cosine: float) -> Columns:
             cosines = vectors[some] @ guest_vectors / np.outer(norms[some], norms[guests])
             row, column = np.nonzero(cosines >= min_cosine)
             left, right = some[row], guests[column]
-            once = (left < right) | ~resident[right]
+            once, across = left < right, ~resident[right]
+            once[across] = ~np.isin(_visit_keys(left[across], home[right[across]]), visits)
             left, right = left[once], right[once]
             np.add.at(partners, left, copies[right])
             np.add.at(partners, right, copies[left])
@@ -208,6 +221,10 @@ def _join(tile: pa.Table, min_cosine: float) -> Columns:
     return point[linked], point[roots[linked]], partners[linked]
 
 
+def _visit_keys(rows: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    return (rows.astype(np.int64) << 32) | pivots
+
+
 def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return _scaled(vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1))
 

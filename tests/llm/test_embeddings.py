@@ -1,11 +1,12 @@
 """The range join on embeddings against all pairs."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plantilla.definitions import sql_definition
 from plantilla.llm import jobs
-from plantilla.llm.embeddings import _tiles, near_duplicate_vectors
+from plantilla.llm.embeddings import _place, _tiles, near_duplicate_vectors
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.brute_force import lowest_reachable
 from tests.llm.corpus import frame, with_clashes
@@ -44,6 +45,28 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     assert_same_rows(near_duplicate_vectors(vectors, cell_size=2, slice_size=2).collect(), expected)
 
 
+def test_a_vector_visits_a_cell_only_from_within_half_the_radius_of_its_border():
+    offsets = np.array([-0.19, -0.11, -0.09, 0.09, 0.11, 0.19])
+    vectors = np.column_stack([offsets, np.sqrt(1 - offsets**2)]).tolist()
+    rows = {"point": range(6), "label": [1] * 6, "embedding": vectors, "pivots": [2] * 6}
+    (placed,) = _place(pa.record_batch(rows), np.array([[-1.0, 0], [1, 0]]), radius=0.2)
+    point, *_, resident, _, earlier_visits = placed
+    assert point.filter(~resident).to_pylist() == [2, 3]
+    assert earlier_visits.filter(resident).to_pylist() == [[], [], [], [0], [], []]
+
+
+def test_pairs_at_the_threshold_are_found_across_the_borders_of_many_cells(spark):
+    planes = np.linalg.qr(np.random.default_rng(1).normal(size=(1_000, 16, 2))).Q
+    cosines = np.resize([0.98 + 1e-9, 0.98 + 1e-9, 0.98 - 1e-9], (len(planes), 1))
+    turned = cosines * planes[..., 0] + np.sqrt(1 - cosines**2) * planes[..., 1]
+    vectors = np.vstack([planes[..., 0], turned])
+    expected = (vectors @ vectors.T >= 0.98).sum(axis=1) - 1
+
+    rows = frame(spark, [(n, vector, 1) for n, vector in enumerate(vectors.tolist())], VECTORS)
+    found = near_duplicate_vectors(rows, cell_size=40).select("vec_id", "n_links")
+    assert dict(found.collect()) == dict(enumerate(expected)) and expected.sum() == 2 * 667
+
+
 def test_visitors_travel_only_to_the_residents_of_a_cell(spark):
     points = spark.range(1_010).toDF("point")
     cells = points.selectExpr("*", "1 label", "2 width", "0 pivot", "point < 10 resident")
