@@ -11,7 +11,7 @@ from plantilla.operators.constraints import IntegrityError, require_key
 from plantilla.operators.numbering import number_rows
 from plantilla.operators.versions import close_versions, new_or_changed
 from plantilla.operators.writes import conform
-from plantilla.sources.scratch import materialize
+from plantilla.sources.scratch import materialize, materialize_bucketed
 from plantilla.sources.store import TableStore
 
 
@@ -21,6 +21,7 @@ def load_dimension(
     source: DataFrame,
     load_time: datetime,
     keys_checked: bool = False,
+    buckets: int = 1,
 ) -> None:
     """Bring `dimension` in line with `source`, in one all-or-nothing write.
 
@@ -31,6 +32,7 @@ def load_dimension(
 
     Args:
         keys_checked: Whether the caller has made sure of the source's keys, which saves a pass.
+        buckets: In how many buckets `source` lies by its key. The current versions then do too.
 
     Raises:
         IntegrityError: If a source key is null or repeated, or the history is later than the load.
@@ -40,6 +42,8 @@ def load_dimension(
     key, surrogate = dimension.natural_key, dimension.surrogate_key
     versions = store.read(dimension)
     current = versions.where(IS_CURRENT)
+    if buckets > 1 and store.was_written(dimension):
+        current = materialize_bucketed(current, [key], buckets)
     incoming = source.select(key, *dimension.tracked, *dimension.carried)
     changed = new_or_changed(incoming, current, key, dimension.tracked)
     highest_key, opening = concurrently(

@@ -4,11 +4,12 @@ from collections.abc import Sequence
 from datetime import datetime
 from enum import StrEnum, auto
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantilla.functions.dates import instant
 from plantilla.model.warehouse import DIM_EMPLOYEE, IS_CURRENT, VALID_FROM, Fact
+from plantilla.operators.buckets import Bucketed, bucketed
 from plantilla.operators.constraints import IntegrityError
 from plantilla.operators.groups import last_per_key
 from plantilla.operators.joins import lookup, union_all
@@ -31,7 +32,7 @@ class Matching(StrEnum):
 def load_facts(
     store: TableStore,
     fact: Fact,
-    records: DataFrame,
+    records: DataFrame | Bucketed,
     versions: DataFrame,
     matching: Matching | None = None,
 ) -> None:
@@ -40,13 +41,16 @@ def load_facts(
     Equal records within one load all enter, while a twin that comes in a later load does not.
     Stored facts never change, only the months that `records` fall in are read, and a reload that
     finds nothing new writes nothing. `versions` is the employee dimension, loaded beforehand.
+    Several loads can share `records` that come from `by_employee`.
 
     Nothing refers to `hecho_id`, so it only needs to be unique and above the stored ids. Allowing
     gaps spares the largest tables a global sort.
     """
     matching = settle_matching(store, fact, matching)
+    if not isinstance(records, Bucketed):
+        records = by_employee(fact, records)
     if store.was_written(fact):
-        stored = store.read_months_of(fact, dated_records(fact, records))
+        stored = store.read_months_of(fact, dated_records(fact, records.rows))
         facts = new_facts(fact, records, versions, stored, matching)
         facts = materialize(facts.select([name for name in fact.columns if name not in fact.key]))
         if facts.isEmpty():
@@ -55,29 +59,38 @@ def load_facts(
         store.compact(fact)
     else:
         facts, highest_id = new_facts(fact, records, versions, None, matching), F.lit(0)
+    if records.count == 1:
+        facts = grouped_by_folder(fact, facts)
     fact_id = highest_id + 1 + F.monotonically_increasing_id()
-    numbered = grouped_by_folder(fact, facts).withColumn("hecho_id", fact_id)
-    store.append(fact, numbered, matching_label(store, fact, matching))
+    store.append(fact, facts.withColumn("hecho_id", fact_id), matching_label(store, fact, matching))
+
+
+def by_employee(fact: Fact, records: DataFrame) -> Bucketed:
+    """Bucket the dated `records` by employee, with the columns that a load of `fact` uses."""
+    used = {"empleado_id", "evaluador_id", fact.dated_by, fact.known_from, *fact.columns}
+    narrow = records.select([name for name in records.columns if name in used])
+    return bucketed(narrow.where(F.isnotnull(fact.dated_by)), "empleado_id")
 
 
 def new_facts(
     fact: Fact,
-    records: DataFrame,
+    records: DataFrame | Bucketed,
     versions: DataFrame,
     stored: DataFrame | None,
     matching: Matching,
 ) -> DataFrame:
     """Bind the dated `records` to current employee `versions` and drop those already `stored`."""
-    dated = dated_records(fact, records)
-    if stored is None:
-        facts = bind_employee(dated, versions)
-    elif fact.has_twins:
-        # Only what identifies a record is compared. The few new identities then fetch their twins.
-        identity = ["empleado_id", "fecha", *fact.recognised_by]
-        new = _not_stored(fact, dated.select(identity), versions, stored, matching)
-        facts = lookup(dated, new, identity)
+    if isinstance(records, Bucketed):
+        facts = _new_in_buckets(fact, records, versions, stored, matching)
+        if records.heavy:
+            # There are few heavy employees, and each has at most one version per load.
+            crowd, theirs = records.rows.where(records.is_heavy), versions.where(records.is_heavy)
+            if stored is not None:
+                stored = stored.join(F.broadcast(theirs), "emp_sk", "left_semi")
+            spread = _new_by_identity(fact, crowd, F.broadcast(theirs), stored, matching)
+            facts = facts.unionByName(spread)
     else:
-        facts = _not_stored(fact, dated, versions, stored, matching)
+        facts = _new_by_identity(fact, records, versions, stored, matching)
     return bind_reviewer(facts, versions) if "evaluador_emp_sk" in fact.columns else facts
 
 
@@ -106,9 +119,7 @@ def dated_records(fact: Fact, records: DataFrame) -> DataFrame:
 
 def bind_employee(records: DataFrame, versions: DataFrame) -> DataFrame:
     """Add the key, department and office of the current version. Records without one wait."""
-    current = versions.where(IS_CURRENT)
-    placement = current.select("empleado_id", "emp_sk", "departamento_id", "codigo_oficina")
-    return lookup(records, placement, "empleado_id")
+    return lookup(records, _placements(versions), "empleado_id")
 
 
 def bind_reviewer(reviews: DataFrame, versions: DataFrame) -> DataFrame:
@@ -151,6 +162,46 @@ def _highest_id(store: TableStore, fact: Fact) -> Column:
     return store.read(fact, F.col(LOAD) >= last).agg(F.zeroifnull(F.max("hecho_id"))).scalar()
 
 
+def _new_in_buckets(
+    fact: Fact, records: Bucketed, versions: DataFrame, stored: DataFrame | None, matching: Matching
+) -> DataFrame:
+    """Bind the new records of ordinary employees, by sending what is stored to their buckets."""
+    dated = dated_records(fact, records.rows.where(~records.is_heavy))
+    if stored is not None:
+        identity = ["empleado_id", "fecha", *fact.recognised_by]
+        searched = versions if matching is Matching.NATURAL else versions.where(IS_CURRENT)
+        traced = lookup(stored, searched.select("emp_sk", "empleado_id"), "emp_sk")
+        known = records.align(traced.select(identity)).withColumn("_stored", F.lit(True))
+        is_stored = F.max("_stored").over(Window.partitionBy(identity))
+        both = union_all([dated, known]).withColumn("_stored", is_stored)
+        dated = both.where(F.isnull("_stored")).drop("_stored")
+    return dated.join(records.align(_placements(versions)), "empleado_id")
+
+
+def _new_by_identity(
+    fact: Fact,
+    records: DataFrame,
+    versions: DataFrame,
+    stored: DataFrame | None,
+    matching: Matching,
+) -> DataFrame:
+    """Bind the new records with shuffles that spread one employee over any number of tasks."""
+    dated = dated_records(fact, records)
+    if stored is None:
+        return bind_employee(dated, versions)
+    if not fact.has_twins:
+        return _not_stored(fact, dated, versions, stored, matching)
+    # Only what identifies a record is compared. The few new identities then fetch their twins.
+    identity = ["empleado_id", "fecha", *fact.recognised_by]
+    new = _not_stored(fact, dated.select(identity), versions, stored, matching)
+    return lookup(dated, new, identity)
+
+
+def _placements(versions: DataFrame) -> DataFrame:
+    current = versions.where(IS_CURRENT)
+    return current.select("empleado_id", "emp_sk", "departamento_id", "codigo_oficina")
+
+
 def _not_stored(
     fact: Fact, records: DataFrame, versions: DataFrame, stored: DataFrame, matching: Matching
 ) -> DataFrame:

@@ -22,12 +22,13 @@ from plantilla.model.warehouse import (
     Dimension,
     Fact,
 )
-from plantilla.operators.changes import apply_changes, changes_before
+from plantilla.operators.buckets import Bucketed, bucketed
+from plantilla.operators.changes import as_events, state_before
 from plantilla.operators.constraints import require_key, require_values
 from plantilla.operators.joins import union_all
 from plantilla.plans.calendar import extend_calendar
 from plantilla.plans.dimensions import load_dimension
-from plantilla.plans.facts import Matching, known_before, load_facts, settle_matching
+from plantilla.plans.facts import Matching, by_employee, known_before, load_facts, settle_matching
 from plantilla.sources.exports import read_changes, read_source
 from plantilla.sources.store import TableStore, open_store
 
@@ -47,13 +48,15 @@ REFRESH_LOG = Table(
 class Sources:
     """The checked inputs of some warehouse tables, ready for any number of loads.
 
+    They are bucketed once, by the key that the loads join on, so no load shuffles them.
+
     Attributes:
-        dimensions: Each dimension's exported table and change feed.
+        dimensions: Each dimension's exported rows and dated changes, as one list of events.
         facts: Each fact table's records.
     """
 
-    dimensions: dict[Dimension, tuple[DataFrame, DataFrame]]
-    facts: dict[Fact, DataFrame]
+    dimensions: dict[Dimension, Bucketed]
+    facts: dict[Fact, Bucketed]
 
     @classmethod
     def read(
@@ -74,15 +77,23 @@ class Sources:
                 for table, feed in feeds.items()
             ),
         )
-        return cls({t: (rows[t], feeds[t]) for t in dimensions}, {t: rows[t] for t in facts})
+        copies = concurrently(
+            spark,
+            *(partial(_events_by_key, table, rows[table], feeds[table]) for table in dimensions),
+            *(partial(by_employee, table, rows[table]) for table in facts),
+        )
+        inputs = dict(zip((*dimensions, *facts), copies, strict=True))
+        return cls({t: inputs[t] for t in dimensions}, {t: inputs[t] for t in facts})
 
     def dimension_loads(self, store: TableStore, load_time: datetime) -> list[Action]:
         """Prepare a load of each dimension from its table's state at `load_time`."""
 
         def load(dimension: Dimension) -> None:
-            exported, feed = self.dimensions[dimension]
-            state = apply_changes(exported, changes_before(feed, load_time), dimension.source.key)
-            load_dimension(store, dimension, state, load_time, keys_checked=True)
+            events = self.dimensions[dimension]
+            state = state_before(events.rows, dimension.source.key, load_time)
+            load_dimension(
+                store, dimension, state, load_time, keys_checked=True, buckets=events.count
+            )
 
         return [partial(load, dimension) for dimension in self.dimensions]
 
@@ -231,5 +242,13 @@ def growth(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _events_by_key(dimension: Dimension, exported: DataFrame, feed: DataFrame) -> Bucketed:
+    columns = [dimension.natural_key, *dimension.tracked, *dimension.carried]
+    events = as_events(exported, feed.where(F.isnotnull("fecha_cambio")), columns)
+    copy = bucketed(events, dimension.natural_key)
+    # A shuffle reduces the changes of a heavy key in many tasks, which a bucket cannot.
+    return Bucketed(events, copy.key) if copy.heavy else copy
+
+
 def _label(load_time: datetime) -> str:
     return f"{load_time:%Y%m%d-%H%M%S-%f}"

@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantilla.concurrency import concurrently
@@ -13,13 +13,14 @@ from plantilla.model.periods import LOAD_TIMES
 from plantilla.model.schema import Table
 from plantilla.model.source import EMPLOYEES
 from plantilla.model.warehouse import DIM_EMPLOYEE, FACTS, IS_CURRENT, Fact
+from plantilla.operators.buckets import Bucketed, bucketed
 from plantilla.operators.joins import flag_matches, lookup, union_all
 from plantilla.operators.writes import update_where
 from plantilla.plans.facts import Matching, matching_label, settle_matching
 from plantilla.plans.rebuild import rebuild
 from plantilla.sources import folders
 from plantilla.sources.exports import read_state
-from plantilla.sources.scratch import materialize
+from plantilla.sources.scratch import materialize, materialize_bucketed
 from plantilla.sources.store import open_warehouse
 
 _PER_DEPARTMENT = ["table_name", "departamento_id"]
@@ -39,18 +40,21 @@ def drop_reloaded_facts(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     versions = store.read(DIM_EMPLOYEE).select("emp_sk", "empleado_id", IS_CURRENT)
 
     def repair(fact: Fact) -> DataFrame:
-        before = store.read(fact)
+        before = bucketed(store.read(fact), "emp_sk")
         if settle_matching(store, fact, None) is Matching.VERSION:
             label = matching_label(store, fact, Matching.NATURAL)
-            store.replace(fact, _first_loaded(fact, before, versions), label)
-        rows = union_all([before, store.read(fact).withColumn("kept", F.lit(True))])
+            store.rewrite(fact, _first_loaded(fact, before, versions), label)
+        had = before.rows.groupBy("emp_sk").agg(F.count("*").alias("had"))
+        left = store.read(fact).groupBy("emp_sk").agg(F.count("*").alias("kept"))
+        kept = F.zeroifnull("kept")
         return (
-            lookup(rows, versions, "emp_sk")
+            had.join(left, "emp_sk", "left")
+            .join(versions, "emp_sk")
             .groupBy(F.lit(fact.name).alias("table_name"), "empleado_id")
             .agg(
-                F.count("kept").alias("rows_kept"),
-                (F.count_if(F.isnull("kept")) - F.count("kept")).alias("rows_removed"),
-                F.count_if(F.col("kept") & F.col(IS_CURRENT)).alias("kept_on_current"),
+                F.sum(kept).alias("rows_kept"),
+                F.sum(F.col("had") - kept).alias("rows_removed"),
+                F.sum(F.when(F.col(IS_CURRENT), kept).otherwise(0)).alias("kept_on_current"),
             )
         )
 
@@ -120,13 +124,26 @@ def erase_departed_employees(
     return erase_employees(spark, store.root, leavers)
 
 
-def _first_loaded(fact: Fact, facts: DataFrame, versions: DataFrame) -> DataFrame:
+def _first_loaded(fact: Fact, facts: Bucketed, versions: DataFrame) -> DataFrame:
     """Keep the facts of each record's first version, which has the lowest key, and any orphans."""
-    identity = ["empleado_id", "fecha", *fact.recognised_by]
-    traced = lookup(facts, versions, "emp_sk", "left")
-    firsts = traced.groupBy(identity).agg(F.min("emp_sk").alias("first_sk"))
-    is_first = (F.col("emp_sk") == F.col("first_sk")) | F.isnull("empleado_id")
-    return lookup(traced, firsts, identity).where(is_first)
+    # An orphan is compared with the facts of its own unknown version only, so it stays.
+    orphaned = F.when(F.isnull("empleado_id"), F.col("emp_sk"))
+    owner = ["empleado_id", "_orphaned"]
+    identity = [*owner, "fecha", *fact.recognised_by]
+    traced = facts.lookup(versions.drop(IS_CURRENT), "left").withColumn("_orphaned", orphaned)
+    if facts.count > 1:
+        traced = materialize_bucketed(traced, [*owner, "fecha"], facts.count)
+    parts = []
+    if facts.heavy:
+        # These employees may have more equal facts than one window should hold.
+        owners = versions.where(facts.is_heavy).select("empleado_id").collect()
+        is_crowded = F.col("empleado_id").isin([name for (name,) in owners]).eqNullSafe(True)
+        is_crowded |= facts.is_heavy
+        crowd, traced = materialize(traced.where(is_crowded)), traced.where(~is_crowded)
+        firsts = crowd.groupBy(identity).agg(F.min("emp_sk").alias("first_sk"))
+        parts.append(lookup(crowd, firsts, identity))
+    parts.append(traced.withColumn("first_sk", F.min("emp_sk").over(Window.partitionBy(identity))))
+    return union_all(parts).where(F.col("emp_sk") == F.col("first_sk"))
 
 
 def _mark(rows: DataFrame, keys: DataFrame, reference: str) -> DataFrame:
