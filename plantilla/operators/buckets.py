@@ -54,6 +54,13 @@ class Bucketed:
             return light
         return light.repartition(self.count, self.key)
 
+    def copy_beside(self, others: DataFrame, buckets: int) -> DataFrame:
+        """Like `align`, through a compressed copy, for `others` that fill that many `buckets`."""
+        light = others.where(~self.is_heavy)
+        if self.count == 1 or buckets > _ROOM * self.count:
+            return light
+        return materialize_bucketed(light, [self.key], self.count)
+
     def lookup(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join the rows, where they lie, to a `table` with few rows per key and no null key."""
         joined = self.rows.where(~self.is_heavy).join(self.align(table), self.key, how)

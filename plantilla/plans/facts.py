@@ -170,8 +170,9 @@ def _new_in_buckets(
     if stored is not None:
         identity = ["empleado_id", "fecha", *fact.recognised_by]
         searched = versions if matching is Matching.NATURAL else versions.where(IS_CURRENT)
-        traced = lookup(stored, searched.select("emp_sk", "empleado_id"), "emp_sk")
-        known = records.align(traced.select(identity)).withColumn("_stored", F.lit(True))
+        by_version = bucketed(stored.select("emp_sk", "fecha", *fact.recognised_by), "emp_sk")
+        traced = by_version.lookup(searched.select("emp_sk", "empleado_id")).select(identity)
+        known = records.copy_beside(traced, by_version.count).withColumn("_stored", F.lit(True))
         is_stored = F.max("_stored").over(Window.partitionBy(identity))
         both = union_all([dated, known]).withColumn("_stored", is_stored)
         dated = both.where(F.isnull("_stored")).drop("_stored")

@@ -11,7 +11,7 @@ from plantilla.definitions import sql_definition
 from plantilla.model.periods import LOAD_TIMES
 from plantilla.model.warehouse import DIM_EMPLOYEE, FACT_ABSENCES
 from plantilla.operators import buckets
-from plantilla.plans.refresh import refresh_warehouse
+from plantilla.plans.refresh import Sources, refresh_store, refresh_warehouse
 from plantilla.plans.repairs import drop_reloaded_facts, remove_reloaded_facts
 from plantilla.sources.store import TableStore
 from tests.builders import absence, change, employee, enrolment, review, write_source
@@ -119,3 +119,11 @@ def test_a_repair_shuffles_no_facts_and_keeps_orphans(spark, kept):
     assert removed == RECORDS - 2 * EACH
     assert kept.read(FACT_ABSENCES).count() == RECORDS + EACH
     assert traffic.shuffled_rows < RECORDS / 2
+
+
+def test_a_repeated_refresh_shuffles_no_stored_facts(spark, busy_dir, kept):
+    sources = Sources.read(spark, busy_dir)
+    with measured(spark) as traffic:
+        report = refresh_store(kept, sources, LOAD_TIMES[1]).collect()
+    assert not any(row.rows_added or row.rows_closed for row in report)
+    assert traffic.shuffled_rows < RECORDS * 1.5
