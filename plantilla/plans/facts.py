@@ -153,7 +153,7 @@ def read_facts(
     versions = store.read(DIM_EMPLOYEE).select(
         "emp_sk", "empleado_id", F.col(VALID_FROM).alias("version_start"), *attributes
     )
-    return lookup(store.read(fact, where), versions, "emp_sk")
+    return bucketed(store.read(fact, where), "emp_sk").lookup(versions)
 
 
 def _highest_id(store: TableStore, fact: Fact) -> Column:

@@ -87,7 +87,7 @@ def publish_absence_mart(store: TableStore, target_dir: str, months: Sequence[da
         .select(ABSENCE_MART.columns)
     )
     only = {f"anio={day.year}/mes={day.month}" for day in months}
-    publish(flat, target_dir, ABSENCE_MART.partition_by, only)
+    publish(flat, target_dir, ABSENCE_MART.partition_by, only, regroup=False)
 
 
 def absence_mart(

@@ -18,10 +18,17 @@ _MARKER = "_PUBLISHED"
 
 
 def publish(
-    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), only: Collection[str] = ()
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str] = (),
+    only: Collection[str] = (),
+    regroup: bool = True,
 ) -> None:
     """Make `rows` the content of `folder`, or of `only` some partitions such as 'anio=2024/mes=5'.
 
+    Args:
+        regroup: Whether to shuffle the rows by partition. Those that are spread well need not be.
+
     Raises:
         FileExistsError: If `folder` holds something that was not published this way.
     """
@@ -31,7 +38,7 @@ def publish(
     parent, name = split(folder)
     work = join(parent, "_superseded", f"{name}-{uuid4().hex}")
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    balanced = rows.hint("rebalance", *partition_by) if partition_by else rows
+    balanced = rows.hint("rebalance", *partition_by) if partition_by and regroup else rows
     balanced.write.partitionBy(*partition_by).parquet(f"{work}/new")
     folders.create_file(spark, f"{work}/new/{_MARKER}")
 

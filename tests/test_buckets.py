@@ -11,6 +11,7 @@ from plantilla.definitions import sql_definition
 from plantilla.model.periods import LOAD_TIMES
 from plantilla.model.warehouse import DIM_EMPLOYEE, FACT_ABSENCES
 from plantilla.operators import buckets
+from plantilla.plans.marts import absence_mart
 from plantilla.plans.refresh import Sources, refresh_store, refresh_warehouse
 from plantilla.plans.repairs import drop_reloaded_facts, remove_reloaded_facts
 from plantilla.sources.store import TableStore
@@ -127,3 +128,10 @@ def test_a_repeated_refresh_shuffles_no_stored_facts(spark, busy_dir, kept):
         report = refresh_store(kept, sources, LOAD_TIMES[1]).collect()
     assert not any(row.rows_added or row.rows_closed for row in report)
     assert traffic.shuffled_rows < RECORDS * 1.5
+
+
+def test_the_absence_report_is_written_without_shuffling_facts(spark, busy_dir, kept):
+    with measured(spark) as traffic:
+        mart = absence_mart(spark, busy_dir, warehouse_dir=kept.root)
+    assert mart.count() == RECORDS * 1.5
+    assert traffic.shuffled_rows < RECORDS / 2
