@@ -13,7 +13,7 @@ from plantilla.functions.measures import exact_sum
 from plantilla.model.periods import LOAD_TIMES
 from plantilla.model.schema import Table
 from plantilla.model.warehouse import DIM_EMPLOYEE, IS_CURRENT, VALID_FROM, WAREHOUSE_TABLES, Fact
-from plantilla.operators.joins import flag_matches, union_all
+from plantilla.operators.joins import lookup, union_all
 from plantilla.plans.refresh import refresh_in_turn
 from plantilla.sources.published import publish
 from plantilla.sources.scratch import scratch_folder
@@ -55,17 +55,28 @@ def publish_warehouse(
 
 def _control_totals(spark: SparkSession, target_dir: str, table: Table) -> DataFrame:
     rows = spark.read.parquet(f"{target_dir}/{table.name}")
-    if isinstance(table, Fact):
-        current = spark.read.parquet(f"{target_dir}/{DIM_EMPLOYEE.name}").where(IS_CURRENT)
-        rows = flag_matches(rows, current.select("emp_sk"), IS_CURRENT)
     day = F.col("fecha" if "fecha" in rows.columns else VALID_FROM).cast("date")
+    (key,) = table.key
+    number = F.unix_date(key) if table.field(key).type == "date" else F.col(key)
+    rows = rows.withColumns({"month_start": month_start(day), "_number": number.cast("bigint")})
     measure = next((F.col(name) for name in _MEASURES if name in rows.columns), F.lit(None))
     current_rows = F.count_if(IS_CURRENT) if IS_CURRENT in rows.columns else F.lit(None)
-    return rows.groupBy(
-        F.lit(table.name).alias("table_name"), month_start(day).alias("month_start")
-    ).agg(
+    # Each key sets one bit of a word, so that 64 neighbouring keys are shuffled as one row.
+    words = rows.groupBy("month_start", F.shiftright("_number", 6)).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(*table.key).alias("distinct_keys"),
+        F.expr("bit_or(shiftleft(1L, CAST(_number & 63 AS int)))").alias("keys"),
         current_rows.cast("bigint").alias("current_rows"),
-        exact_sum(measure).cast("decimal(22,2)").alias("total"),
+        exact_sum(measure).alias("total"),
     )
+    totals = words.groupBy(F.lit(table.name).alias("table_name"), "month_start").agg(
+        F.sum("row_count").alias("row_count"),
+        F.zeroifnull(F.sum(F.bit_count("keys"))).alias("distinct_keys"),
+        F.sum("current_rows").alias("current_rows"),
+        F.sum("total").cast("decimal(22,2)").alias("total"),
+    )
+    if not isinstance(table, Fact):
+        return totals
+    versions = spark.read.parquet(f"{target_dir}/{DIM_EMPLOYEE.name}").where(IS_CURRENT)
+    current = lookup(rows, versions.select("emp_sk"), "emp_sk").groupBy("month_start").count()
+    counted = lookup(totals, current, "month_start", "left")
+    return counted.withColumn("current_rows", F.zeroifnull("count")).drop("count")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plantilla.model.schema import Table
 from plantilla.sources import folders
+from plantilla.sources.scratch import COMPRESSION
 
 _MARKER = "_PUBLISHED"
 
@@ -39,7 +40,7 @@ def publish(
     work = join(parent, "_superseded", f"{name}-{uuid4().hex}")
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
     balanced = rows.hint("rebalance", *partition_by) if partition_by and regroup else rows
-    balanced.write.partitionBy(*partition_by).parquet(f"{work}/new")
+    balanced.write.partitionBy(*partition_by).parquet(f"{work}/new", compression=COMPRESSION)
     folders.create_file(spark, f"{work}/new/{_MARKER}")
 
     for part in [f"/{partition}" for partition in only] if only and present else [""]:

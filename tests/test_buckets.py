@@ -12,6 +12,7 @@ from plantilla.model.periods import LOAD_TIMES
 from plantilla.model.warehouse import DIM_EMPLOYEE, FACT_ABSENCES
 from plantilla.operators import buckets
 from plantilla.plans.marts import absence_mart
+from plantilla.plans.publishing import publish_tables
 from plantilla.plans.refresh import Sources, refresh_store, refresh_warehouse
 from plantilla.plans.repairs import drop_reloaded_facts, remove_reloaded_facts
 from plantilla.sources.store import TableStore
@@ -135,3 +136,12 @@ def test_the_absence_report_is_written_without_shuffling_facts(spark, busy_dir,
         mart = absence_mart(spark, busy_dir, warehouse_dir=kept.root)
     assert mart.count() == RECORDS * 1.5
     assert traffic.shuffled_rows < RECORDS / 2
+
+
+def test_published_keys_are_counted_without_shuffling_each(spark, kept, tmp_path):
+    kept.append(FACT_ABSENCES, kept.read(FACT_ABSENCES).where("emp_sk = 1"))
+    with measured(spark) as traffic:
+        totals = publish_tables(spark, kept.root, str(tmp_path / "published")).collect()
+    months = [row[2:5] for row in totals if row.table_name == FACT_ABSENCES.name]
+    assert list(map(sum, zip(*months))) == [RECORDS * 1.5 + EACH, RECORDS * 1.5, RECORDS]
+    assert traffic.shuffled_rows < RECORDS * 4
