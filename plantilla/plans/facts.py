@@ -66,10 +66,10 @@ def load_facts(
 
 
 def by_employee(fact: Fact, records: DataFrame) -> Bucketed:
-    """Bucket the dated `records` by employee, with the columns that a load of `fact` uses."""
+    """Bucket `records` by employee, with the columns that a load of `fact` uses."""
     used = {"empleado_id", "evaluador_id", fact.dated_by, fact.known_from, *fact.columns}
     narrow = records.select([name for name in records.columns if name in used])
-    return bucketed(narrow.where(F.isnotnull(fact.dated_by)), "empleado_id")
+    return bucketed(narrow, "empleado_id")
 
 
 def new_facts(

@@ -69,6 +69,16 @@ class Sources:
         """Read the inputs, raising `IntegrityError` if a key is null or repeated."""
         rows = {t: read_source(spark, source_dir, t.source) for t in (*dimensions, *facts)}
         feeds = {t: read_changes(spark, source_dir, t.source) for t in dimensions}
+        copies = concurrently(
+            spark,
+            *(partial(_events_by_key, table, rows[table], feeds[table]) for table in dimensions),
+            *(partial(by_employee, table, rows[table]) for table in facts),
+        )
+        inputs = dict(zip((*dimensions, *facts), copies, strict=True))
+        for fact in facts:
+            # A key that includes the employee can only repeat within a bucket.
+            if inputs[fact].key in fact.source.key and not inputs[fact].heavy:
+                rows[fact] = inputs[fact].rows
         concurrently(
             spark,
             *(partial(require_key, rows[table], table.source) for table in rows),
@@ -77,12 +87,6 @@ class Sources:
                 for table, feed in feeds.items()
             ),
         )
-        copies = concurrently(
-            spark,
-            *(partial(_events_by_key, table, rows[table], feeds[table]) for table in dimensions),
-            *(partial(by_employee, table, rows[table]) for table in facts),
-        )
-        inputs = dict(zip((*dimensions, *facts), copies, strict=True))
         return cls({t: inputs[t] for t in dimensions}, {t: inputs[t] for t in facts})
 
     def dimension_loads(self, store: TableStore, load_time: datetime) -> list[Action]:

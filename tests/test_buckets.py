@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from plantilla.definitions import sql_definition
 from plantilla.model.periods import LOAD_TIMES
-from plantilla.model.warehouse import DIM_EMPLOYEE, FACT_ABSENCES
+from plantilla.model.warehouse import DIM_EMPLOYEE, FACT_ABSENCES, FACT_TRAINING
 from plantilla.operators import buckets
+from plantilla.operators.constraints import IntegrityError
 from plantilla.plans.marts import absence_mart
 from plantilla.plans.publishing import publish_tables
 from plantilla.plans.refresh import Sources, refresh_store, refresh_warehouse
 from plantilla.plans.repairs import drop_reloaded_facts, remove_reloaded_facts
+from plantilla.plans.single_loads import load_table
 from plantilla.sources.store import TableStore
 from tests.builders import absence, change, employee, enrolment, review, write_source
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -145,3 +147,13 @@ def test_published_keys_are_counted_without_shuffling_each(spark, kept, tmp_path
     months = [row[2:5] for row in totals if row.table_name == FACT_ABSENCES.name]
     assert list(map(sum, zip(*months))) == [RECORDS * 1.5 + EACH, RECORDS * 1.5, RECORDS]
     assert traffic.shuffled_rows < RECORDS * 4
+
+
+def test_a_single_load_checks_keys_without_shuffling_them(spark, busy_dir, kept, make_source):
+    with measured(spark) as traffic:
+        load_table(spark, busy_dir, kept.root, FACT_TRAINING.name, LOAD_TIMES[2])
+    assert traffic.shuffled_rows < RECORDS / 2
+    undated = [enrolment(f"E{number % 99}", 1) for number in range(100)]
+    with pytest.raises(IntegrityError, match="null or repeated"):
+        source = make_source(empleados_capacitaciones=undated)
+        load_table(spark, source, kept.root, FACT_TRAINING.name, LOAD_TIMES[2])
