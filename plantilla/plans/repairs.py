@@ -100,7 +100,7 @@ def erase_employees(
 
     def rewrite(table: Table) -> None:
         if table.name in names:
-            store.replace(table, marked[table].where(~F.col("erased")))
+            store.rewrite(table, marked[table].where(~F.col("erased")))
 
     concurrently(spark, *(partial(rewrite, fact) for fact in FACTS))
     rewrite(DIM_EMPLOYEE)

@@ -15,7 +15,7 @@ from plantilla.operators.constraints import IntegrityError
 from plantilla.plans.marts import absence_mart
 from plantilla.plans.publishing import publish_tables
 from plantilla.plans.refresh import Sources, refresh_store, refresh_warehouse
-from plantilla.plans.repairs import drop_reloaded_facts, remove_reloaded_facts
+from plantilla.plans.repairs import drop_reloaded_facts, erase_employees, remove_reloaded_facts
 from plantilla.plans.single_loads import load_table
 from plantilla.sources.store import TableStore
 from tests.builders import absence, change, employee, enrolment, review, write_source
@@ -157,3 +157,11 @@ def test_a_single_load_checks_keys_without_shuffling_them(spark, busy_dir, kept,
     with pytest.raises(IntegrityError, match="null or repeated"):
         source = make_source(empleados_capacitaciones=undated)
         load_table(spark, source, kept.root, FACT_TRAINING.name, LOAD_TIMES[2])
+
+
+def test_erasing_few_employees_rewrites_the_facts_without_a_shuffle(spark, kept, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    with measured(spark) as traffic:
+        erase_employees(spark, kept.root, spark.sql("SELECT 'E0' AS empleado_id")).collect()
+    assert kept.read(FACT_ABSENCES).count() == RECORDS * 1.5 - 2 * EACH
+    assert traffic.shuffled_rows < RECORDS / 2
