@@ -23,7 +23,7 @@ from plantilla.model.warehouse import (
     WAREHOUSE_TABLES,
 )
 from plantilla.operators.constraints import bad_keys
-from plantilla.operators.joins import lookup, union_all
+from plantilla.operators.joins import union_all
 from plantilla.operators.versions import several_current
 from plantilla.plans.rebuild import kept_or_rebuilt
 from plantilla.plans.refresh import refresh_warehouse
@@ -104,15 +104,15 @@ def integrity_faults(store: TableStore) -> DataFrame:
         facts = store.read(fact)
         roles = F.array([name for name in fact.columns if name.endswith("emp_sk")])
         people = facts.select(F.explode(roles).alias("emp_sk")).dropna()
-        faults[fact, "unknown_day"] = lookup(facts, store.read(DIM_CALENDAR), "fecha", "left_anti")
-        faults[fact, "unknown_version"] = lookup(
-            people, store.read(DIM_EMPLOYEE), "emp_sk", "left_anti"
-        )
+        faults[fact, "unknown_day"] = _unknown(facts, store.read(DIM_CALENDAR), "fecha")
+        faults[fact, "unknown_version"] = _unknown(people, store.read(DIM_EMPLOYEE), "emp_sk")
     return union_all(
         rows.agg(
             F.lit(table.name).alias("table_name"),
             F.lit(fault).alias("fault"),
-            F.count("*").alias("occurrences"),
+            F.zeroifnull(F.sum("uses" if "uses" in rows.columns else F.lit(1))).alias(
+                "occurrences"
+            ),
         )
         for (table, fault), rows in faults.items()
     )
@@ -173,6 +173,11 @@ def reconcile_absence_facts(
     return reconcile(absences, store.read(FACT_ABSENCES), store.read(DIM_EMPLOYEE))
 
 
+def _unknown(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Return each value of `key` that `parents` lack, with the number of its `uses` in `rows`."""
+    return rows.groupBy(key).agg(F.count("*").alias("uses")).join(parents, key, "left_anti")
+
+
 def _cells(table_name: str, rows: DataFrame) -> DataFrame:
     """Unpivot a table into text values. A weightless null row keeps an empty table listed."""
     as_text = rows.select(

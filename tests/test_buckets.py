@@ -17,6 +17,7 @@ from plantilla.plans.publishing import publish_tables
 from plantilla.plans.refresh import Sources, refresh_store, refresh_warehouse
 from plantilla.plans.repairs import drop_reloaded_facts, erase_employees, remove_reloaded_facts
 from plantilla.plans.single_loads import load_table
+from plantilla.quality.warehouse import integrity_faults
 from plantilla.sources.store import TableStore
 from tests.builders import absence, change, employee, enrolment, review, write_source
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -165,3 +166,12 @@ def test_erasing_few_employees_rewrites_the_facts_without_a_shuffle(spark, kept,
         erase_employees(spark, kept.root, spark.sql("SELECT 'E0' AS empleado_id")).collect()
     assert kept.read(FACT_ABSENCES).count() == RECORDS * 1.5 - 2 * EACH
     assert traffic.shuffled_rows < RECORDS / 2
+
+
+def test_references_are_checked_once_per_value_and_counted_per_fact(spark, kept):
+    kept.replace(DIM_EMPLOYEE, kept.read(DIM_EMPLOYEE).where("emp_sk <> 1"))
+    with measured(spark) as traffic:
+        faults = integrity_faults(kept).where("occurrences > 0").collect()
+    expected = [(fact.name, "unknown_version", EACH) for fact in (FACT_ABSENCES, FACT_TRAINING)]
+    assert_same_rows(faults, expected)
+    assert traffic.shuffled_rows < RECORDS * 6
