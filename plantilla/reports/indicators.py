@@ -16,6 +16,7 @@ from plantilla.model.warehouse import (
     FACT_TRAINING,
     FACTS,
 )
+from plantilla.operators.groups import with_distinct_count
 from plantilla.operators.joins import lookup, union_all
 from plantilla.plans.facts import Matching, read_facts
 from plantilla.plans.marts import department_names
@@ -36,21 +37,18 @@ def quarterly_indicators(store: TableStore) -> DataFrame:
         reviews.withColumnRenamed("calificacion", "review_score"),
         training.withColumnRenamed("calificacion", "course_score"),
     ]
-    totals = (
-        union_all(facts)
-        .groupBy(
-            "departamento_id", F.year("fecha").alias("anio"), F.quarter("fecha").alias("trimestre")
-        )
-        .agg(
-            F.count_distinct("empleado_id").alias("employees"),
-            F.count("dias_totales").alias("absences"),
-            F.zeroifnull(F.sum("dias_totales")).alias("absence_days"),
-            F.count("review_score").alias("reviews"),
-            exact_mean("review_score").alias("mean_review_score"),
-            F.count("capacitacion_id").alias("completions"),
-            exact_mean("course_score").alias("mean_course_score"),
-        )
+    quarter = ["departamento_id", "anio", "trimestre"]
+    dated = union_all(facts).withColumns({"anio": F.year("fecha"), "trimestre": F.quarter("fecha")})
+    totals = dated.groupBy(quarter).agg(
+        F.count("dias_totales").alias("absences"),
+        F.zeroifnull(F.sum("dias_totales")).alias("absence_days"),
+        F.count("review_score").alias("reviews"),
+        exact_mean("review_score").alias("mean_review_score"),
+        F.count("capacitacion_id").alias("completions"),
+        exact_mean("course_score").alias("mean_course_score"),
     )
+    # The calendar and the number of loads bound the quarters and departments of an employee.
+    totals = with_distinct_count(totals, dated, quarter, "empleado_id", "employees")
     return lookup(totals, department_names(store), "departamento_id", "left")
 
 

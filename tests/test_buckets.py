@@ -18,6 +18,7 @@ from plantilla.plans.refresh import Sources, refresh_store, refresh_warehouse
 from plantilla.plans.repairs import drop_reloaded_facts, erase_employees, remove_reloaded_facts
 from plantilla.plans.single_loads import load_table
 from plantilla.quality.warehouse import integrity_faults
+from plantilla.reports.indicators import quarterly_indicators
 from plantilla.sources.store import TableStore
 from tests.builders import absence, change, employee, enrolment, review, write_source
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -175,3 +176,10 @@ def test_references_are_checked_once_per_value_and_counted_per_fact(spark, kept)
     expected = [(fact.name, "unknown_version", EACH) for fact in (FACT_ABSENCES, FACT_TRAINING)]
     assert_same_rows(faults, expected)
     assert traffic.shuffled_rows < RECORDS * 6
+
+
+def test_indicators_count_an_employee_once_without_shuffling_facts(spark, kept):
+    with measured(spark) as traffic:
+        (row,) = quarterly_indicators(kept).collect()
+    assert row[:5] == ("D1", 2023, 4, STAFF, RECORDS * 1.5)
+    assert traffic.shuffled_rows < RECORDS / 2
