@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantilla.definitions import sql_definition
-from plantilla.model.periods import LOAD_TIMES
+from plantilla.model.periods import LOAD_TIMES, Period
 from plantilla.model.warehouse import DIM_EMPLOYEE, FACT_ABSENCES, FACT_TRAINING
 from plantilla.operators import buckets
 from plantilla.operators.constraints import IntegrityError
@@ -183,3 +183,13 @@ def test_indicators_count_an_employee_once_without_shuffling_facts(spark, kept):
         (row,) = quarterly_indicators(kept).collect()
     assert row[:5] == ("D1", 2023, 4, STAFF, RECORDS * 1.5)
     assert traffic.shuffled_rows < RECORDS / 2
+
+
+def test_successive_refreshes_shuffle_no_records(spark, busy_dir, store):
+    calendar = Period(day(0), day(59))
+    with measured(spark) as traffic:
+        sources = Sources.read(spark, busy_dir)
+        reports = [refresh_store(store, sources, at, calendar=calendar) for at in LOAD_TIMES[:2]]
+    absences = [report.where(F.col("table_name") == FACT_ABSENCES.name) for report in reports]
+    assert [rows.first().rows_added for rows in absences] == [RECORDS, RECORDS / 2]
+    assert traffic.shuffled_rows < RECORDS * 2
