@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plantilla.functions.logic import is_among
 from plantilla.operators.ordering import heavy_keys
 from plantilla.sources.scratch import materialize_bucketed
 
@@ -37,8 +38,7 @@ class Bucketed:
     @property
     def is_heavy(self) -> Column:
         """Whether a row's key is one of the heavy ones. The answer is never null."""
-        listed = F.col(self.key).isin([key for key in self.heavy if key is not None])
-        return F.when(F.isnull(self.key), None in self.heavy).otherwise(listed)
+        return is_among(self.key, self.heavy)
 
     def where(self, condition: Column) -> "Bucketed":
         """Keep the rows that meet `condition`, in the same buckets."""
