@@ -20,6 +20,8 @@ ROWS_PER_BUCKET = 2_000_000
 MIN_ROWS_PER_BUCKET = 150_000
 # How many full buckets of another table may be sent to one bucket.
 _ROOM = 4
+# A task sorts a whole bucket, so a row with more columns than this counts as more than one.
+_COLUMNS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -73,14 +75,15 @@ class Bucketed:
 def bucketed(rows: DataFrame, key: str) -> Bucketed:
     """Copy `rows`, which are counted first, into buckets. What fits into one is left as it is."""
     size = rows.count()
-    count = bucket_count(rows.sparkSession, size)
+    count = bucket_count(rows.sparkSession, size, len(rows.columns))
     if count == 1:
         return Bucketed(rows, key)
     copy = materialize_bucketed(rows, [key], count)
     return Bucketed(copy, key, count, tuple(heavy_keys(copy, key, size // count)))
 
 
-def bucket_count(spark: SparkSession, size: int) -> int:
-    """Return how many buckets keep `size` rows within bounds and the cluster busy."""
+def bucket_count(spark: SparkSession, size: int, columns: int) -> int:
+    """Return how many buckets keep `size` rows of `columns` within bounds and the cluster busy."""
     cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, size // MIN_ROWS_PER_BUCKET), ceil(size / ROWS_PER_BUCKET))
+    weight = size * max(1, columns / _COLUMNS_PER_ROW)
+    return max(1, min(cores, size // MIN_ROWS_PER_BUCKET), ceil(weight / ROWS_PER_BUCKET))

@@ -19,6 +19,7 @@ from plantilla.plans.repairs import drop_reloaded_facts, erase_employees, remove
 from plantilla.plans.single_loads import load_table
 from plantilla.quality.warehouse import integrity_faults
 from plantilla.reports.indicators import quarterly_indicators
+from plantilla.session import shuffle_partitions
 from plantilla.sources.store import TableStore
 from tests.builders import absence, change, employee, enrolment, review, write_source
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -113,6 +114,23 @@ def test_heavy_and_null_keys_are_joined_like_any_other(spark, how):
     assert all(table.isTemporary for table in spark.catalog.listTables())
 
 
+def test_no_task_copies_more_than_a_bucketful(spark):
+    count = 2 * max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    rows = spark.range(count * buckets.ROWS_PER_BUCKET, numPartitions=count)
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)", 1)
+    copied = buckets.bucketed(rows, "id").rows.groupBy(task).count().collect()
+    assert [size for _, size in copied] == [buckets.ROWS_PER_BUCKET] * count
+
+
+def test_wide_rows_get_smaller_buckets(spark):
+    count = spark.sparkContext.defaultParallelism
+    narrow = spark.range(count * buckets.ROWS_PER_BUCKET, numPartitions=1)
+    wide = narrow.withColumns({f"value{number}": F.col("id") + number for number in range(15)})
+    copy = buckets.bucketed(wide, "id")
+    assert (buckets.bucketed(narrow, "id").count, copy.count) == (count, 2 * count)
+    assert_same_rows(copy.rows.collect(), wide.collect())
+
+
 def test_a_crowded_employee_is_loaded_and_repaired_like_any_other(spark, crowded_dir):
     result = remove_reloaded_facts(spark, crowded_dir)
     assert_matches_sql(result, sql_definition("remove_reloaded_facts"), crowded_dir)
