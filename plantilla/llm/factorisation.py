@@ -30,12 +30,18 @@ class SparseRows(NamedTuple):
 
 
 class FactorisationMachine(NamedTuple):
-    """One column of `weights` per feature: its linear weight, then its factors."""
+    """One column of `weights` per feature: its linear weight, then its factors.
+
+    `places`, if given, holds each feature's column, so that features without weight can share one.
+    """
 
     weights: np.ndarray
+    places: np.ndarray | None = None
 
     def probabilities(self, features: SparseRows) -> np.ndarray:
         """Return each row's probability of class 1."""
+        if self.places is not None:
+            features = features._replace(columns=self.places[features.columns])
         return _forward(self.weights, features)[0]
 
 
@@ -60,7 +66,14 @@ def fit_machine(
         gradient = [np.bincount(which, cells) for cells in by_cell] + _PENALTY * weights[:, columns]
         squares[:, columns] += gradient**2
         weights[:, columns] -= _LEARNING_RATE * gradient / np.sqrt(squares[:, columns])
-    return FactorisationMachine(weights)
+    return _compact(weights)
+
+
+def _compact(weights: np.ndarray) -> FactorisationMachine:
+    """Keep the columns that have any weight, after one of zeros for all other features."""
+    used = weights.any(axis=0)
+    kept = np.pad(weights.compress(used, axis=1), ((0, 0), (1, 0)))
+    return FactorisationMachine(kept, used.cumsum(dtype=np.int32) * used)
 
 
 def _forward(weights: np.ndarray, features: SparseRows) -> tuple[np.ndarray, ...]:

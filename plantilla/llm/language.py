@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantilla.llm.kneser_ney import CharacterModel, cross_entropies, fit_character_model
-from plantilla.llm.samples import labelled_sample
-from plantilla.llm.tasks import Columns, annotate, map_groups, whole_text
+from plantilla.llm.samples import ids_per_label, labelled_sample
+from plantilla.llm.tasks import Columns, annotate, map_groups, temporary_broadcast, whole_text
 from plantilla.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -68,11 +68,15 @@ def fit_language_models(
     a language than halfway to the others. Too few texts to calibrate on mean no rejection.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label")).dropna()
-    count = max(labels.select("label").distinct().count(), 1)
-    if count > min(MAX_LANGUAGES, max_rows):
-        raise ValueError(f"cannot learn {count} languages")
+    most = min(MAX_LANGUAGES, max_rows)
+    id_counts = dict(ids_per_label(labels).orderBy("label_hash").take(most + 1))
+    count = max(len(id_counts), 1)
+    if count > most:
+        raise ValueError(f"cannot learn over {most} languages")
     texts = docs.select("doc_id", whole_text())
-    sample = labelled_sample(texts, labels, max_rows // count, max_bytes // count, per_label=True)
+    sample = labelled_sample(
+        texts, labels, max_rows // count, max_bytes // count, per_label=True, id_counts=id_counts
+    )
     place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
     lettered = sample.where(F.col("text").rlike(_LETTER))
     sample = materialize(lettered.withColumn("spare", place % _CALIBRATE_ON_EVERY == 0))
@@ -82,7 +86,8 @@ def fit_language_models(
         return [group["label"][0].as_py()], [pickle.dumps(model)]
 
     fitted = map_groups(sample.where("NOT spare"), ["label"], fit, "label string, model binary")
-    models = {name: pickle.loads(model) for name, model in sorted(fitted.collect())}
+    pickled = zip(*fitted.toArrow().columns, strict=True)
+    models = dict(sorted((name.as_py(), pickle.loads(data.as_buffer())) for name, data in pickled))
     uncalibrated = Calibration(np.zeros(len(models)), np.inf, 4.0)
     languages = LanguageModels([*models], [*models.values()], uncalibrated)
     return _calibrated(languages, sample.where("spare"), false_rejections)
@@ -117,12 +122,14 @@ def identify_languages(docs: DataFrame, languages: LanguageModels) -> DataFrame:
 def _calibrated(
     languages: LanguageModels, unseen: DataFrame, false_rejections: float
 ) -> LanguageModels:
-    def measure(texts: pa.Array) -> Columns:
-        entropies, lengths = cross_entropies(languages.models, texts)
-        return entropies.tolist(), lengths
+    with temporary_broadcast(unseen.sparkSession, languages.models) as shared:
+
+        def measure(texts: pa.Array) -> Columns:
+            entropies, lengths = cross_entropies(shared.value, texts)
+            return entropies.tolist(), lengths
 
-    measured = annotate(unseen, measure, "entropies array<double>, length long")
-    rows = sorted(measured.select("entropies", "length", "label").collect())
+        measured = annotate(unseen, measure, "entropies array<double>, length long")
+        rows = sorted(measured.select("entropies", "length", "label").collect())
     if len(rows) < _FEWEST_TO_CALIBRATE:
         return languages
     entropies, lengths, labels = map(np.array, zip(*rows, strict=True))

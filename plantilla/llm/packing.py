@@ -48,7 +48,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: in
     Only a document's first piece can be short. A null text is empty and gives the end token alone.
     Every row is a document, even if it is repeated or has no id. Other columns are ignored.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_path))
+    spark = docs.sparkSession
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(tokenizer_path, spark))
 
     def cut(batches: Batches) -> Iterator[Columns]:
         for chunk in text_chunks(batches):

@@ -77,11 +77,12 @@ def fit_quality_model(
     sample = labelled_sample(features, present, max_rows, max_bytes)
 
     def fit(batches: Batches) -> Iterator[Columns]:
-        yield [[pickle.dumps(_fit(batches, rank, steps))]]
+        yield [[pickle.dumps(_fit(batches, rank, steps), pickle.HIGHEST_PROTOCOL)]]
 
-    shuffled = sample.repartition(1).sortWithinPartitions("draw")
-    fitted = map_batches(shuffled, fit, "model binary").collect()
-    parts = pickle.loads(fitted[0].model) if fitted else _fit([], rank, steps)
+    shuffled = sample.coalesce(1).sortWithinPartitions("draw")
+    # Arrow hands the bytes on as they are, where a collected row is copied several times.
+    fitted = map_batches(shuffled, fit, "model binary").toArrow()["model"]
+    parts = pickle.loads(fitted[0].as_buffer()) if len(fitted) else _fit([], rank, steps)
     return QualityModel(*parts, tuple(metadata))
 
 

@@ -1,38 +1,55 @@
 """The bounded sample of labelled documents on which a classifier is fitted."""
 
+from collections.abc import Mapping
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantilla.operators.groups import first_per_key, top_per_key
-from plantilla.operators.joins import lookup
-from plantilla.sources.scratch import materialize
+from plantilla.operators.groups import first_per_key
 
-# Up to this many rows per key, Spark applies a limit before the shuffle.
+# One group ranks the ids for this many rows of the sample, and adds up their sizes.
 _ROWS_PER_SHARE = 1_000
 
 
+def ids_per_label(labels: DataFrame) -> DataFrame:
+    """Return each label's `label_hash` and its approximate number of different `ids`."""
+    by_label = labels.dropna().groupBy(F.xxhash64("label").alias("label_hash"))
+    return by_label.agg(F.approx_count_distinct("doc_id").alias("ids"))
+
+
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, per_label: bool = False
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int,
+    max_bytes: int,
+    per_label: bool = False,
+    id_counts: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Return up to `max_rows` whole texts of up to `max_bytes` together, in all or `per_label`.
 
     `labels` has `doc_id` and `label`, and `docs` has `doc_id`, `text` and any other features. The
     result has their distinct rows without `doc_id`, and a `draw` by which to shuffle them. It does
     not depend on the layout. Null ids and null labels take no part, and a repeated id counts with
-    its lowest row and label.
+    its lowest row and label. The rows within one bound are in one partition, ready for fitting.
+
+    A caller that has the rows of `ids_per_label` saves a pass by giving them as `id_counts`.
     """
     shares = ceil(max_rows / _ROWS_PER_SHARE)
     share = ["label", "_share"] if per_label else ["_share"]
     draw, size = F.xxhash64("doc_id"), F.octet_length("text")
+    ids = _ids_of_own_label(labels, id_counts) if per_label else _ids_in_all(labels)
+    ranked = F.sort_array(F.collect_set(F.struct(draw.alias("_draw"), "label", "doc_id")))
     # Only low draws can win, so a few times `max_rows` ids are ranked however many there are.
-    drawn = (
-        _with_id_counts(labels.dropna(), per_label)
-        .where((draw / 2.0**64 + 0.5) * F.col("_ids") <= 2 * max_rows + _ROWS_PER_SHARE)
+    chosen = (
+        labels.dropna()
+        .where((draw / 2.0**64 + 0.5) * ids <= 2 * max_rows + _ROWS_PER_SHARE)
         .withColumn("_share", F.pmod(draw, F.lit(shares)))
+        .groupBy(*share)
+        .agg(F.slice(ranked, 1, max_rows // shares).alias("_lowest"))
+        .select("_share", F.inline("_lowest"))
+        .drop("_draw")
     )
-    chosen = top_per_key(drawn.distinct(), share, [draw, "label"], max_rows // shares).drop("place")
 
     columns = ["label", *(name for name in docs.columns if name != "doc_id")]
     found = docs.join(F.broadcast(chosen), "doc_id").where(size <= max_bytes // shares)
@@ -41,13 +58,18 @@ def labelled_sample(
         first_per_key(found, ["doc_id"], columns)
         .withColumn("_spent", spent)
         .where(F.col("_spent") <= max_bytes // shares)
+        .select(columns)
     )
-    return affordable.select(columns).distinct().withColumn("draw", F.xxhash64(*columns))
+    gathered = affordable.repartition("label") if per_label else affordable.repartition(1)
+    return gathered.distinct().withColumn("draw", F.xxhash64(*columns))
+
+
+def _ids_in_all(labels: DataFrame) -> Column:
+    return F.lit(labels.dropna().agg(F.approx_count_distinct("doc_id")).first()[0])
 
 
-def _with_id_counts(labels: DataFrame, per_label: bool) -> DataFrame:
-    """Add `_ids`, the approximate number of different ids, in all or `per_label`."""
-    ids = F.approx_count_distinct("doc_id").alias("_ids")
-    if per_label:
-        return lookup(labels, materialize(labels.groupBy("label").agg(ids)), "label")
-    return labels.withColumn("_ids", F.lit(labels.agg(ids).first()[0]))
+def _ids_of_own_label(labels: DataFrame, id_counts: Mapping[int, int] | None) -> Column:
+    # One row per label is collected, which is no more than the sample has ids to broadcast.
+    counts = dict(ids_per_label(labels).collect()) if id_counts is None else id_counts
+    hashes, ids = (F.lit([*values]).cast("array<long>") for values in (counts, counts.values()))
+    return F.try_element_at(F.map_from_arrays(hashes, ids), F.xxhash64("label"))

@@ -1,6 +1,7 @@
 """Running numpy code inside Spark tasks: shipping it, feeding it texts and summing its arrays."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import lru_cache
 from io import BytesIO
 from pathlib import Path
@@ -8,6 +9,7 @@ from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -94,6 +96,16 @@ def sum_over_tasks(
     return total
 
 
+@contextmanager
+def temporary_broadcast(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """Share `value` with the jobs inside the block, and free all of its copies afterwards."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def _block_columns(blocks: dict[int, np.ndarray]) -> Columns:
     values = blocks.values()
     return [*blocks], [block.dtype.str for block in values], [block.tobytes() for block in values]

@@ -17,10 +17,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from plantilla.llm.arrays import MISSING, HashTable, bounds_of, ranges
+from plantilla.llm.tasks import Batches, Columns, map_batches, temporary_broadcast
 from plantilla.llm.texts import SPACE, Spans, flat_bytes, surround
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -40,22 +42,45 @@ class Vocabulary(NamedTuple):
     loose_marks: str
 
 
-def read_vocabulary(path: str) -> Vocabulary:
+def read_vocabulary(path: str, spark: SparkSession | None = None) -> Vocabulary:
     """Read a tokenizer file, which executors need not have. Relative paths start at TOKENIZER_DIR.
 
-    A tokenizer that merges or tidies white space across words is refused.
+    A tokenizer that merges or tidies white space across words is refused. Finding that out builds
+    the tokenizer, whose memory a process never gets back. Given `spark`, a task does so instead.
     """
     file = Path(os.environ.get(FOLDER_VARIABLE, ""), path)
     content = file.read_bytes()
-    tokens = _library(file.suffix, content).tokens()
+    if spark is None:
+        marks = _loose_marks(file.suffix, content)
+    else:
+        marks = _loose_marks_from_task(spark, file.suffix, content)
+    if marks is None:
+        raise ValueError(f"the tokens of {path} cannot be found word by word")
+    return Vocabulary(file.suffix, content, marks)
+
+
+def _loose_marks(suffix: str, content: bytes) -> str | None:
+    """Return a tokenizer's loose marks, or None if it cannot encode a text by pre-token."""
+    tokens = _library(suffix, content).tokens()
     attached = {mark for token in tokens for mark in re.findall("[A-Za-z]([.,])", token)}
-    vocabulary = Vocabulary(file.suffix, content, "".join(sorted({".", ","} - attached)))
+    vocabulary = Vocabulary(suffix, content, "".join(sorted({".", ","} - attached)))
     encoder = CachingEncoder(vocabulary, capacity=1_024)
     whole = list(chain.from_iterable(map(encoder.library.encode_text, _PROBES)))
     spans_words = any(re.search(r"\S[ \n]", token) for token in tokens)
     if spans_words or encoder.ids(pa.array(_PROBES))[0].tolist() != whole:
-        raise ValueError(f"the tokens of {path} cannot be found word by word")
-    return vocabulary
+        return None
+    return vocabulary.loose_marks
+
+
+def _loose_marks_from_task(spark: SparkSession, suffix: str, content: bytes) -> str | None:
+    with temporary_broadcast(spark, content) as shared:
+
+        def inspect(batches: Batches) -> Iterator[Columns]:
+            for _ in batches:
+                yield [[_loose_marks(suffix, shared.value)]]
+
+        (found,) = map_batches(spark.range(1, numPartitions=1), inspect, "marks string").collect()
+    return found.marks
 
 
 class _JsonTokenizer:

@@ -13,6 +13,7 @@ class Traffic:
     """Totals over all stages."""
 
     shuffled_rows: int = 0
+    jobs: int = 0
 
 
 @contextmanager
@@ -28,6 +29,7 @@ def measured(spark: SparkSession) -> Iterator[Traffic]:
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
     assert jobs
+    traffic.jobs = len(jobs)
     for stage in {stage for job in jobs for stage in job.stageIds}:
         # Skipped stages are the first that a long session forgets.
         if tracker.getStageInfo(stage):
